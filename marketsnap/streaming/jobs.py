@@ -1,23 +1,69 @@
-"""Streaming jobs over landed responses."""
+"""Streaming and fetching jobs over a folder of tables: each takes (spark, tables_dir).
+
+The landed responses (`feed_payloads.parquet`) are read as a file stream; state, checkpoints
+and outputs go to a new folder below the cluster's shared folder.
+"""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketsnap.plans.publish import published_arbitrage
+from marketsnap.plans.refresh import newest_run
+from marketsnap.session import configure, job_dir
+from marketsnap.sources.fetch import fetch_run, replay_fetcher
+from marketsnap.sources.tables import RawTables, read_payloads
+from marketsnap.streaming.refresh import IncrementalRefresh, PayloadLateness, payload_stream
+
+PAYLOAD_FILES = "feed_payloads*.parquet"
+
+
+def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payload_stream(spark, tables_dir, glob=PAYLOAD_FILES)
+
+
+def _refresh(spark: SparkSession, tables_dir: str, job: str, publish: bool, routes: bool) -> IncrementalRefresh:
+    configure(spark)
+    root = job_dir(spark, job)
+    refresh = IncrementalRefresh(spark, RawTables.load(spark, tables_dir), root, publish=publish, routes=routes)
+    refresh.run(_stream(spark, tables_dir), f"{root}/_checkpoint")
+    return refresh
+
+
+def incremental_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream-ingest the landed responses and republish; returns the final arbitrage table."""
+    refresh = _refresh(spark, tables_dir, "incremental_refresh", publish=True, routes=False)
+    return published_arbitrage(spark, refresh.root)
 
-def fetch_feeds_job(spark, tables_dir):
-    raise NotImplementedError
 
+def stream_ingest_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream-ingest the landed responses; returns rows appended per raw table and run."""
+    return _refresh(spark, tables_dir, "stream_ingest_audit", publish=False, routes=False).store.audit()
 
-def incremental_refresh_job(spark, tables_dir):
-    raise NotImplementedError
 
+def stream_route_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream-ingest and keep arbitrage routes per batch second the stream touched."""
+    return _refresh(spark, tables_dir, "stream_route_history", publish=False, routes=True).route_history()
 
-def stream_ingest_audit_job(spark, tables_dir):
-    raise NotImplementedError
 
+def payload_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming report of responses that arrived after a newer run had arrived."""
+    configure(spark)
+    root = job_dir(spark, "payload_lateness")
+    job = PayloadLateness(spark, root)
+    job.run(_stream(spark, tables_dir), f"{root}/_checkpoint")
+    return job.report()
 
-def stream_route_history_job(spark, tables_dir):
-    raise NotImplementedError
 
+def fetch_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch the newest landed run again through the replaying fetcher and land the responses.
 
-def payload_lateness_job(spark, tables_dir):
-    raise NotImplementedError
+    The request plan is the live one (assets, exchanges, then one markets request per fetched
+    asset id); answers come from the landed responses, so no network is needed.
+    """
+    configure(spark)
+    landed = read_payloads(spark, tables_dir)
+    run_ts = newest_run(landed)
+    landing = f"{job_dir(spark, 'fetch_feeds')}/landed"
+    return fetch_run(spark, replay_fetcher(landed), "https://api.feedhub.example/v3", run_ts, landing)
