@@ -27,7 +27,8 @@ def asset_names(assets: DataFrame, by: list[str]) -> DataFrame:
         .where(F.col("id_moeda").isNotNull())
         .groupBy(*by, "id_moeda")
         .agg(F.min(title_case("name")).alias("asset_title"),
-             F.max(F.col("name").isNull()).alias("nameless"))
+             F.max(F.col("name").isNull()).alias("nameless"),
+             F.count(F.lit(1)).alias("asset_rows"))
     )
 
 
@@ -63,6 +64,7 @@ def priced_markets(markets: DataFrame, names: DataFrame, exchange_names: DataFra
         F.least(F.col("asset_title"), F.when(F.col("nameless"), title_case("baseId"))).alias("nome_moeda"),
         exchange_display_name(F.col("exchange_name"), F.col("exchangeId")).alias("nome_corretora"),
         "quote_key",
+        "asset_rows",
         parse("priceQuote", "priceQuote").alias("preco"),
         parse("volumeUsd24Hr", "volumeUsd24Hr").alias("volume"),
     )
@@ -88,13 +90,14 @@ def pick_legs(priced: DataFrame, by: list[str]) -> DataFrame:
     """Per asset: the cheapest and dearest market, each with its own exchange and volume.
 
     Two `min_by` over ordering structs in one aggregation (partial aggregation before the
-    shuffle) instead of ranking every row twice.
+    shuffle) instead of ranking every row twice.  `markets` counts market/asset row pairs,
+    as a row-level join of the batch would.
     """
     return priced.groupBy(*by, "id_moeda").agg(
         F.min("nome_moeda").alias("nome_moeda"),
         F.min_by(_leg(), buy_order()).alias("buy"),
         F.min_by(_leg(), sell_order()).alias("sell"),
-        F.count(F.lit(1)).alias("markets"),
+        F.sum("asset_rows").alias("markets"),
     )
 
 

@@ -397,16 +397,46 @@ SELECT exchange_name, count(*) FILTER (WHERE is_buy) AS buy_legs, count(*) FILTE
 FROM l GROUP BY 1
 """
 
-GATE_BACKTEST_SQL = _HISTORY_PAIRS + f""",
+_GATE_CTES = _HISTORY_PAIRS + f""",
 mb AS (SELECT DISTINCT m.s FROM m JOIN ab ON m.s = ab.s AND m.k = ab.k
        WHERE {q.bad_number('m.priceQuote')} OR {q.bad_number('m.volumeUsd24Hr')}),
 abad AS (SELECT DISTINCT s FROM a WHERE {q.bad_number('priceUsd')} OR {q.bad_number('marketCapUsd')}
          OR {q.bad_number('volumeUsd24Hr')} OR {q.bad_number('changePercent24Hr')} OR {q.bad_number('vwap24Hr')}),
 rc AS (SELECT batch_second, count(*) AS routes FROM routes GROUP BY 1),
-ss AS (SELECT DISTINCT s FROM a)
-SELECT ss.s AS batch_second, coalesce(rc.routes, 0) AS routes,
-       CASE WHEN ss.s IN (SELECT s FROM mb) THEN 'PARSE_ERROR' WHEN coalesce(rc.routes, 0) = 0 THEN 'DQ_ERROR_03'
-            ELSE 'ok' END AS arbitrage_status,
-       CASE WHEN ss.s IN (SELECT s FROM abad) THEN 'PARSE_ERROR' ELSE 'ok' END AS overview_status
-FROM ss LEFT JOIN rc ON rc.batch_second = ss.s
+ss AS (SELECT DISTINCT s FROM a),
+gates AS (
+  SELECT ss.s AS batch_second, coalesce(rc.routes, 0) AS routes,
+         CASE WHEN ss.s IN (SELECT s FROM mb) THEN 'PARSE_ERROR' WHEN coalesce(rc.routes, 0) = 0 THEN 'DQ_ERROR_03'
+              ELSE 'ok' END AS arbitrage_status,
+         CASE WHEN ss.s IN (SELECT s FROM abad) THEN 'PARSE_ERROR' ELSE 'ok' END AS overview_status
+  FROM ss LEFT JOIN rc ON rc.batch_second = ss.s
+)"""
+
+GATE_BACKTEST_SQL = _GATE_CTES + """
+SELECT * FROM gates
+"""
+
+PUBLISHED_ROUTES_AS_OF_SQL = _GATE_CTES + """
+SELECT id_moeda, nome_moeda, nome_corretora_compra, vlr_preco_compra, nome_corretora_venda, vlr_preco_venda,
+       vlr_margem_lucro_percentual, vlr_volume_gargalo_usd, dt_hr_processado
+FROM routes WHERE batch_second = (SELECT max(batch_second) FROM gates WHERE arbitrage_status = 'ok')
 """
+
+_TOP_SCOPE = f"""
+WITH b0 AS (SELECT max({q.second('processado_em')}) AS b FROM tb_assets),
+top_assets AS (
+  SELECT k FROM (
+    SELECT {q.norm('id')} AS k, max({q.num('marketCapUsd')}) AS cap FROM tb_assets, b0
+    WHERE {q.second('processado_em')} = b0.b AND {q.norm('id')} IS NOT NULL GROUP BY 1) t
+  ORDER BY cap DESC NULLS LAST, k LIMIT 20
+),
+ranked AS (
+  SELECT tb_markets.*, row_number() OVER (PARTITION BY {q.norm('baseId')}
+           ORDER BY {q.num('volumeUsd24Hr')} DESC NULLS LAST, {q.norm('exchangeId')} ASC NULLS FIRST,
+                    {q.norm('quoteId')} ASC NULLS FIRST, priceQuote ASC NULLS FIRST) AS pos
+  FROM tb_markets, b0 WHERE {q.second('processado_em')} = b0.b AND {q.norm('baseId')} IS NOT NULL
+),
+scoped AS (SELECT * EXCLUDE (pos) FROM ranked WHERE pos <= 10 AND {q.norm('baseId')} IN (SELECT k FROM top_assets))"""
+
+ARBITRAGE_ROUTES_TOP20_SQL = _TOP_SCOPE + ",\n" + ARBITRAGE_ROUTES_SQL.strip()[len("WITH "):].replace(
+    "FROM tb_markets, bs", "FROM scoped, bs")

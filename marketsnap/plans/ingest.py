@@ -109,3 +109,94 @@ def load_audit(raw_tables: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+# The same loading rules over feed_payloads with DuckDB's JSON functions.  Numbers keep the
+# spelling of the body here; Spark writes the same values in Java's spelling.
+
+_CHECKED = """
+WITH p AS (
+  SELECT *, coalesce(json_valid(body), false) AS is_json FROM feed_payloads
+),
+c AS (
+  SELECT *, http_status = 200 AND is_json AS usable,
+         CASE WHEN is_json AND json_type(body, '$.data') = 'ARRAY'
+              THEN json_array_length(body, '$.data') ELSE 0 END AS n_records
+  FROM p
+),
+flags AS (
+  SELECT run_ts,
+         coalesce(bool_or(feed = 'assets' AND (http_status IS NULL OR http_status <> 200 OR NOT is_json)), false) AS af,
+         coalesce(bool_or(feed = 'exchanges' AND (http_status IS NULL OR http_status <> 200 OR NOT is_json)), false) AS ef,
+         coalesce(bool_or(feed = 'markets' AND http_status = 200 AND NOT is_json), false) AS mbad,
+         count(*) FILTER (WHERE feed = 'assets') AS a_resp,
+         coalesce(sum(n_records) FILTER (WHERE feed = 'assets' AND usable), 0) AS a_rec
+  FROM c GROUP BY run_ts
+),
+ok AS (
+  SELECT run_ts, NOT af AS assets, NOT af AND NOT ef AS exchanges,
+         NOT af AND NOT ef AND NOT mbad AND NOT (a_resp > 0 AND a_rec = 0) AS markets
+  FROM flags
+),
+rec AS (
+  SELECT c.feed, c.run_ts, unnest(json_extract(c.body, '$.data[*]')) AS r
+  FROM c WHERE c.usable AND json_type(c.body, '$.data') = 'ARRAY'
+)"""
+
+
+def _field(field: str) -> str:
+    path = f"'$.\"{field}\"'"
+    return (f"CASE json_type(r, {path}) WHEN 'VARCHAR' THEN json_extract_string(r, {path}) "
+            f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract(r, {path}) AS VARCHAR) END")
+
+
+def _feed_select(feed: str) -> str:
+    cols = []
+    for f in FEED_FIELDS[feed]:
+        expr = _field(f)
+        if f == "volumePercent":
+            expr = f"coalesce({expr}, {_field(VOLUME_SHARE_ALIAS)})"
+        cols.append(f"{expr} AS {f}")
+    return (f"SELECT {', '.join(cols)}, rec.run_ts AS processado_em FROM rec JOIN ok USING (run_ts) "
+            f"WHERE rec.feed = '{feed}' AND ok.{feed} AND json_type(r) = 'OBJECT'")
+
+
+INGEST_ASSETS_SQL = _CHECKED + "\n" + _feed_select("assets")
+INGEST_EXCHANGES_SQL = _CHECKED + "\n" + _feed_select("exchanges")
+INGEST_MARKETS_SQL = _CHECKED + "\n" + _feed_select("markets")
+
+INGESTED_CTES = _CHECKED + "".join(
+    f",\ningested_{feed} AS ({_feed_select(feed)})" for feed in FEED_FIELDS)
+
+STREAM_INGEST_AUDIT_SQL = INGESTED_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{FEED_TABLE[feed]}' AS table_name, processado_em AS run_ts, count(*) AS rows "
+    f"FROM ingested_{feed} GROUP BY processado_em" for feed in FEED_FIELDS)
+
+PAYLOAD_QUARANTINE_SQL = _CHECKED + """
+SELECT payload_id, feed, run_ts, http_status,
+       CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status <> 200 THEN 'http_status'
+            WHEN NOT is_json THEN 'invalid_json' ELSE 'no_data' END AS reason
+FROM c WHERE NOT usable OR n_records = 0
+"""
+
+
+def on_ingested(sql: str) -> str:
+    """Run a query over the given raw tables plus every row ingested from feed_payloads."""
+    body = sql.strip()
+    assert body.startswith("WITH ")
+    union = "".join(
+        f",\nall_{FEED_TABLE[feed]} AS (SELECT {', '.join(FEED_FIELDS[feed])}, processado_em FROM {FEED_TABLE[feed]} "
+        f"UNION ALL SELECT * FROM ingested_{feed})" for feed in FEED_FIELDS)
+    for table in FEED_TABLE.values():
+        body = body.replace(f"FROM {table}", f"FROM all_{table}").replace(f"JOIN {table}", f"JOIN all_{table}")
+    return INGESTED_CTES + union + ",\n" + body[len("WITH "):]
+
+
+LOAD_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, date_trunc('second', processado_em AT TIME ZONE 'UTC') AS batch_second,
+       CAST(date_trunc('second', processado_em AT TIME ZONE 'UTC') AS DATE) AS ingest_date,
+       (date_trunc('second', processado_em AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') AT TIME ZONE 'America/Sao_Paulo'
+         AS local_time,
+       count(*) AS rows
+FROM {t} GROUP BY 2""" for t in FEED_TABLE.values())

@@ -20,9 +20,9 @@ from marketsnap.functions.numbers import DECIMAL_TEXT, PARSE_ERROR
 from marketsnap.operators.gates import NO_ROWS, freshness_report, volume_report
 from marketsnap.operators.snapshot import micros_to_datetime, newest_second_micros
 from marketsnap.plans import sqltext as q
-from marketsnap.plans.arbitrage import arbitrage_history, arbitrage_routes
+from marketsnap.plans.arbitrage import ARBITRAGE_ROUTES_SQL, arbitrage_history, arbitrage_routes
 from marketsnap.plans.ingest import RECORDS_SCHEMA, response_checks
-from marketsnap.plans.overview import MEASURES, market_overview
+from marketsnap.plans.overview import MARKET_OVERVIEW_SQL, MEASURES, market_overview
 from marketsnap.schemas import (
     ARBITRAGE_COLUMNS,
     ARBITRAGE_SCHEMA,
@@ -266,3 +266,13 @@ GROUP BY s HAVING sum(n) > count(*)""")
 DUPLICATE_RAW_ROWS_SQL = _duplicates_sql()
 
 COMPACT_RAW_HISTORY_SQL = f"SELECT DISTINCT {', '.join(RAW_SCHEMAS['tb_markets'].fieldNames())} FROM tb_markets"
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql.strip()}) candidate)"
+
+
+VOLUME_GATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, {_count(sql)} AS candidate_rows, {_count(sql)} >= 1 AS passed, "
+    f"CASE WHEN {_count(sql)} >= 1 THEN NULL ELSE 'DQ_ERROR_03' END AS code"
+    for table, sql in ((ARBITRAGE_TABLE, ARBITRAGE_ROUTES_SQL), (OVERVIEW_TABLE, MARKET_OVERVIEW_SQL)))

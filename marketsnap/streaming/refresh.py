@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from marketsnap.functions import batch_second, hours_between
 from marketsnap.operators.gates import failure_code
-from marketsnap.plans.arbitrage import arbitrage_history
+from marketsnap.plans.arbitrage import ARBITRAGE_HISTORY_SQL, ARBITRAGE_ROUTES_SQL, arbitrage_history
+from marketsnap.plans.ingest import on_ingested
 from marketsnap.plans.publish import publish_arbitrage, publish_overview
 from marketsnap.schemas import ARBITRAGE_COLUMNS, PAYLOAD_SCHEMA
 from marketsnap.sources.tables import RawTables
@@ -198,3 +199,11 @@ SELECT payload_id, feed, run_ts, fetched_at, newest_seen,
        (epoch_us(newest_seen) - epoch_us(run_ts)) / 3600000000.0 AS late_hours
 FROM s WHERE run_ts < newest_seen
 """
+
+INCREMENTAL_REFRESH_SQL = on_ingested(ARBITRAGE_ROUTES_SQL)
+
+STREAM_ROUTE_HISTORY_SQL = on_ingested(ARBITRAGE_HISTORY_SQL.replace(
+    "SELECT * FROM routes",
+    "SELECT * FROM routes WHERE batch_second IN ("
+    "SELECT date_trunc('second', processado_em AT TIME ZONE 'UTC') FROM ingested_assets UNION "
+    "SELECT date_trunc('second', processado_em AT TIME ZONE 'UTC') FROM ingested_markets)"))
