@@ -120,7 +120,7 @@ WITH p AS (
   SELECT *, coalesce(json_valid(body), false) AS is_json FROM feed_payloads
 ),
 c AS (
-  SELECT *, http_status = 200 AND is_json AS usable,
+  SELECT *, coalesce(http_status = 200, false) AND is_json AS usable,
          CASE WHEN is_json AND json_type(body, '$.data') = 'ARRAY'
               THEN json_array_length(body, '$.data') ELSE 0 END AS n_records
   FROM p
