@@ -19,7 +19,7 @@ from marketsnap.plans import markets as mkt
 from marketsnap.plans import overview as ovw
 from marketsnap.plans import quality as qa
 from marketsnap.plans.ingest import load_audit
-from marketsnap.plans.load import ingest_all, ingest_feed_rows
+from marketsnap.plans.load import compact_histories, current_compaction, ingest_all, ingest_feed_rows
 from marketsnap.plans.publish import (
     publish_arbitrage,
     publish_overview,
@@ -27,9 +27,9 @@ from marketsnap.plans.publish import (
     published_overview,
 )
 from marketsnap.plans.refresh import refresh_run
+from marketsnap.schemas import ARBITRAGE_LAYOUT, ARBITRAGE_SCHEMA, ARBITRAGE_TABLE, PARTITION, RAW_SCHEMAS
 from marketsnap.session import configure, job_dir
-from marketsnap.sinks.tables import publish_snapshot, write_partitioned
-from marketsnap.schemas import PARTITION, RAW_SCHEMAS
+from marketsnap.sinks.tables import publish_snapshot, read_published, write_partitioned
 from marketsnap.sources.tables import RawTables, read_payloads
 
 
@@ -63,9 +63,6 @@ def market_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arbitrage_routes_top20_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arbitrage routes within the request scope (top 20 assets x top 10 markets), gated."""
-    from marketsnap.schemas import ARBITRAGE_LAYOUT, ARBITRAGE_SCHEMA, ARBITRAGE_TABLE
-    from marketsnap.sinks.tables import read_published
-
     raw = _raw(spark, tables_dir)
     root = job_dir(spark, "arbitrage-top20")
     publish_snapshot(arb.arbitrage_routes_top20(raw), root, ARBITRAGE_TABLE, ARBITRAGE_LAYOUT)
@@ -89,7 +86,10 @@ def route_candidates_job(spark, tables_dir):
 def _history_table(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write a history table partitioned by UTC day of batch_second; read it back."""
     path = f"{job_dir(spark, job)}/{job}"
-    write_partitioned(df.withColumn(PARTITION, F.to_date("batch_second")), path, PARTITION)
+    by_day = df.withColumn(PARTITION, F.to_date("batch_second"))
+    by_day = by_day.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                       F.col(PARTITION), F.col("batch_second"), F.col("id_moeda"))
+    write_partitioned(by_day, path, PARTITION)
     return spark.read.parquet(path).drop(PARTITION)
 
 
@@ -277,18 +277,11 @@ def duplicate_raw_rows_job(spark, tables_dir):
 
 def compact_raw_history_job(spark, tables_dir):
     """Rewrite the three histories without repeated appends; returns the compacted markets."""
-    from marketsnap.plans.load import compact_histories
-
     raw = _raw(spark, tables_dir)
     root = job_dir(spark, "compact")
     compact_histories(raw, root)
-    return RawTables.load(spark, *compact_roots(spark, root)).markets.select(*RAW_SCHEMAS["tb_markets"].fieldNames())
-
-
-def compact_roots(spark, root):
-    from marketsnap.plans.load import current_compaction
-
-    return [current_compaction(spark, root)]
+    compacted = RawTables.load_present(spark, current_compaction(spark, root))
+    return compacted.markets.select(*RAW_SCHEMAS["tb_markets"].fieldNames())
 
 
 def source_freshness_check_job(spark, tables_dir):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from marketsnap.plans.ingest import feed_rows, response_checks, run_flags
 from marketsnap.plans.quality import compacted
-from marketsnap.schemas import FEED_TABLE, PARTITION, RAW_SCHEMAS, RAW_TABLES, STAMP
-from marketsnap.sinks.tables import append_raw
+from marketsnap.schemas import FEED_TABLE, PARTITION, RAW_SCHEMAS, STAMP
+from marketsnap.sinks.tables import append_raw, day_layout
 from marketsnap.sources.tables import RawTables, read_table
 
 AUDIT_SCHEMA = "table_name string, run_ts timestamp, rows bigint"
@@ -48,7 +48,7 @@ def ingest_feed_rows(spark: SparkSession, payloads: DataFrame, feed: str, root:
     table = FEED_TABLE[feed]
     schema = RAW_SCHEMAS[table]
     try:
-        return read_table(spark, root, table, schema).select(*schema.fieldNames())
+        return read_table(spark, root, table, schema, folder=True).select(*schema.fieldNames())
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -81,8 +81,8 @@ def compact_histories(raw: RawTables, root: str) -> str:
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     target = f"{root}/v={version}"
     for name, df in raw.by_name().items():
-        (compacted(df, name).withColumn(PARTITION, F.to_date(STAMP))
-         .write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{target}/{name}"))
+        rows = day_layout(compacted(df, name).withColumn(PARTITION, F.to_date(STAMP)))
+        rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{target}/{name}")
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{root}/{COMPACTIONS}")
     return target
 
@@ -92,11 +92,3 @@ def current_compaction(spark: SparkSession, root: str) -> str:
     top = spark.read.parquet(f"{root}/{COMPACTIONS}").agg(F.max("version").alias("v")).first()["v"]
     return f"{root}/v={top}"
 
-
-def raw_roots_exist(spark: SparkSession, root: str) -> bool:
-    try:
-        for table in RAW_TABLES:
-            spark.read.parquet(f"{root}/{table}")
-        return True
-    except AnalysisException:
-        return False

@@ -30,6 +30,18 @@ def append_raw(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def day_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Range-partition rows by day, stamp and a row hash before a day-partitioned write.
+
+    Each task then holds a contiguous run of days, so the write makes about one file per day
+    and task boundary instead of one per day and task; the stamp and hash let a heavy day or
+    run spread over several tasks.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) for c in df.columns]
+    return df.repartitionByRange(n, F.col(PARTITION), F.col(STAMP), F.xxhash64(*cols))
+
+
 def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "overwrite") -> None:
     """Write a derived table partitioned by one column (dynamic overwrite replaces only the
     partitions present in `df`)."""

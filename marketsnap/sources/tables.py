@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 from marketsnap.schemas import PARTITION, PAYLOAD_SCHEMA, RAW_SCHEMAS, STAMP
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, schema=None, folder: bool = False) -> DataFrame:
     """Read table `name` below `root`, stored as `name.parquet` or as a partitioned folder `name`.
 
     A file is read with the explicit schema (no inference pass); a partitioned folder keeps its
-    partition column (`ingest_date`), which readers use to prune by day.
+    partition column (`ingest_date`), which readers use to prune by day.  `folder` skips the
+    file form, for tables this library wrote.
     """
     try:
+        if folder:
+            raise FileNotFoundError(name)
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(f"{root}/{name}.parquet")
-    except AnalysisException:
+    except (AnalysisException, FileNotFoundError):
         df = spark.read.parquet(f"{root}/{name}")
         if schema is None:
             return df
@@ -74,7 +77,7 @@ class RawTables:
         frames = {}
         for name, schema in RAW_SCHEMAS.items():
             try:
-                frames[name] = with_day(read_table(spark, root, name, schema))
+                frames[name] = with_day(read_table(spark, root, name, schema, folder=True))
             except AnalysisException:
                 frames[name] = with_day(spark.createDataFrame([], schema))
         return cls.of(frames)

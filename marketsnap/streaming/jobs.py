@@ -7,7 +7,6 @@ and outputs go to a new folder below the cluster's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketsnap.plans.publish import published_arbitrage
 from marketsnap.plans.refresh import newest_run
