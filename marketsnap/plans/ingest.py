@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsnap.functions import batch_second, batch_second_utc, ingest_date, local_wall_time
+from marketsnap.plans.sqltext import norm as q_norm
 from marketsnap.schemas import FEED_FIELDS, FEED_TABLE, RAW_SCHEMAS, STAMP, VOLUME_SHARE_ALIAS
 
 RECORDS_SCHEMA = "struct<data: array<map<string,string>>>"
@@ -200,3 +201,20 @@ LOAD_AUDIT_SQL = "\nUNION ALL\n".join(
          AS local_time,
        count(*) AS rows
 FROM {t} GROUP BY 2""" for t in FEED_TABLE.values())
+
+RUN_COMPLETENESS_SQL = INGESTED_CTES + f""",
+ids AS (SELECT DISTINCT processado_em AS run_ts, {q_norm('id')} AS asset_key FROM ingested_assets
+        WHERE {q_norm('id')} IS NOT NULL),
+mk AS (SELECT run_ts, {q_norm("url_decode(regexp_extract(request_url, '[?&]baseId=([^&]*)', 1))")} AS asset_key, usable
+       FROM c WHERE feed = 'markets'),
+ans AS (SELECT run_ts, asset_key, bool_or(usable) AS answered FROM mk GROUP BY 1, 2),
+pa AS (SELECT ids.run_ts, count(*) AS assets, count(*) FILTER (WHERE answered) AS assets_answered,
+              count(*) FILTER (WHERE NOT coalesce(answered, false)) AS assets_missing
+       FROM ids LEFT JOIN ans USING (run_ts, asset_key) GROUP BY 1),
+rs AS (SELECT run_ts, count(*) AS markets_responses, count(*) FILTER (WHERE usable) AS markets_usable FROM mk GROUP BY 1),
+runs AS (SELECT DISTINCT run_ts FROM feed_payloads)
+SELECT runs.run_ts, coalesce(assets, 0) AS assets, coalesce(markets_responses, 0) AS markets_responses,
+       coalesce(markets_usable, 0) AS markets_usable, coalesce(assets_answered, 0) AS assets_answered,
+       coalesce(assets_missing, 0) AS assets_missing
+FROM runs LEFT JOIN pa USING (run_ts) LEFT JOIN rs USING (run_ts)
+"""

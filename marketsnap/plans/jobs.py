@@ -159,6 +159,10 @@ def exchange_name_history_job(spark, tables_dir):
     return ast.exchange_name_history(_raw(spark, tables_dir))
 
 
+def exchange_rebrands_job(spark, tables_dir):
+    return ast.exchange_rebrands(_raw(spark, tables_dir))
+
+
 def exchange_latest_names_job(spark, tables_dir):
     return ast.exchange_latest_names(_raw(spark, tables_dir))
 
@@ -254,6 +258,10 @@ def payload_field_drift_job(spark, tables_dir):
     return qa.payload_field_drift(_payloads(spark, tables_dir))
 
 
+def run_completeness_job(spark, tables_dir):
+    return qa.run_completeness(_payloads(spark, tables_dir))
+
+
 def response_status_summary_job(spark, tables_dir):
     return qa.response_status_summary(_payloads(spark, tables_dir))
 

@@ -21,7 +21,7 @@ from marketsnap.operators.gates import NO_ROWS, freshness_report, volume_report
 from marketsnap.operators.snapshot import micros_to_datetime, newest_second_micros
 from marketsnap.plans import sqltext as q
 from marketsnap.plans.arbitrage import ARBITRAGE_ROUTES_SQL, arbitrage_history, arbitrage_routes
-from marketsnap.plans.ingest import RECORDS_SCHEMA, response_checks
+from marketsnap.plans.ingest import RECORDS_SCHEMA, feed_rows, response_checks, run_flags
 from marketsnap.plans.overview import MARKET_OVERVIEW_SQL, MEASURES, market_overview
 from marketsnap.schemas import (
     ARBITRAGE_COLUMNS,
@@ -276,3 +276,36 @@ VOLUME_GATE_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, {_count(sql)} AS candidate_rows, {_count(sql)} >= 1 AS passed, "
     f"CASE WHEN {_count(sql)} >= 1 THEN NULL ELSE 'DQ_ERROR_03' END AS code"
     for table, sql in ((ARBITRAGE_TABLE, ARBITRAGE_ROUTES_SQL), (OVERVIEW_TABLE, MARKET_OVERVIEW_SQL)))
+
+
+# --- run completeness ---------------------------------------------------------------------
+
+def _asset_in_url(url: str):
+    return norm_key(F.url_decode(F.regexp_extract(F.col(url), r"[?&]baseId=([^&]*)", 1)))
+
+
+def run_completeness(payloads: DataFrame) -> DataFrame:
+    """Per landed run: assets loaded, markets responses, and assets left without a usable
+    markets response (the run's arbitrage routes cannot cover those assets)."""
+    checked = response_checks(payloads)
+    flags = run_flags(checked)
+    ids = (feed_rows(payloads, "assets", flags)
+           .select(F.col(STAMP).alias("run_ts"), norm_key("id").alias("asset_key"))
+           .where(F.col("asset_key").isNotNull()).distinct())
+    markets = checked.where(F.col("feed") == "markets").select("run_ts", _asset_in_url("request_url").alias("asset_key"),
+                                                               "usable")
+    answered = markets.groupBy("run_ts", "asset_key").agg(F.max("usable").alias("answered"))
+    per_asset = ids.join(answered, ["run_ts", "asset_key"], "left").groupBy("run_ts").agg(
+        F.count(F.lit(1)).alias("assets"),
+        F.count(F.when(F.col("answered"), 1)).alias("assets_answered"),
+        F.count(F.when(~F.coalesce(F.col("answered"), F.lit(False)), 1)).alias("assets_missing"))
+    responses = markets.groupBy("run_ts").agg(F.count(F.lit(1)).alias("markets_responses"),
+                                              F.count(F.when(F.col("usable"), 1)).alias("markets_usable"))
+    runs = payloads.select("run_ts").distinct()
+    zero = F.lit(0).cast("bigint")
+    return (runs.join(per_asset, "run_ts", "left").join(responses, "run_ts", "left")
+            .select("run_ts", F.coalesce("assets", zero).alias("assets"),
+                    F.coalesce("markets_responses", zero).alias("markets_responses"),
+                    F.coalesce("markets_usable", zero).alias("markets_usable"),
+                    F.coalesce("assets_answered", zero).alias("assets_answered"),
+                    F.coalesce("assets_missing", zero).alias("assets_missing")))
