@@ -141,8 +141,16 @@ def arbitrage_history(raw: RawTables, seconds: DataFrame | None = None) -> DataF
     of the second.  `seconds` (column batch_second, zoned) restricts the batches computed.
     """
     by = ["batch_second"]
-    assets = raw.assets.withColumn("batch_second", batch_second(STAMP))
-    markets = raw.markets.withColumn("batch_second", batch_second(STAMP))
+    assets, markets = raw.assets, raw.markets
+    if seconds is not None:
+        # A stamp bound the scan can use (row-group statistics, day partitions) before the
+        # exact semi-join on the second.
+        first = seconds.agg(F.min("batch_second").alias("m")).first()["m"]
+        if first is not None:
+            assets = assets.where(F.col(STAMP) >= F.lit(first))
+            markets = markets.where(F.col(STAMP) >= F.lit(first))
+    assets = assets.withColumn("batch_second", batch_second(STAMP))
+    markets = markets.withColumn("batch_second", batch_second(STAMP))
     if seconds is not None:
         assets = assets.join(seconds, "batch_second", "left_semi")
         markets = markets.join(seconds, "batch_second", "left_semi")

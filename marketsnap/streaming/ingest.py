@@ -2,8 +2,9 @@
 
 Each micro-batch is handled in `foreachBatch`, in three idempotent steps:
 
-1. **Land** the micro-batch's responses into `landed/epoch=<id>` (dynamic partition
-   overwrite), so a replayed micro-batch rewrites the same partition instead of adding to it.
+1. **Land** the micro-batch's responses into `landed/run_key=<run>/epoch=<id>` (dynamic
+   partition overwrite), so a replayed micro-batch rewrites the same partitions instead of
+   adding to them, and a run's responses can be read without scanning the others.
 2. **Rebuild the runs it touches.**  Whether a run's responses load depends on all of that
    run's responses (a failed assets response arriving late voids what was loaded), so every
    touched run is rebuilt from all its landed responses and written to `raw/<table>`,
@@ -58,15 +59,22 @@ class LandedRuns:
 
     # writing
     def land(self, batch: DataFrame, epoch: int) -> None:
-        _overwrite_partitions(batch.withColumn(EPOCH, F.lit(epoch)), self.landed_path, EPOCH)
+        landed = batch.withColumn(RUN_KEY, F.unix_micros("run_ts")).withColumn(EPOCH, F.lit(epoch))
+        _overwrite_partitions(landed, self.landed_path, RUN_KEY, EPOCH)
 
-    def landed(self) -> DataFrame:
-        return self.spark.read.parquet(self.landed_path).drop(EPOCH)
+    def landed(self, run_keys: list[int] | None = None) -> DataFrame:
+        """Landed responses, optionally only those of some runs (read by partition)."""
+        df = self.spark.read.parquet(self.landed_path)
+        if run_keys is not None:
+            df = df.where(F.col(RUN_KEY).isin(run_keys))
+        return df.drop(EPOCH, RUN_KEY)
 
     def rebuild(self, touched: DataFrame, epoch: int) -> DataFrame:
         """Rebuild the raw rows of the touched runs (column run_ts); returns the manifest rows
-        written for them."""
-        payloads = self.landed().join(touched, "run_ts", "left_semi").persist()
+        written for them.  Only the touched runs' landed partitions are read: one key per run
+        in the micro-batch (a handful), so the list is collected."""
+        keys = [r[0] for r in touched.select(F.unix_micros("run_ts")).collect()]
+        payloads = self.landed(keys).join(touched, "run_ts", "left_semi").persist()
         try:
             flags = run_flags(response_checks(payloads)).persist()
             manifests = []
