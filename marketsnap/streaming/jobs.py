@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketsnap.plans.publish import published_arbitrage
 from marketsnap.plans.refresh import newest_run
 from marketsnap.session import configure, job_dir
-from marketsnap.sources.fetch import fetch_run, replay_fetcher
+from marketsnap.sources.fetch import api_base_url, fetch_run, replay_fetcher
 from marketsnap.sources.tables import RawTables, read_payloads
 from marketsnap.streaming.refresh import IncrementalRefresh, PayloadLateness, payload_stream
 
@@ -65,4 +65,4 @@ def fetch_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = read_payloads(spark, tables_dir)
     run_ts = newest_run(landed)
     landing = f"{job_dir(spark, 'fetch_feeds')}/landed"
-    return fetch_run(spark, replay_fetcher(landed), "https://api.feedhub.example/v3", run_ts, landing)
+    return fetch_run(spark, replay_fetcher(landed), api_base_url(landed, run_ts), run_ts, landing)
