@@ -141,7 +141,7 @@ ok AS (
   FROM flags
 ),
 rec AS (
-  SELECT c.feed, c.run_ts, unnest(json_extract(c.body, '$.data[*]')) AS r
+  SELECT c.payload_id, c.feed, c.run_ts, unnest(json_extract(c.body, '$.data[*]')) AS r
   FROM c WHERE c.usable AND json_type(c.body, '$.data') = 'ARRAY'
 )"""
 
@@ -218,3 +218,14 @@ SELECT runs.run_ts, coalesce(assets, 0) AS assets, coalesce(markets_responses, 0
        coalesce(assets_missing, 0) AS assets_missing
 FROM runs LEFT JOIN pa USING (run_ts) LEFT JOIN rs USING (run_ts)
 """
+
+_ALLOWED = ", ".join(f"('{feed}', '{f}')" for feed, cols in FEED_FIELDS.items() for f in cols)
+
+PAYLOAD_FIELD_DRIFT_SQL = _CHECKED + f""",
+allowed(feed, field) AS (VALUES {_ALLOWED}),
+fields AS (SELECT payload_id, feed, unnest(json_keys(r)) AS field FROM rec WHERE json_type(r) = 'OBJECT'),
+found AS (SELECT feed, field, count(*) AS records, count(DISTINCT payload_id) AS payloads FROM fields GROUP BY 1, 2)
+SELECT coalesce(found.feed, allowed.feed) AS feed, coalesce(found.field, allowed.field) AS field,
+       allowed.field IS NOT NULL AS allowed, coalesce(records, 0) AS records, coalesce(payloads, 0) AS payloads
+FROM found FULL OUTER JOIN allowed ON found.feed = allowed.feed AND found.field = allowed.field
+"""
