@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsnap.schemas import PARTITION, STAMP
+from marketsnap.sources.tables import stored_by_day
 
 MICROS = 1_000_000
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -20,7 +21,7 @@ def newest_second_micros(df: DataFrame, ts: str = STAMP) -> int | None:
     and only that day's stamps are scanned.
     """
     source = df
-    if PARTITION in df.columns:
+    if stored_by_day(df):
         day = df.agg(F.max(PARTITION).alias("d")).first()["d"]
         if day is None:
             return None
@@ -48,7 +49,7 @@ def in_second(df: DataFrame, micros: int, ts: str = STAMP) -> DataFrame:
     """
     start = micros_to_datetime(micros)
     cond = (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + dt.timedelta(seconds=1)))
-    if PARTITION in df.columns:
+    if stored_by_day(df):
         cond = cond & (F.col(PARTITION) == F.lit(start.date()))
     return df.where(cond)
 

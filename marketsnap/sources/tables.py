@@ -34,11 +34,20 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None, folder: b
         return df.select(*cols)
 
 
+COMPUTED_DAY = {"computed": True}
+
+
 def with_day(df: DataFrame) -> DataFrame:
-    """Give a raw table its `ingest_date` (computed from the stamp when not stored)."""
+    """Give a raw table its `ingest_date`.  When the table is not stored by day the column is
+    computed from the stamp and marked as such, so readers do not treat it as a partition."""
     if PARTITION in df.columns:
         return df
-    return df.withColumn(PARTITION, F.to_date(F.col(STAMP)))
+    return df.withColumn(PARTITION, F.to_date(F.col(STAMP)).alias(PARTITION, metadata=COMPUTED_DAY))
+
+
+def stored_by_day(df: DataFrame) -> bool:
+    """True when `ingest_date` is a stored partition column (so filtering on it prunes files)."""
+    return PARTITION in df.columns and not df.schema[PARTITION].metadata.get("computed", False)
 
 
 def read_payloads(spark: SparkSession, root: str) -> DataFrame:
