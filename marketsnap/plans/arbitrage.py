@@ -248,7 +248,7 @@ def approx_margin_quantiles(raw: RawTables, history: DataFrame | None = None,
 
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the same results as SQL (DuckDB) ---------------------------------------------------
 # Independent statements of the same results: windows over every joined row instead of
 # aggregates, for tests to compare against.
 

@@ -112,7 +112,7 @@ def load_audit(raw_tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the same results as SQL (DuckDB) ---------------------------------------------------
 # The same loading rules over feed_payloads with DuckDB's JSON functions.  Numbers keep the
 # spelling of the body here; Spark writes the same values in Java's spelling.
 

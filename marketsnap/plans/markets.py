@@ -218,7 +218,7 @@ def approx_top_exchanges(raw: RawTables, n: int = 10) -> DataFrame:
     return counts.orderBy(F.col("approx_rows").desc(), "exchange_key").limit(n)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the same results as SQL (DuckDB) ---------------------------------------------------
 
 _PRICED = f"""
 WITH r AS (SELECT {q.second('processado_em')} AS batch_second, {q.norm('baseId')} AS asset_key,

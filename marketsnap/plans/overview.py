@@ -62,7 +62,7 @@ def overview_history(raw: RawTables) -> DataFrame:
     return rows.select("batch_second", *OVERVIEW_COLUMNS)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the same results as SQL (DuckDB) ---------------------------------------------------
 
 def _overview_select(convert) -> str:
     measures = ",\n       ".join(f"{convert(raw)} AS {out}" for out, raw in MEASURES)

@@ -208,7 +208,7 @@ def published_routes_as_of(raw: RawTables, as_of: dt.datetime | None = None) ->
     return arbitrage_history(raw, seconds).select(*ARBITRAGE_COLUMNS)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the same results as SQL (DuckDB) ---------------------------------------------------
 
 RESPONSE_STATUS_SUMMARY_SQL = """
 SELECT run_ts, feed, http_status, count(*) AS responses, count(DISTINCT request_url) AS distinct_urls

@@ -1,6 +1,6 @@
-"""DuckDB spellings of the column functions, used to write the reference SQL of each query.
+"""DuckDB spellings of the column functions, for writing each query's result as plain SQL.
 
-The reference SQL states a query's result independently of the DataFrame code (windows and
+The SQL states a query's result independently of the DataFrame code (windows and
 row-level joins where the Spark plan aggregates), so tests can compare the two.
 """
 

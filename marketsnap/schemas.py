@@ -1,4 +1,4 @@
-"""Table contracts: raw feed histories, landed responses and the two refined tables."""
+"""Table schemas: raw feed histories, landed responses and the two refined tables."""
 
 from __future__ import annotations
 

@@ -190,7 +190,7 @@ class PayloadLateness:
         run_available(stream, self.handle, checkpoint)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the same results as SQL (DuckDB) ---------------------------------------------------
 
 PAYLOAD_LATENESS_SQL = """
 WITH p AS (SELECT payload_id, feed, run_ts, fetched_at FROM feed_payloads),
