@@ -75,7 +75,9 @@ def http_fetcher(token: str | None = None, timeout: float = 30.0, partitions: in
                 try:
                     req = urllib.request.Request(row.request_url, headers=headers)
                     with urllib.request.urlopen(req, timeout=timeout) as resp:
-                        status, body = resp.status, resp.read().decode("utf-8", errors="replace")
+                        # Non-HTTP sources (file: URLs of a local mirror) carry no status.
+                        status = getattr(resp, "status", None) or 200
+                        body = resp.read().decode("utf-8", errors="replace")
                 except urllib.error.HTTPError as err:
                     status, body = err.code, err.read().decode("utf-8", errors="replace")
                 except (urllib.error.URLError, TimeoutError, OSError):

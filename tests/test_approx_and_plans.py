@@ -1,6 +1,7 @@
 """Approximate queries against exact answers, the replaying fetcher, and plan shapes."""
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -11,7 +12,7 @@ from marketsnap.functions import norm_key
 from marketsnap.plans import arbitrage, markets
 from marketsnap.plans.ingest import feed_rows
 from marketsnap.plans.quality import source_freshness_check
-from marketsnap.sources.fetch import fetch_run, replay_fetcher
+from marketsnap.sources.fetch import fetch_run, http_fetcher, replay_fetcher
 from marketsnap.sources.tables import RawTables, read_payloads
 
 
@@ -84,3 +85,23 @@ def test_history_plan_has_no_pairs_or_python(raw):
     plan = arbitrage.arbitrage_history(raw)._jdf.queryExecution().sparkPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan
+
+
+def test_http_fetcher_against_a_file_mirror(spark, tmp_path):
+    """The executor-side fetcher over file: URLs of a mirror made up for the test; the
+    missing markets file stands for a timed-out request."""
+    mirror = tmp_path / "api"
+    mirror.mkdir()
+    assets = [{"id": "a", "name": "A"}, {"id": "b", "name": "B"}]
+    (mirror / "assets?limit=20").write_text(json.dumps({"data": assets}))
+    (mirror / "exchanges?limit=150").write_text(json.dumps({"data": [{"exchangeId": "x", "name": "X"}]}))
+    (mirror / "markets?baseId=a&limit=10").write_text(json.dumps({"data": [
+        {"exchangeId": "x", "baseId": "a", "quoteId": "tether", "priceQuote": 1.5, "volumeUsd24Hr": "2"}]}))
+    run_ts = dt.datetime(2025, 2, 1, 12, 0, tzinfo=dt.timezone.utc)
+    landed = fetch_run(spark, http_fetcher(timeout=5, partitions=2), f"file://{mirror}", run_ts,
+                       str(tmp_path / "landing"))
+    status = {(r["feed"], r["request_url"].rsplit("/", 1)[-1]): r["http_status"] for r in landed.collect()}
+    assert status == {("assets", "assets?limit=20"): 200, ("exchanges", "exchanges?limit=150"): 200,
+                      ("markets", "markets?baseId=a&limit=10"): 200, ("markets", "markets?baseId=b&limit=10"): None}
+    rows = feed_rows(landed, "markets").collect()
+    assert [(r["baseId"], r["priceQuote"]) for r in rows] == [("a", "1.5")]
