@@ -24,17 +24,20 @@ from marketsnap.schemas import FEED_FIELDS, FEED_TABLE, RAW_SCHEMAS, STAMP, VOLU
 RECORDS_SCHEMA = "struct<data: array<map<string,string>>>"
 
 
-def response_checks(payloads: DataFrame) -> DataFrame:
-    """Per response: whether the body is JSON, whether it is usable, how many records it has."""
+def response_checks(payloads: DataFrame, count_feeds: tuple[str, ...] | None = None) -> DataFrame:
+    """Per response: whether the body is JSON, whether it is usable, how many records it has
+    (records are counted only for `count_feeds` when given; other rows get 0)."""
     records = F.from_json(F.col("body"), RECORDS_SCHEMA).getField("data")
+    counted = F.col("is_json") & records.isNotNull()
+    if count_feeds is not None:
+        counted = F.col("feed").isin(*count_feeds) & counted
     return payloads.select(
         "*",
         F.try_parse_json(F.col("body")).isNotNull().alias("is_json"),
     ).select(
         "*",
         ((F.col("http_status") == 200) & F.col("is_json")).alias("usable"),
-        F.coalesce(F.when(F.col("is_json") & records.isNotNull(), F.size(F.filter(records, lambda r: r.isNotNull()))),
-                   F.lit(0)).alias("n_records"),
+        F.coalesce(F.when(counted, F.size(F.filter(records, lambda r: r.isNotNull()))), F.lit(0)).alias("n_records"),
     )
 
 
@@ -43,8 +46,13 @@ def _failed(feed: str) -> Column:
     return F.max(F.when(F.col("feed") == feed, bad)).alias(f"{feed}_failed")
 
 
-def run_flags(checked: DataFrame) -> DataFrame:
-    """One row per run with the flags that decide which of its feeds load."""
+def run_flags(payloads: DataFrame) -> DataFrame:
+    """One row per run with the flags that decide which of its feeds load.
+
+    Every body is checked for being JSON once; only assets bodies are parsed for their
+    record count (markets bodies, the bulk, are not).
+    """
+    checked = response_checks(payloads, count_feeds=("assets",))
     flags = checked.groupBy("run_ts").agg(
         _failed("assets"),
         _failed("exchanges"),
@@ -81,11 +89,12 @@ def feed_rows(payloads: DataFrame, feed: str, flags: DataFrame | None = None) ->
     arrays become compact JSON, null or absent fields NULL, unknown fields are dropped.  Every
     response loads, so a re-landed copy repeats its rows.
     """
-    checked = response_checks(payloads)
-    flags = run_flags(checked) if flags is None else flags
+    flags = run_flags(payloads) if flags is None else flags
     allowed = flags.where(F.col(feed)).select("run_ts")
+    # In a run that loads this feed every status-200 body of it is JSON (otherwise the run
+    # flags would stop it), so the status alone picks the bodies to parse.
     records = (
-        checked.where((F.col("feed") == feed) & F.col("usable"))
+        payloads.where((F.col("feed") == feed) & (F.col("http_status") == 200))
         .join(allowed, "run_ts", "left_semi")
         .select("run_ts", F.explode(F.from_json(F.col("body"), RECORDS_SCHEMA).getField("data")).alias("rec"))
         .where(F.col("rec").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsnap.plans.ingest import feed_rows, response_checks, run_flags
+from marketsnap.plans.ingest import feed_rows, run_flags
 from marketsnap.plans.quality import compacted
 from marketsnap.schemas import FEED_TABLE, PARTITION, RAW_SCHEMAS, STAMP
 from marketsnap.sinks.tables import append_raw, day_layout
@@ -55,7 +55,7 @@ def ingest_feed_rows(spark: SparkSession, payloads: DataFrame, feed: str, root:
 
 def ingest_all(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:
     """Load all three feeds; returns the load audit (rows per table and run)."""
-    flags = run_flags(response_checks(payloads)).persist()
+    flags = run_flags(payloads).persist()
     try:
         audits = [append_feed(payloads, feed, root, flags) for feed in ("assets", "exchanges", "markets")]
     finally:

@@ -288,7 +288,7 @@ def run_completeness(payloads: DataFrame) -> DataFrame:
     """Per landed run: assets loaded, markets responses, and assets left without a usable
     markets response (the run's arbitrage routes cannot cover those assets)."""
     checked = response_checks(payloads)
-    flags = run_flags(checked)
+    flags = run_flags(payloads)
     ids = (feed_rows(payloads, "assets", flags)
            .select(F.col(STAMP).alias("run_ts"), norm_key("id").alias("asset_key"))
            .where(F.col("asset_key").isNotNull()).distinct())

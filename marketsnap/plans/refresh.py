@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketsnap.operators.gates import FEED_ERROR, failure_code
 from marketsnap.operators.snapshot import micros_to_datetime
-from marketsnap.plans.ingest import response_checks, run_flags
+from marketsnap.plans.ingest import run_flags
 from marketsnap.plans.load import append_feed, record_audit
 from marketsnap.plans.publish import publish_arbitrage, publish_overview
 from marketsnap.sources.tables import RawTables
@@ -48,7 +48,7 @@ def refresh_run(spark: SparkSession, payloads: DataFrame, history: RawTables, ro
     if run_ts is None:
         return report(FEED_ERROR)
     run = payloads.where(F.col("run_ts") == F.lit(run_ts))
-    flags_df = run_flags(response_checks(run)).persist()
+    flags_df = run_flags(run).persist()
     try:
         flags = flags_df.first()
         if flags is None:

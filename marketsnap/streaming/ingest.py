@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsnap.plans.ingest import feed_rows, response_checks, run_flags
+from marketsnap.plans.ingest import feed_rows, run_flags
 from marketsnap.schemas import FEED_TABLE, PARTITION, RAW_SCHEMAS, STAMP
 from marketsnap.sources.tables import RawTables
 
@@ -76,7 +76,7 @@ class LandedRuns:
         keys = [r[0] for r in touched.select(F.unix_micros("run_ts")).collect()]
         payloads = self.landed(keys).join(touched, "run_ts", "left_semi").persist()
         try:
-            flags = run_flags(response_checks(payloads)).persist()
+            flags = run_flags(payloads).persist()
             manifests = []
             for feed, table in FEED_TABLE.items():
                 rows = feed_rows(payloads, feed, flags).persist()
