@@ -238,3 +238,24 @@ SELECT coalesce(found.feed, allowed.feed) AS feed, coalesce(found.field, allowed
        allowed.field IS NOT NULL AS allowed, coalesce(records, 0) AS records, coalesce(payloads, 0) AS payloads
 FROM found FULL OUTER JOIN allowed ON found.feed = allowed.feed AND found.field = allowed.field
 """
+
+
+def _over_all_tables(sql: str) -> str:
+    body = sql.strip()
+    for table in FEED_TABLE.values():
+        body = body.replace(f"FROM {table}", f"FROM all_{table}").replace(f"JOIN {table}", f"JOIN all_{table}")
+    return body
+
+
+def on_newest_run(counts: dict[str, str]) -> str:
+    """CTEs loading only the newest landed run, the raw tables including it, then a SELECT
+    of `counts` (alias -> query over those tables, counted)."""
+    ctes = INGESTED_CTES.strip()[len("WITH "):].replace("FROM feed_payloads", "FROM run_payloads")
+    union = "".join(
+        f",\nall_{FEED_TABLE[feed]} AS (SELECT {', '.join(FEED_FIELDS[feed])}, processado_em FROM {FEED_TABLE[feed]} "
+        f"UNION ALL SELECT * FROM ingested_{feed})" for feed in FEED_FIELDS)
+    selects = ",\n       ".join(f"(SELECT count(*) FROM ({_over_all_tables(sql)}) q_{alias}) AS {alias}"
+                                for alias, sql in counts.items())
+    return ("WITH run_payloads AS (SELECT * FROM feed_payloads "
+            "WHERE run_ts = (SELECT max(run_ts) FROM feed_payloads)),\n"
+            + ctes + union + f"\nSELECT {selects}")

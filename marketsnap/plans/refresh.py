@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from marketsnap.operators.gates import FEED_ERROR, failure_code
 from marketsnap.operators.snapshot import micros_to_datetime
-from marketsnap.plans.ingest import run_flags
+from marketsnap.plans.arbitrage import ARBITRAGE_ROUTES_SQL
+from marketsnap.plans.ingest import on_newest_run, run_flags
+from marketsnap.plans.overview import MARKET_OVERVIEW_SQL
 from marketsnap.plans.load import append_feed, record_audit
 from marketsnap.plans.publish import publish_arbitrage, publish_overview
 from marketsnap.sources.tables import RawTables
@@ -74,3 +76,35 @@ def refresh_run(spark: SparkSession, payloads: DataFrame, history: RawTables, ro
                 raise
             return report(code)
     return report("ok")
+
+
+# --- the same results as SQL (DuckDB) ---------------------------------------------------
+# The newest run's report when it loads and publishes, or fails on a feed or the volume gate
+# (a parse failure stops the statement itself).
+
+REFRESH_RUN_SQL = f"""
+WITH counts AS ({on_newest_run({
+    "assets_rows": "SELECT * FROM ingested_assets",
+    "exchanges_rows": "SELECT * FROM ingested_exchanges",
+    "markets_rows": "SELECT * FROM ingested_markets",
+    "arbitrage_rows": ARBITRAGE_ROUTES_SQL,
+    "overview_rows": MARKET_OVERVIEW_SQL,
+})}),
+run AS (SELECT max(run_ts) AS run_ts FROM feed_payloads),
+failed AS (
+  SELECT bool_or(feed = 'assets' AND (http_status IS NULL OR http_status <> 200 OR NOT coalesce(json_valid(body), false))) AS af,
+         bool_or(feed = 'exchanges' AND (http_status IS NULL OR http_status <> 200 OR NOT coalesce(json_valid(body), false))) AS ef
+  FROM feed_payloads WHERE run_ts = (SELECT run_ts FROM run)
+)
+SELECT run.run_ts,
+       CASE WHEN coalesce(af, false) THEN 0 ELSE assets_rows END AS assets_rows,
+       CASE WHEN coalesce(af, false) OR coalesce(ef, false) THEN 0 ELSE exchanges_rows END AS exchanges_rows,
+       CASE WHEN coalesce(af, false) OR coalesce(ef, false) THEN 0 ELSE markets_rows END AS markets_rows,
+       CASE WHEN coalesce(af, false) OR coalesce(ef, false) OR arbitrage_rows = 0 THEN NULL ELSE arbitrage_rows END
+         AS arbitrage_rows,
+       CASE WHEN coalesce(af, false) OR coalesce(ef, false) OR arbitrage_rows = 0 OR overview_rows = 0 THEN NULL
+            ELSE overview_rows END AS overview_rows,
+       CASE WHEN coalesce(af, false) OR coalesce(ef, false) THEN 'FEED_ERROR'
+            WHEN arbitrage_rows = 0 OR overview_rows = 0 THEN 'DQ_ERROR_03' ELSE 'ok' END AS status
+FROM run, counts, failed
+"""
