@@ -11,7 +11,8 @@ from marketsnap.schemas import MARKET_FIELDS, STAMP
 
 
 def top_assets_by_market_cap(assets: DataFrame, n: int | None = 20, second: int | None = None) -> DataFrame:
-    """The `n` largest assets of a batch by market cap (NULL last, ties by key); position 1..n.
+    """The `n` largest assets of a batch by market cap (NULL last, ties by key, NULL key last);
+    position 1..n.
 
     A global order with a limit plans as a top-k (each task keeps n rows), so nothing but
     n rows per task reaches the final sort.
@@ -22,13 +23,13 @@ def top_assets_by_market_cap(assets: DataFrame, n: int | None = 20, second: int
     per_asset = (
         in_second(assets, second)
         .select(norm_key("id").alias("asset_key"), num("marketCapUsd").alias("cap"))
-        .where(F.col("asset_key").isNotNull())
         .groupBy("asset_key").agg(F.max("cap").alias("market_cap"))
     )
-    ordered = per_asset.orderBy(F.col("market_cap").desc_nulls_last(), F.col("asset_key"))
+    order = [F.col("market_cap").desc_nulls_last(), F.col("asset_key").asc_nulls_last()]
+    ordered = per_asset.orderBy(*order)
     if n is not None:
         ordered = ordered.limit(n)
-    w = Window.orderBy(F.col("market_cap").desc_nulls_last(), F.col("asset_key"))
+    w = Window.orderBy(*order)
     return ordered.select(F.row_number().over(w).cast("int").alias("position"), "asset_key", "market_cap")
 
 
@@ -40,10 +41,9 @@ def top_exchanges_by_rank(exchanges: DataFrame, n: int | None = 150) -> DataFram
     per_exchange = (
         in_second(exchanges, second)
         .select(norm_key("exchangeId").alias("exchange_key"), num("rank").alias("r"))
-        .where(F.col("exchange_key").isNotNull())
         .groupBy("exchange_key").agg(F.min("r").alias("rank_value"))
     )
-    order = [F.col("rank_value").asc_nulls_last(), F.col("exchange_key")]
+    order = [F.col("rank_value").asc_nulls_last(), F.col("exchange_key").asc_nulls_last()]
     ordered = per_exchange.orderBy(*order)
     if n is not None:
         ordered = ordered.limit(n)
@@ -55,7 +55,7 @@ def top_markets_per_asset(markets: DataFrame, n: int = 10, second: int | None =
                           keep_rows: bool = False) -> DataFrame:
     """Each asset's `n` highest-volume markets in a markets batch second (any quote).
 
-    Ties: exchange key, quote key, price text.  `row_number() <= n` plans as a window group
+    Ties: exchange key, quote key, price text (NULL last).  `row_number() <= n` plans as a window group
     limit, so a hot asset is cut to n rows per task before its shuffle.  With `keep_rows`
     the raw market columns are kept (to feed the route builder).
     """
@@ -70,10 +70,10 @@ def top_markets_per_asset(markets: DataFrame, n: int = 10, second: int | None =
         norm_key("quoteId").alias("quote_key"),
         num("volumeUsd24Hr").alias("volume"),
         F.col("priceQuote").alias("price_text"),
-    ).where(F.col("asset_key").isNotNull())
+    )
     w = Window.partitionBy("asset_key").orderBy(
-        F.col("volume").desc_nulls_last(), F.col("exchange_key").asc_nulls_first(),
-        F.col("quote_key").asc_nulls_first(), F.col("price_text").asc_nulls_first())
+        F.col("volume").desc_nulls_last(), F.col("exchange_key").asc_nulls_last(),
+        F.col("quote_key").asc_nulls_last(), F.col("price_text").asc_nulls_last())
     ranked = rows.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
     if keep_rows:
         return ranked

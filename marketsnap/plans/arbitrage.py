@@ -435,14 +435,14 @@ WITH b0 AS (SELECT max({q.second('processado_em')}) AS b FROM tb_assets),
 top_assets AS (
   SELECT k FROM (
     SELECT {q.norm('id')} AS k, max({q.num('marketCapUsd')}) AS cap FROM tb_assets, b0
-    WHERE {q.second('processado_em')} = b0.b AND {q.norm('id')} IS NOT NULL GROUP BY 1) t
+    WHERE {q.second('processado_em')} = b0.b GROUP BY 1) t
   ORDER BY cap DESC NULLS LAST, k LIMIT 20
 ),
 ranked AS (
   SELECT tb_markets.*, row_number() OVER (PARTITION BY {q.norm('baseId')}
-           ORDER BY {q.num('volumeUsd24Hr')} DESC NULLS LAST, {q.norm('exchangeId')} ASC NULLS FIRST,
-                    {q.norm('quoteId')} ASC NULLS FIRST, priceQuote ASC NULLS FIRST) AS pos
-  FROM tb_markets, b0 WHERE {q.second('processado_em')} = b0.b AND {q.norm('baseId')} IS NOT NULL
+           ORDER BY {q.num('volumeUsd24Hr')} DESC NULLS LAST, {q.norm('exchangeId')}, {q.norm('quoteId')},
+                    priceQuote) AS pos
+  FROM tb_markets, b0 WHERE {q.second('processado_em')} = b0.b
 ),
 scoped AS (SELECT * EXCLUDE (pos) FROM ranked WHERE pos <= 10 AND {q.norm('baseId')} IN (SELECT k FROM top_assets))"""
 

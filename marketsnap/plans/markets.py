@@ -339,7 +339,7 @@ GROUP BY 1 ORDER BY approx_rows DESC, exchange_key LIMIT 10
 TOP_ASSETS_BY_MARKET_CAP_SQL = f"""
 WITH bs AS (SELECT max({q.second('processado_em')}) AS b FROM tb_assets),
 a AS (SELECT {q.norm('id')} AS asset_key, max({q.num('marketCapUsd')}) AS market_cap FROM tb_assets, bs
-      WHERE {q.second('processado_em')} = bs.b AND {q.norm('id')} IS NOT NULL GROUP BY 1)
+      WHERE {q.second('processado_em')} = bs.b GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY market_cap DESC NULLS LAST, asset_key) AS INTEGER) AS position,
        asset_key, market_cap
 FROM a ORDER BY position LIMIT 20
@@ -348,7 +348,7 @@ FROM a ORDER BY position LIMIT 20
 TOP_EXCHANGES_BY_RANK_SQL = f"""
 WITH es AS (SELECT max({q.second('processado_em')}) AS b FROM tb_exchanges),
 e AS (SELECT {q.norm('exchangeId')} AS exchange_key, min({q.num('rank')}) AS rank_value FROM tb_exchanges, es
-      WHERE {q.second('processado_em')} = es.b AND {q.norm('exchangeId')} IS NOT NULL GROUP BY 1)
+      WHERE {q.second('processado_em')} = es.b GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY rank_value ASC NULLS LAST, exchange_key) AS INTEGER) AS position,
        exchange_key, rank_value
 FROM e ORDER BY position LIMIT 150
@@ -358,9 +358,9 @@ TOP_MARKETS_PER_ASSET_SQL = f"""
 WITH ms AS (SELECT max({q.second('processado_em')}) AS b FROM tb_markets),
 r AS (SELECT {q.norm('baseId')} AS asset_key, {q.norm('exchangeId')} AS exchange_key, {q.norm('quoteId')} AS quote_key,
              {q.num('volumeUsd24Hr')} AS volume, priceQuote AS price_text
-      FROM tb_markets, ms WHERE {q.second('processado_em')} = ms.b AND {q.norm('baseId')} IS NOT NULL),
+      FROM tb_markets, ms WHERE {q.second('processado_em')} = ms.b),
 k AS (SELECT *, CAST(row_number() OVER (PARTITION BY asset_key ORDER BY volume DESC NULLS LAST,
-              exchange_key ASC NULLS FIRST, quote_key ASC NULLS FIRST, price_text ASC NULLS FIRST) AS INTEGER) AS position
+              exchange_key, quote_key, price_text) AS INTEGER) AS position
       FROM r)
 SELECT asset_key, position, exchange_key, quote_key, volume, price_text FROM k WHERE position <= 10
 """
