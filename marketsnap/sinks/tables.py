@@ -62,16 +62,22 @@ def _new_version() -> str:
 def publish_snapshot(df: DataFrame, root: str, name: str, layout: list[str], min_rows: int = 1) -> tuple[str, int]:
     """Replace the contents of refined table `name` below `root`, or leave it untouched.
 
-    Check, write, switch: the candidate is written once into a new version folder while its
-    rows are counted; only when the count passes the volume gate is a commit record appended,
-    which is what readers follow.  A failed write, a parse failure or a failed gate never
-    touches the version readers see.  Returns (version path, rows).
+    Check, write, switch: the candidate is persisted and counted first, so a parse failure
+    or a failed volume gate stops the publish before anything is written.  A passing
+    candidate is written into a new version folder, and only then is a commit record
+    appended, which is what readers follow.  A refined table holds at most one row per asset
+    (or per asset row of one batch), so keeping it in memory is cheap.  Returns (version
+    path, rows).
     """
     spark = df.sparkSession
-    version = _new_version()
-    path = f"{root}/{name}/v={version}"
-    rows = write_clustered(df, path, layout)
-    check_volume(rows, name, min_rows)
+    candidate = df.persist()
+    try:
+        rows = check_volume(candidate.count(), name, min_rows)
+        version = _new_version()
+        path = f"{root}/{name}/v={version}"
+        write_clustered(candidate, path, layout)
+    finally:
+        candidate.unpersist()
     now = dt.datetime.now(dt.timezone.utc)
     spark.createDataFrame([(version, rows, now)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root}/{name}/{COMMITS}")

@@ -3,6 +3,8 @@
 All rows are made up for the test.
 """
 
+import os
+
 import pytest
 
 from helpers import raw_tables, rows_of, ts
@@ -43,6 +45,8 @@ def test_no_route_keeps_previous_table(spark, scratch):
         publish_arbitrage(second, scratch)
     assert err.value.code == "DQ_ERROR_03"
     assert rows_of(published_arbitrage(spark, scratch)) == before
+    versions = [d for d in os.listdir(os.path.join(scratch, "tb_arbitragem_analitica")) if d.startswith("v=")]
+    assert len(versions) == 1  # the failed candidate was never written
     gates = {r["table_name"]: r for r in volume_gate_report(second).collect()}
     assert gates["tb_arbitragem_analitica"]["code"] == "DQ_ERROR_03"
     assert gates["tb_mercado_macro_analitica"]["passed"] is True
