@@ -8,14 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC wall time for batch seconds and day partitions, strict casts,
-# and Parquet timestamps that row-group statistics can skip on.
+# Parquet timestamps that row-group statistics can skip on, and adaptive execution (runtime
+# broadcast choice, partition coalescing, skew splitting).  Writes that replace partitions
+# ask for dynamic overwrite themselves, so the session's default is left alone.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
