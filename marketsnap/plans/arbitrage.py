@@ -241,8 +241,10 @@ def approx_margin_quantiles(raw: RawTables, history: DataFrame | None = None,
         F.count(F.lit(1)).alias("n_routes"),
         F.percentile_approx("vlr_margem_lucro_percentual", probs, accuracy).alias("q"),
     )
+    # An empty history still gives one row per probability, with no margin.
+    margins = F.coalesce(F.col("q"), F.array_repeat(F.lit(None).cast("double"), len(probs)))
     return agg.select(
-        F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("margin"))).alias("z"),
+        F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), margins.alias("margin"))).alias("z"),
         "n_routes",
     ).select(F.col("z.p").alias("p"), "n_routes", F.col("z.margin").alias("margin"))
 

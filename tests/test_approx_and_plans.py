@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import raw_tables
 from marketsnap.functions import norm_key
 from marketsnap.plans import arbitrage, markets
 from marketsnap.plans.ingest import feed_rows
@@ -105,3 +106,9 @@ def test_http_fetcher_against_a_file_mirror(spark, tmp_path):
                       ("markets", "markets?baseId=a&limit=10"): 200, ("markets", "markets?baseId=b&limit=10"): None}
     rows = feed_rows(landed, "markets").collect()
     assert [(r["baseId"], r["priceQuote"]) for r in rows] == [("a", "1.5")]
+
+
+def test_margin_quantiles_on_empty_history(spark):
+    empty = raw_tables(spark)
+    rows = arbitrage.approx_margin_quantiles(empty, arbitrage.arbitrage_history(empty)).collect()
+    assert [(r["p"], r["n_routes"], r["margin"]) for r in rows] == [(0.5, 0, None), (0.9, 0, None), (0.99, 0, None)]
