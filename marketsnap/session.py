@@ -28,6 +28,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOT: str | None = None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: `spark.checkpoint.dir`, created locally only when unset.
 
@@ -35,12 +38,19 @@ def shared_dir(spark: SparkSession) -> str:
     written tables and stream checkpoints below it.  A local session without the setting
     (tests, a laptop) gets a fresh temporary folder, which is then recorded in the session.
     """
+    global _LOCAL_ROOT
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="marketsnap-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if _LOCAL_ROOT is None:
+        _LOCAL_ROOT = tempfile.mkdtemp(prefix="marketsnap-")
+        try:
+            spark.conf.set("spark.checkpoint.dir", _LOCAL_ROOT)
+            spark.sparkContext.setCheckpointDir(_LOCAL_ROOT)
+        except Exception:
+            # A session that cannot take the setting (a remote client) still gets the folder.
+            pass
+    return _LOCAL_ROOT
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
