@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 WS_CLASS = r"[\s\p{Z}\u0085\u000B]"
 WS_EDGES = rf"^{WS_CLASS}+|{WS_CLASS}+$"
 
+# The same characters listed one by one, in code point order: tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, Ogham space mark, the
+# spaces U+2000 to U+200A, line separator, paragraph separator, narrow no-break space,
+# medium mathematical space, ideographic space.
+WS_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
+
 # Characters after which a new word starts in a display name, besides white space.
 WORD_DELIMITERS = '()[]{}/|\\<>!?@"^#$&~_,.:;*%+-'
 
@@ -22,8 +29,11 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Strip Unicode white space (tabs and no-break spaces too) from both ends."""
-    return F.regexp_replace(_col(c), WS_EDGES, "")
+    """Strip Unicode white space (tabs and no-break spaces too) from both ends.
+
+    A character-set trim, cheaper per row than the equivalent regex `WS_EDGES`.
+    """
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def norm_key(c: Column | str) -> Column:

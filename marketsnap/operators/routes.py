@@ -9,10 +9,10 @@ from marketsnap.functions import (
     bottleneck_volume,
     is_dollar_quote,
     norm_key,
+    slug_to_words,
     spread_margin,
     title_case,
 )
-from marketsnap.operators.dimension import exchange_display_name
 
 
 def asset_names(assets: DataFrame, by: list[str]) -> DataFrame:
@@ -51,18 +51,21 @@ def priced_markets(markets: DataFrame, names: DataFrame, exchange_names: DataFra
     """Dollar markets of known assets with display names and typed price and volume.
 
     `names` comes from `asset_names`; `exchange_names` maps exchange_key (plus `exchange_by`)
-    to a raw name.  Numbers are parsed after both joins, so only used rows are read.
+    to a raw name, title-cased here once per exchange rather than once per market row; the
+    slug fallback is cased only for markets whose exchange has no name.  Numbers are parsed
+    after both joins, so only used rows are read.
     """
     exchange_by = by if exchange_by is None else exchange_by
+    titled = exchange_names.withColumn("exchange_title", title_case("exchange_name"))
     joined = (
         markets.join(names, [*by, "id_moeda"], "inner")
-        .join(exchange_names, [*exchange_by, "exchange_key"], "left")
+        .join(titled, [*exchange_by, "exchange_key"], "left")
     )
     return joined.select(
         *by,
         "id_moeda",
         F.least(F.col("asset_title"), F.when(F.col("nameless"), title_case("baseId"))).alias("nome_moeda"),
-        exchange_display_name(F.col("exchange_name"), F.col("exchangeId")).alias("nome_corretora"),
+        F.coalesce(F.col("exchange_title"), title_case(slug_to_words("exchangeId"))).alias("nome_corretora"),
         "quote_key",
         "asset_rows",
         parse("priceQuote", "priceQuote").alias("preco"),
