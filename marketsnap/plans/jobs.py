@@ -19,7 +19,7 @@ from marketsnap.plans import markets as mkt
 from marketsnap.plans import overview as ovw
 from marketsnap.plans import quality as qa
 from marketsnap.plans.ingest import load_audit
-from marketsnap.plans.load import compact_histories, current_compaction, ingest_all, ingest_feed_rows
+from marketsnap.plans.load import compact_histories, current_compaction, ingest_feed_rows
 from marketsnap.plans.publish import (
     publish_arbitrage,
     publish_overview,
@@ -331,7 +331,3 @@ def refresh_run_job(spark, tables_dir, run_ts: dt.datetime | None = None):
     payloads = read_payloads(spark, tables_dir)
     return refresh_run(spark, payloads, history, job_dir(spark, "refresh"), run_ts)
 
-
-def ingest_all_job(spark, tables_dir):
-    configure(spark)
-    return ingest_all(spark, read_payloads(spark, tables_dir), job_dir(spark, "ingest"))
