@@ -14,6 +14,7 @@ from marketsnap.plans.ingest import on_newest_run, run_flags
 from marketsnap.plans.overview import MARKET_OVERVIEW_SQL
 from marketsnap.plans.load import append_feed, record_audit
 from marketsnap.plans.publish import publish_arbitrage, publish_overview
+from marketsnap.sources.fetch import fetch_run
 from marketsnap.sources.tables import RawTables
 
 REPORT_SCHEMA = ("run_ts timestamp, assets_rows bigint, exchanges_rows bigint, markets_rows bigint, "
@@ -108,3 +109,16 @@ SELECT run.run_ts,
             WHEN arbitrage_rows = 0 OR overview_rows = 0 THEN 'DQ_ERROR_03' ELSE 'ok' END AS status
 FROM run, counts, failed
 """
+
+
+def scheduled_run(spark: SparkSession, fetcher, base_url: str, history: RawTables, landing: str, root: str,
+                  run_ts: dt.datetime | None = None) -> DataFrame:
+    """A collection run end to end: fetch the three feeds on executors (markets per fetched
+    asset id), land every response below `landing`, then load and publish as `refresh_run`.
+
+    `fetcher` is `sources.fetch.http_fetcher(...)` for the live API (or a replaying fetcher);
+    the run is stamped `run_ts`, by default the current UTC time.
+    """
+    run_ts = dt.datetime.now(dt.timezone.utc) if run_ts is None else run_ts
+    landed = fetch_run(spark, fetcher, base_url, run_ts, landing)
+    return refresh_run(spark, landed, history, root, run_ts)

@@ -13,6 +13,7 @@ from marketsnap.functions import norm_key
 from marketsnap.plans import arbitrage, markets
 from marketsnap.plans.ingest import feed_rows
 from marketsnap.plans.quality import source_freshness_check
+from marketsnap.plans.refresh import scheduled_run
 from marketsnap.sources.fetch import fetch_run, http_fetcher, replay_fetcher
 from marketsnap.sources.tables import RawTables, read_payloads
 
@@ -112,3 +113,19 @@ def test_margin_quantiles_on_empty_history(spark):
     empty = raw_tables(spark)
     rows = arbitrage.approx_margin_quantiles(empty, arbitrage.arbitrage_history(empty)).collect()
     assert [(r["p"], r["n_routes"], r["margin"]) for r in rows] == [(0.5, 0, None), (0.9, 0, None), (0.99, 0, None)]
+
+
+def test_scheduled_run_from_a_file_mirror(spark, tmp_path):
+    """Fetch, land, load and publish one run from a mirror made up for the test."""
+    mirror = tmp_path / "api"
+    mirror.mkdir()
+    (mirror / "assets?limit=20").write_text(json.dumps({"data": [{"id": "a", "name": "A", "priceUsd": "2"}]}))
+    (mirror / "exchanges?limit=150").write_text(json.dumps({"data": [{"exchangeId": "x", "name": "X"}]}))
+    (mirror / "markets?baseId=a&limit=10").write_text(json.dumps({"data": [
+        {"exchangeId": "x", "baseId": "a", "quoteId": "tether", "priceQuote": "1", "volumeUsd24Hr": "3"},
+        {"exchangeId": "y", "baseId": "a", "quoteId": "dai", "priceQuote": "1.2", "volumeUsd24Hr": "4"}]}))
+    run_ts = dt.datetime(2025, 2, 2, 12, 0, tzinfo=dt.timezone.utc)
+    report = scheduled_run(spark, http_fetcher(timeout=5), f"file://{mirror}", raw_tables(spark),
+                           str(tmp_path / "landing"), str(tmp_path / "work"), run_ts).first()
+    assert (report["assets_rows"], report["exchanges_rows"], report["markets_rows"]) == (1, 1, 2)
+    assert (report["arbitrage_rows"], report["overview_rows"], report["status"]) == (1, 1, "ok")
