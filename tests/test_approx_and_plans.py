@@ -8,14 +8,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import raw_tables
+from helpers import raw_tables, rows_of
 from marketsnap.functions import norm_key
 from marketsnap.plans import arbitrage, markets
 from marketsnap.plans.ingest import feed_rows
 from marketsnap.plans.quality import source_freshness_check
 from marketsnap.plans.refresh import scheduled_run
 from marketsnap.sources.fetch import fetch_run, http_fetcher, replay_fetcher
-from marketsnap.sources.tables import RawTables, read_payloads
+from marketsnap.sinks.tables import append_raw
+from marketsnap.sources.tables import RawTables, read_payloads, stored_by_day
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +130,14 @@ def test_scheduled_run_from_a_file_mirror(spark, tmp_path):
                            str(tmp_path / "landing"), str(tmp_path / "work"), run_ts).first()
     assert (report["assets_rows"], report["exchanges_rows"], report["markets_rows"]) == (1, 1, 2)
     assert (report["arbitrage_rows"], report["overview_rows"], report["status"]) == (1, 1, "ok")
+
+
+def test_day_partitions_are_pruned_for_the_newest_batch(spark, raw, tmp_path):
+    root = str(tmp_path / "raw")
+    for name, df in raw.by_name().items():
+        append_raw(df.drop("ingest_date"), f"{root}/{name}")
+    stored = RawTables.load_present(spark, root)
+    assert stored_by_day(stored.markets)
+    plan = arbitrage.arbitrage_routes(stored)._jdf.queryExecution().sparkPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan and "(ingest_date" in plan
+    assert rows_of(arbitrage.arbitrage_routes(stored)) == rows_of(arbitrage.arbitrage_routes(raw))
