@@ -1,7 +1,9 @@
-"""Arbitrage routes against a brute-force Python reading of the rules, on random batches.
+"""Arbitrage routes (newest batch and every batch of history) against a brute-force Python
+reading of the rules, on random batches.
 
-The generated rows are made up for the test: a few assets, exchanges and markets over two
-batches, with ties, NULL / zero / `nan` prices, unknown exchanges, dirty keys and repeats.
+The generated rows are made up for the test: a few assets, exchanges and markets over a few
+batches, with ties, NULL / zero / `nan` / junk prices, exchange rows stamped before, within
+and after a batch, unknown exchanges, dirty keys and repeats.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from hypothesis import strategies as st
 
 from helpers import raw_tables, ts
 from marketsnap.functions.market import DOLLAR_QUOTES
-from marketsnap.plans.arbitrage import arbitrage_routes
+from marketsnap.plans.arbitrage import arbitrage_history, arbitrage_routes
 
 OLD = ts("2024-02-01 12:00:00.100")
 NEW = ts("2024-02-01 22:00:00.900")
@@ -106,3 +108,50 @@ def test_routes_match_brute_force(spark, assets, exchange_list, markets):
     assert rows == brute_force(assets, exchange_list, markets)
     assert all(r[6] >= 0 for r in rows)
     assert len({r[0] for r in rows}) == len(rows)
+
+
+LATE = ts("2024-02-02 12:00:00.300")
+history_stamps = st.sampled_from([OLD, NEW, NEW_SAME_SECOND, LATE])
+history_prices = st.sampled_from([None, "nan", "N/A", "0", "1", "2", "3", "10"])
+history_assets = st.lists(st.fixed_dictionaries({"id": ids, "name": names, "processado_em": history_stamps}),
+                          min_size=1, max_size=6)
+history_exchanges = st.lists(st.fixed_dictionaries({"exchangeId": exchanges, "name": exchange_names,
+                                                    "processado_em": history_stamps}), max_size=6)
+history_markets = st.lists(st.fixed_dictionaries({"exchangeId": exchanges, "baseId": ids, "quoteId": quotes,
+                                                  "priceQuote": history_prices, "volumeUsd24Hr": volumes,
+                                                  "processado_em": history_stamps}), max_size=14)
+
+
+def lenient(s):
+    try:
+        return None if s is None else float(s.strip())
+    except ValueError:
+        return None
+
+
+def brute_force_history(assets, exchange_list, markets):
+    out = []
+    for b in sorted({second(a["processado_em"]) for a in assets}):
+        end = b + dt.timedelta(seconds=1)
+        # exchanges as of the end of second b
+        visible = [e for e in exchange_list if e["processado_em"] < end]
+        batch_assets = [a for a in assets if second(a["processado_em"]) == b]
+        batch_markets = [m for m in markets if second(m["processado_em"]) == b]
+        numeric = [dict(m, priceQuote=_spell(lenient(m["priceQuote"])), volumeUsd24Hr=m["volumeUsd24Hr"])
+                   for m in batch_markets]
+        for row in brute_force(batch_assets, visible, numeric):
+            out.append((b.replace(tzinfo=None), *row[:-1],
+                        (b + dt.timedelta(hours=-3)).replace(tzinfo=None)))
+    return sorted(out)
+
+
+def _spell(value):
+    return None if value is None else repr(value)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(assets=history_assets, exchange_list=history_exchanges, markets=history_markets)
+def test_history_matches_brute_force(spark, assets, exchange_list, markets):
+    got = arbitrage_history(raw_tables(spark, assets, exchange_list, markets)).collect()
+    rows = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in got)
+    assert rows == brute_force_history(assets, exchange_list, markets)
