@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsnap.functions import (
+    DOLLAR_QUOTES,
     batch_second,
     batch_second_utc,
     local_wall_time,
     norm_key,
+    num,
     parser,
     title_case,
     utc_wall,
@@ -22,10 +24,12 @@ from marketsnap.operators.dimension import (
 from marketsnap.operators.gates import check_source
 from marketsnap.operators.routes import (
     asset_names,
+    buy_order,
     dollar_markets,
     pick_legs,
     priced_markets,
     routes_from_legs,
+    sell_order,
 )
 from marketsnap.operators.snapshot import in_second, newest_second_micros, second_literal
 from marketsnap.operators.topk import top_assets_by_market_cap, top_markets_per_asset
@@ -132,6 +136,46 @@ def arbitrage_routes_top20(raw: RawTables, assets_n: int = 20, markets_n: int =
     return arbitrage_routes(raw, second, strict=True, markets=scoped)
 
 
+def converted_quote_routes(raw: RawTables) -> DataFrame:
+    """Best route per asset of the newest batch over markets in any quote, priced in USD.
+
+    A dollar-equivalent quote counts as 1 USD; any other quote is converted with its own
+    USD price from the same assets batch (the greatest readable `priceUsd` of that asset);
+    markets whose quote has no such price are left out.  Numbers read leniently, so text
+    that is not a number drops only its own market.  Columns as the arbitrage table, plus the
+    quote of each leg.
+    """
+    second = newest_assets_second(raw)
+    assets = in_second(raw.assets, second)
+    names = asset_names(assets, [])
+    rates = (assets.select(norm_key("id").alias("quote_key"), num("priceUsd").alias("p"))
+             .where(F.col("quote_key").isNotNull())
+             .groupBy("quote_key").agg(F.max("p").alias("rate")))
+    markets = in_second(raw.markets, second).select(
+        norm_key("baseId").alias("id_moeda"), "baseId", "exchangeId",
+        norm_key("exchangeId").alias("exchange_key"), norm_key("quoteId").alias("quote_key"),
+        "priceQuote", "volumeUsd24Hr")
+    priced = (markets.join(rates, "quote_key", "left")
+              .withColumn("usd_rate", F.when(F.col("quote_key").isin(*DOLLAR_QUOTES), F.lit(1.0))
+                          .otherwise(F.col("rate")))
+              .where(F.col("usd_rate").isNotNull())
+              .withColumn("priceQuote", num("priceQuote") * F.col("usd_rate")))
+
+    def read(c, what=None):
+        return F.col(c) if c == "priceQuote" else num(c)  # the price is already a USD number
+
+    rows = priced_markets(priced, names, latest_exchange_names(raw.exchanges), [], read)
+    leg = F.struct(F.col("nome_corretora").alias("exchange"), F.col("preco").alias("price"),
+                   F.col("volume").alias("volume"), F.col("quote_key").alias("quote"))
+    legs = rows.groupBy("id_moeda").agg(
+        F.min("nome_moeda").alias("nome_moeda"),
+        F.min_by(leg, buy_order()).alias("buy"),
+        F.min_by(leg, sell_order()).alias("sell"))
+    routes = routes_from_legs(legs, [], local_wall_time(second_literal(second)))
+    return routes.join(legs.select("id_moeda", F.col("buy.quote").alias("buy_quote"),
+                                   F.col("sell.quote").alias("sell_quote")), "id_moeda", "inner")
+
+
 # --- every batch of history -------------------------------------------------------------
 
 def arbitrage_history(raw: RawTables, seconds: DataFrame | None = None) -> DataFrame:
@@ -450,3 +494,45 @@ scoped AS (SELECT * EXCLUDE (pos) FROM ranked WHERE pos <= 10 AND {q.norm('baseI
 
 ARBITRAGE_ROUTES_TOP20_SQL = _TOP_SCOPE + ",\n" + ARBITRAGE_ROUTES_SQL.strip()[len("WITH "):].replace(
     "FROM tb_markets, bs", "FROM scoped, bs")
+
+CONVERTED_QUOTE_ROUTES_SQL = f"""
+WITH a AS (SELECT *, {q.second('processado_em')} AS s FROM tb_assets),
+bs AS (SELECT max(s) AS b FROM a),
+ab AS (SELECT {q.norm('id')} AS k, name, {q.num('priceUsd')} AS usd FROM a, bs WHERE a.s = bs.b AND {q.norm('id')} IS NOT NULL),
+rates AS (SELECT k AS quote_key, max(usd) AS rate FROM ab GROUP BY k),
+m AS (
+  SELECT {q.norm('baseId')} AS k, baseId, exchangeId, {q.norm('exchangeId')} AS ek,
+         {q.norm('quoteId')} AS quote_key, priceQuote, volumeUsd24Hr
+  FROM tb_markets, bs WHERE {q.second('processado_em')} = bs.b
+),
+mr AS (
+  SELECT m.*, CASE WHEN m.quote_key IN ({q.DOLLARS}) THEN 1.0 ELSE rates.rate END AS usd_rate
+  FROM m LEFT JOIN rates ON rates.quote_key = m.quote_key
+),
+e AS (
+  SELECT ek, name FROM (
+    SELECT {q.norm('exchangeId')} AS ek, name,
+           row_number() OVER (PARTITION BY {q.norm('exchangeId')}
+                              ORDER BY processado_em DESC, name ASC NULLS FIRST) AS rn
+    FROM tb_exchanges) t
+  WHERE rn = 1 AND ek IS NOT NULL
+),
+j AS (
+  SELECT mr.k AS id_moeda,
+         {q.title('coalesce(ab.name, mr.baseId)')} AS nome_moeda,
+         {q.title(f"coalesce(e.name, {q.slug_words('mr.exchangeId')})")} AS nome_corretora,
+         mr.quote_key,
+         {q.num('mr.priceQuote')} * mr.usd_rate AS preco,
+         {q.num('mr.volumeUsd24Hr')} AS volume
+  FROM mr JOIN ab ON mr.k = ab.k LEFT JOIN e ON mr.ek = e.ek
+  WHERE mr.usd_rate IS NOT NULL
+)""" + _legs() + f""",
+quotes AS (
+  SELECT n.id_moeda, b.quote_key AS buy_quote, s.quote_key AS sell_quote
+  FROM n JOIN buy b ON b.id_moeda = n.id_moeda AND b.rn = 1 JOIN sell s ON s.id_moeda = n.id_moeda AND s.rn = 1
+)
+SELECT legs.{_ROUTE_COLUMNS.replace(", nome_moeda", ", legs.nome_moeda", 1)},
+       {q.local('bs.b')} AS dt_hr_processado, quotes.buy_quote, quotes.sell_quote
+FROM legs JOIN quotes USING (id_moeda), bs
+WHERE buy_exchange <> sell_exchange AND buy_price > 0
+"""

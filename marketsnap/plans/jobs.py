@@ -81,6 +81,10 @@ def route_candidates_job(spark, tables_dir):
     return arb.route_candidates(_raw(spark, tables_dir))
 
 
+def converted_quote_routes_job(spark, tables_dir):
+    return arb.converted_quote_routes(_raw(spark, tables_dir))
+
+
 # --- history ----------------------------------------------------------------------------
 
 def _history_table(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:

@@ -9,7 +9,7 @@ import datetime as dt
 import pytest
 
 from helpers import raw_tables, rows_of, ts, tuples
-from marketsnap.plans.arbitrage import arbitrage_routes, market_price_extremes
+from marketsnap.plans.arbitrage import arbitrage_routes, converted_quote_routes, market_price_extremes
 from marketsnap.plans.overview import market_overview
 
 OLD = ts("2024-01-14 22:00:00.250")
@@ -108,3 +108,17 @@ def test_extremes_keep_dropped_assets(golden):
 def test_routes_ignore_row_order_and_partitioning(spark, golden):
     shuffled = golden.with_tables(markets=golden.markets.repartition(7), assets=golden.assets.repartition(3))
     assert rows_of(arbitrage_routes(shuffled)) == rows_of(arbitrage_routes(golden))
+
+
+def test_converted_quotes(spark):
+    """Rows made up for the test: an asset priced in tether and in bitcoin, bitcoin's own USD
+    price in the batch, and a euro market that has no price to convert with."""
+    assets = [asset(NEW, "alpha", "alp", "alpha", "11", "1", "1", "1", "1"),
+              asset(NEW, "bitcoin", "btc", "bitcoin", "100", "1", "1", "1", "1")]
+    markets = [market(NEW, "x", "alpha", "tether", "10", "5"),
+               market(NEW, "y", "alpha", "bitcoin", "0.12", "7"),
+               market(NEW, "z", "alpha", "euro", "50", "9")]
+    got = converted_quote_routes(raw_tables(spark, assets, [], markets)).collect()
+    assert [(r["id_moeda"], r["nome_corretora_compra"], r["vlr_preco_compra"], r["nome_corretora_venda"],
+             round(r["vlr_preco_venda"], 9), round(r["vlr_margem_lucro_percentual"], 9), r["buy_quote"],
+             r["sell_quote"]) for r in got] == [("alpha", "X", 10.0, "Y", 12.0, 0.2, "tether", "bitcoin")]
