@@ -48,10 +48,25 @@ def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "ove
     df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, layout: list[str]) -> int:
-    """Write `df` range-partitioned and sorted by its lookup columns; returns rows written."""
+ROWS_PER_FILE = 1_000_000
+
+
+def write_clustered(df: DataFrame, path: str, layout: list[str], rows: int | None = None,
+                    rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Write `df` laid out by its lookup columns; returns rows written.
+
+    With a known row count the number of files follows from it: one sorted file when it fits,
+    otherwise a range partitioning into files of about `rows_per_file` rows, each sorted.
+    Without one, a global sort lets adaptive execution choose the partitions.
+    """
     obs = Observation(f"clustered_{uuid.uuid4().hex}")
-    df.orderBy(*layout).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    if rows is None:
+        laid_out = df.orderBy(*layout)
+    elif rows <= rows_per_file:
+        laid_out = df.coalesce(1).sortWithinPartitions(*layout)
+    else:
+        laid_out = df.repartitionByRange(-(-rows // rows_per_file), *layout).sortWithinPartitions(*layout)
+    laid_out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return int(obs.get["rows"])
 
 
@@ -75,7 +90,7 @@ def publish_snapshot(df: DataFrame, root: str, name: str, layout: list[str], min
         rows = check_volume(candidate.count(), name, min_rows)
         version = _new_version()
         path = f"{root}/{name}/v={version}"
-        write_clustered(candidate, path, layout)
+        write_clustered(candidate, path, layout, rows)
     finally:
         candidate.unpersist()
     now = dt.datetime.now(dt.timezone.utc)
