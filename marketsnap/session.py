@@ -32,24 +32,25 @@ _LOCAL_ROOT: str | None = None
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder: `spark.checkpoint.dir`, created locally only when unset.
+    """The cluster's shared folder: `spark.checkpoint.dir`, created only for a local session.
 
     On a cluster the setting names a folder every executor can reach; jobs keep their
-    written tables and stream checkpoints below it.  A local session without the setting
-    (tests, a laptop) gets a fresh temporary folder, which is then recorded in the session.
+    written tables and stream checkpoints below it, so a cluster session without it is an
+    error.  A local session without the setting (tests, a laptop) gets a fresh temporary
+    folder, which is then recorded in the session.
     """
     global _LOCAL_ROOT
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if master.partition("[")[0] != "local":
+        raise RuntimeError(
+            f"spark.checkpoint.dir is not set on {master or 'this cluster'}: "
+            "jobs write there and every executor must reach it")
     if _LOCAL_ROOT is None:
         _LOCAL_ROOT = tempfile.mkdtemp(prefix="marketsnap-")
-        try:
-            spark.conf.set("spark.checkpoint.dir", _LOCAL_ROOT)
-            spark.sparkContext.setCheckpointDir(_LOCAL_ROOT)
-        except Exception:
-            # A session that cannot take the setting (a remote client) still gets the folder.
-            pass
+    spark.conf.set("spark.checkpoint.dir", _LOCAL_ROOT)
     return _LOCAL_ROOT
 
 
