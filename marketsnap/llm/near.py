@@ -25,6 +25,7 @@ WIDTH = 5
 SIMILAR = 0.8
 BANDS = 24
 ROWS = 6  # a pair at the threshold agrees in some band with probability 0.999
+FINER = 4  # pairs of bands for each band; a pair at the threshold agrees in one with probability 0.999
 
 _NEXT, _PLACE, _COPY, _BAND = (np.uint64(c) for c in (
     0xD1B54A32D192ED03, 0xABC98388FB8FAC03, 0x8CB92BA72F3D8DD7, 0xAEF17502108EF2D9))
@@ -134,30 +135,39 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Similar pairs (a, b) with a > b among the members (band, id) of shared bands.
+def _compare(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare the members (band, id) of each band's group with its head.
 
-    In each band's group all members are compared with its smallest and its largest id, never
-    with each other.  Those similar to neither go on to the next pass as a smaller group, until
-    no group has two.  The number of pairs follows the number of members, not its square.
+    Returns similar pairs (a, b) and the ids that were not similar to some head of theirs.
+    A member's rank is the number of members it meets over all its bands, so the text that
+    others were copied from outranks its copies and becomes the head of their groups.
     """
-    found = None
-    while True:
-        ends = (members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                .where(F.col("low") < F.col("high")))
-        rows = members.join(ends, "band")
-        pairs = (rows.where(F.col("id") > F.col("low")).select(F.col("id").alias("a"), F.col("low").alias("b"))
-                 .union(rows.where(F.col("id") < F.col("high")).select(F.col("high").alias("a"), F.col("id").alias("b")))
-                 .distinct())
-        alike = stored(similar_pairs(pairs, texts), "near-links")
-        found = alike if found is None else found.union(alike)
-        open_rows = rows.where((F.col("id") > F.col("low")) & (F.col("id") < F.col("high")))
-        members = stored(
-            open_rows.join(alike.select(F.col("a").alias("id"), F.col("b").alias("low")), ["id", "low"], "left_anti")
-            .join(alike.select(F.col("a").alias("high"), F.col("b").alias("id")), ["id", "high"], "left_anti")
-            .select("band", "id"), "near-members")
-        if members.isEmpty():
-            return found.distinct()
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = members.join(sizes, "band")
+    ranked = stored(shared.join(shared.groupBy("id").agg(F.sum("n").alias("rank")), "id"), "near-members")
+    heads = ranked.groupBy("band").agg(F.max(F.struct("rank", "id"))["id"].alias("head"))
+    pairs = stored(ranked.join(heads, "band").where("id <> head")
+                   .select(F.col("id").alias("a"), F.col("head").alias("b")).distinct(), "near-pairs")
+    used = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
+    alike = stored(similar_pairs(pairs, texts.join(used, "id", "left_semi")), "near-links")
+    return alike, pairs.join(alike, ["a", "b"], "left_anti").select(F.col("a").alias("id")).distinct()
+
+
+def links(banded: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) among documents (id, bands).
+
+    Documents that share a band are compared with one head of the group, never with each
+    other, so comparisons follow the number of documents, not its square.  Those that differ
+    from a head are grouped again by pairs of bands, which only close texts share, so that
+    groups around other texts get heads of their own.
+    """
+    alike, open_ids = _compare(banded.select("id", F.explode("bands").alias("band")).distinct(), texts)
+    finer = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.transform(
+        F.sequence(F.lit(1), F.lit(FINER)), lambda k: F.xxhash64(
+            k, i, F.get("bands", i), F.get("bands", (i + k) % BANDS)))))
+    again = banded.join(open_ids, "id", "left_semi").select("id", F.explode(finer).alias("band"))
+    more, _ = _compare(again, texts)
+    return (alike.union(more).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -195,11 +205,8 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     sketched = stored(sketches(rows).select("id", "words_digest", "bands").where("id is not null"), "near-sketches")
     nodes = sketched.where("words_digest is not null").groupBy("words_digest").agg(F.min("id").alias("node"))
     named = sketched.join(nodes, "words_digest", "left").withColumn("node", F.coalesce("node", "id"))
-    banded = named.where(F.col("id") == F.col("node")).select("id", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = stored(banded.join(shared, "band").select("band", "id"), "near-members")
-    compared = stored(rows.join(members.select("id").distinct(), "id", "left_semi"), "near-texts")
-    edges = stored(links(members, compared), "near-links")
+    banded = named.where(F.col("id") == F.col("node")).select("id", "bands").dropDuplicates(["id"])
+    edges = stored(links(banded, rows), "near-links")
     degree = (edges.select("a").union(edges.select("b")).groupBy(F.col("a").alias("node"))
               .agg(F.count(F.lit(1)).alias("links")))
     found = components(edges).withColumnRenamed("id", "node").join(degree, "node")
