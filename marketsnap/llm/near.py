@@ -135,21 +135,26 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def _compare(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compare the members (band, id) of each band's group with its head.
+def _ranked(members: DataFrame) -> DataFrame:
+    """The members (band, id) of bands that several share, with each id's rank.
 
-    Returns similar pairs (a, b) and the ids that were not similar to some head of theirs.
     A member's rank is the number of members it meets over all its bands, so the text that
     others were copied from outranks its copies and becomes the head of their groups.
     """
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = members.join(sizes, "band")
-    ranked = stored(shared.join(shared.groupBy("id").agg(F.sum("n").alias("rank")), "id"), "near-members")
+    return stored(shared.join(shared.groupBy("id").agg(F.sum("n").alias("rank")), "id"), "near-members")
+
+
+def _compare(ranked: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare the members of each band's group with the head of the group.
+
+    Returns similar pairs (a, b) and the ids that were not similar to some head of theirs.
+    """
     heads = ranked.groupBy("band").agg(F.max(F.struct("rank", "id"))["id"].alias("head"))
     pairs = stored(ranked.join(heads, "band").where("id <> head")
                    .select(F.col("id").alias("a"), F.col("head").alias("b")).distinct(), "near-pairs")
-    used = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    alike = stored(similar_pairs(pairs, texts.join(used, "id", "left_semi")), "near-links")
+    alike = stored(similar_pairs(pairs, texts), "near-links")
     return alike, pairs.join(alike, ["a", "b"], "left_anti").select(F.col("a").alias("id")).distinct()
 
 
@@ -161,12 +166,14 @@ def links(banded: DataFrame, texts: DataFrame) -> DataFrame:
     from a head are grouped again by pairs of bands, which only close texts share, so that
     groups around other texts get heads of their own.
     """
-    alike, open_ids = _compare(banded.select("id", F.explode("bands").alias("band")).distinct(), texts)
+    ranked = _ranked(banded.select("id", F.explode("bands").alias("band")).distinct())
+    texts = stored(texts.join(ranked.select("id").distinct(), "id", "left_semi"), "near-texts")
+    alike, open_ids = _compare(ranked, texts)
     finer = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.transform(
         F.sequence(F.lit(1), F.lit(FINER)), lambda k: F.xxhash64(
             k, i, F.get("bands", i), F.get("bands", (i + k) % BANDS)))))
     again = banded.join(open_ids, "id", "left_semi").select("id", F.explode(finer).alias("band"))
-    more, _ = _compare(again, texts)
+    more, _ = _compare(_ranked(again), texts)
     return (alike.union(more).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
