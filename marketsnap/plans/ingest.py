@@ -21,23 +21,40 @@ from marketsnap.functions import batch_second, batch_second_utc, ingest_date, lo
 from marketsnap.plans.sqltext import norm as q_norm
 from marketsnap.schemas import FEED_FIELDS, FEED_TABLE, RAW_SCHEMAS, STAMP, VOLUME_SHARE_ALIAS
 
-RECORDS_SCHEMA = "struct<data: array<map<string,string>>>"
+# Standard JSON only: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(body: Column) -> Column:
+    """Whether the text is exactly one JSON value of any size; false for null.
+
+    Written as an array, such a text has one element: an empty text has none, and a value
+    with more text after it breaks the array or adds elements.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
+def body_records(body: Column) -> Column:
+    """The records of a response: those elements of `data` that are objects, as maps of text."""
+    elements = F.from_json(body, "struct<data: array<string>>").getField("data")
+    return F.filter(F.transform(elements, lambda e: F.from_json(e, "map<string,string>")), lambda r: r.isNotNull())
 
 
 def response_checks(payloads: DataFrame, count_feeds: tuple[str, ...] | None = None) -> DataFrame:
     """Per response: whether the body is JSON, whether it is usable, how many records it has
     (records are counted only for `count_feeds` when given; other rows get 0)."""
-    records = F.from_json(F.col("body"), RECORDS_SCHEMA).getField("data")
+    records = body_records(F.col("body"))
     counted = F.col("is_json") & records.isNotNull()
     if count_feeds is not None:
         counted = F.col("feed").isin(*count_feeds) & counted
     return payloads.select(
         "*",
-        F.try_parse_json(F.col("body")).isNotNull().alias("is_json"),
+        is_json(F.col("body")).alias("is_json"),
     ).select(
         "*",
         ((F.col("http_status") == 200) & F.col("is_json")).alias("usable"),
-        F.coalesce(F.when(counted, F.size(F.filter(records, lambda r: r.isNotNull()))), F.lit(0)).alias("n_records"),
+        F.coalesce(F.when(counted, F.size(records)), F.lit(0)).alias("n_records"),
     )
 
 
@@ -96,8 +113,7 @@ def feed_rows(payloads: DataFrame, feed: str, flags: DataFrame | None = None) ->
     records = (
         payloads.where((F.col("feed") == feed) & (F.col("http_status") == 200))
         .join(allowed, "run_ts", "left_semi")
-        .select("run_ts", F.explode(F.from_json(F.col("body"), RECORDS_SCHEMA).getField("data")).alias("rec"))
-        .where(F.col("rec").isNotNull())
+        .select("run_ts", F.explode(body_records(F.col("body"))).alias("rec"))
     )
     schema = RAW_SCHEMAS[FEED_TABLE[feed]]
     return records.select(

@@ -21,7 +21,7 @@ from marketsnap.operators.gates import NO_ROWS, freshness_report, volume_report
 from marketsnap.operators.snapshot import micros_to_datetime, newest_second_micros
 from marketsnap.plans import sqltext as q
 from marketsnap.plans.arbitrage import ARBITRAGE_ROUTES_SQL, arbitrage_history, arbitrage_routes
-from marketsnap.plans.ingest import RECORDS_SCHEMA, feed_rows, response_checks, run_flags
+from marketsnap.plans.ingest import body_records, feed_rows, response_checks, run_flags
 from marketsnap.plans.overview import MARKET_OVERVIEW_SQL, MEASURES, market_overview
 from marketsnap.schemas import (
     ARBITRAGE_COLUMNS,
@@ -61,7 +61,7 @@ def payload_field_drift(payloads: DataFrame) -> DataFrame:
     spark = payloads.sparkSession
     checked = response_checks(payloads).where(F.col("usable"))
     records = checked.select("payload_id", "feed",
-                             F.explode(F.from_json("body", RECORDS_SCHEMA).getField("data")).alias("rec"))
+                             F.explode(body_records(F.col("body"))).alias("rec"))
     fields = records.where(F.col("rec").isNotNull()).select(
         "payload_id", "feed", F.explode(F.map_keys("rec")).alias("field"))
     found = fields.groupBy("feed", "field").agg(

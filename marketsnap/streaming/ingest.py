@@ -2,18 +2,19 @@
 
 Each micro-batch is handled in `foreachBatch`, in three idempotent steps:
 
-1. **Land** the micro-batch's responses into `landed/run_key=<run>/epoch=<id>` (dynamic
-   partition overwrite), so a replayed micro-batch rewrites the same partitions instead of
-   adding to them, and a run's responses can be read without scanning the others.
+1. **Land** the micro-batch's responses into `landed/run_key=<run>/epoch=<version>`, so a
+   run's responses can be read without scanning the others.  Each load has its own version, one
+   above the newest recorded one.  A response that arrives again, by a replay, a restart or a
+   second file, is recognised by its `payload_id` when its run is rebuilt.
 2. **Rebuild the runs it touches.**  Whether a run's responses load depends on all of that
    run's responses (a failed assets response arriving late voids what was loaded), so every
    touched run is rebuilt from all its landed responses and written to `raw/<table>`,
-   partitioned by day and run, replacing that run's partition.
-3. **Record** rows per table and run, zeros included, in `manifest/epoch=<id>`.  The newest
-   manifest entry of a (table, run) names the micro-batch whose rows are current, so a run
-   that shrinks to nothing is hidden without deleting files.
+   partitioned by day, run and version; the rows that readers use stay in place.
+3. **Record** rows per table and run, zeros included, in `manifest/epoch=<version>`.  The newest
+   manifest entry of a (table, run) names the version whose rows are current: readers switch
+   only once all rows are written, and a run that shrinks to nothing is hidden.
 
-Readers take the raw rows whose (run, micro-batch) matches the current manifest entry.
+Readers take the raw rows whose (run, version) matches the current manifest entry.
 """
 
 from __future__ import annotations
@@ -58,16 +59,21 @@ class LandedRuns:
         return f"{self.root}/raw/{table}"
 
     # writing
+    def next_version(self) -> int:
+        """The version of the next load: one above all recorded ones."""
+        newest = self.manifest().agg(F.max(EPOCH)).first()[0]
+        return 0 if newest is None else newest + 1
+
     def land(self, batch: DataFrame, epoch: int) -> None:
         landed = batch.withColumn(RUN_KEY, F.unix_micros("run_ts")).withColumn(EPOCH, F.lit(epoch))
         _overwrite_partitions(landed, self.landed_path, RUN_KEY, EPOCH)
 
     def landed(self, run_keys: list[int] | None = None) -> DataFrame:
-        """Landed responses, optionally only those of some runs (read by partition)."""
+        """Landed responses, each once, optionally only those of some runs (read by partition)."""
         df = self.spark.read.parquet(self.landed_path)
         if run_keys is not None:
             df = df.where(F.col(RUN_KEY).isin(run_keys))
-        return df.drop(EPOCH, RUN_KEY)
+        return df.drop(EPOCH, RUN_KEY).dropDuplicates(["payload_id"])
 
     def rebuild(self, touched: DataFrame, epoch: int) -> DataFrame:
         """Rebuild the raw rows of the touched runs (column run_ts); returns the manifest rows
@@ -92,7 +98,7 @@ class LandedRuns:
                             F.unix_micros(STAMP).alias(RUN_KEY),
                             F.lit(epoch).alias(LOAD_EPOCH),
                         )
-                        _overwrite_partitions(out, self.raw_path(table), PARTITION, RUN_KEY)
+                        _overwrite_partitions(out, self.raw_path(table), PARTITION, RUN_KEY, LOAD_EPOCH)
                     manifests.append(manifest)
                 finally:
                     rows.unpersist()

@@ -1,6 +1,6 @@
 """Streaming and fetching jobs over a folder of tables: each takes (spark, tables_dir).
 
-The landed responses (`feed_payloads.parquet`) are read as a file stream; state, checkpoints
+The landed responses (`feed_payloads.parquet`, one file or a folder of them) are read as a file stream; state, checkpoints
 and outputs go to a new folder below the cluster's shared folder.
 """
 
@@ -15,11 +15,12 @@ from marketsnap.sources.fetch import api_base_url, fetch_run, replay_fetcher
 from marketsnap.sources.tables import RawTables, read_payloads
 from marketsnap.streaming.refresh import IncrementalRefresh, PayloadLateness, payload_stream
 
-PAYLOAD_FILES = "feed_payloads*.parquet"
+# Either name a table may have.  Given a pattern, a file stream takes single files and folders alike.
+PAYLOAD_TABLE = "{feed_payloads,feed_payloads.parquet}"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payload_stream(spark, tables_dir, glob=PAYLOAD_FILES)
+    return payload_stream(spark, f"{tables_dir}/{PAYLOAD_TABLE}")
 
 
 def _refresh(spark: SparkSession, tables_dir: str, job: str, publish: bool, routes: bool) -> IncrementalRefresh:

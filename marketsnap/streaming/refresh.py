@@ -21,12 +21,9 @@ from marketsnap.sources.tables import RawTables
 from marketsnap.streaming.ingest import EPOCH, LandedRuns, _overwrite_partitions
 
 
-def payload_stream(spark: SparkSession, landing: str, glob: str | None = None,
-                   max_files: int | None = None) -> DataFrame:
-    """Landed responses as a stream: Parquet files appearing below `landing`."""
+def payload_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """Landed responses as a stream: Parquet files appearing below `landing`, a folder or a pattern."""
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing)
@@ -75,11 +72,13 @@ class IncrementalRefresh:
         return self.history.plus(self.store.raw())
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        touched = self.store.process(batch, epoch)
+        """Load one micro-batch.  Its id is not used: a new checkpoint counts from 0 again."""
+        version = self.store.next_version()
+        touched = self.store.process(batch, version)
         if self.publish:
             _publish_all(self.raw(), self.root)
         if self.routes:
-            self._upsert_routes(touched, epoch)
+            self._upsert_routes(touched, version)
 
     # route history kept per batch second ------------------------------------------------
     @property
@@ -173,7 +172,7 @@ class PayloadLateness:
             return
         # Adding a response can only raise newest_seen for responses fetched after it, and a
         # late response stays late, so only fetch days from the batch's earliest onward change.
-        everything = self.spark.read.parquet(self.meta_path).drop(EPOCH)
+        everything = self.spark.read.parquet(self.meta_path).drop(EPOCH).dropDuplicates(["payload_id"])
         report = lateness_report(everything).where(F.col("day") >= F.lit(first_day))
         _overwrite_partitions(report, self.report_path, "day")
 

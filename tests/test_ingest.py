@@ -6,7 +6,7 @@ Every response below is made up for the test, including the broken ones.
 import json
 
 from helpers import raw_tables, ts
-from marketsnap.plans.ingest import feed_rows
+from marketsnap.plans.ingest import feed_rows, response_checks
 from marketsnap.plans.load import ingest_all
 from marketsnap.plans.quality import payload_field_drift, payload_quarantine
 from marketsnap.plans.refresh import refresh_run
@@ -126,3 +126,16 @@ def test_refresh_stops_at_first_gate(spark, scratch):
     report = refresh_run(spark, p, raw_tables(spark), scratch).first()
     assert report["status"] == "DQ_ERROR_03" and report["overview_rows"] is None
     assert report["markets_rows"] == 3
+
+
+def test_what_counts_as_json(spark):
+    # Bodies made up for the test: repeated names, text after the value, elements that are no objects.
+    cases = [
+        ('{"data": [{"id": "a", "id": "b"}]}', True, 1), ('{"data": []} more', False, 0), ('{"data": []}, 1', False, 0),
+        ('{"data": [1, null, {"id": "a"}, "x"]}', True, 1), ("", False, 0), ("null", True, 0), (None, False, 0),
+        ("{'data': []}", False, 0), ('{"data": [NaN]}', False, 0), ('{"data": [{"id": "a"', False, 0), ("{}", True, 0),
+    ]
+    rows = spark.createDataFrame([(k, "assets", 200, body) for k, (body, _, _) in enumerate(cases)],
+                                 "k int, feed string, http_status int, body string")
+    found = {r["k"]: (r["is_json"], r["n_records"]) for r in response_checks(rows).collect()}
+    assert [found[k] for k in range(len(cases))] == [(valid, n) for _, valid, n in cases]

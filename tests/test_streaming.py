@@ -13,6 +13,7 @@ from marketsnap.plans.arbitrage import arbitrage_history, arbitrage_routes
 from marketsnap.plans.load import ingest_all
 from marketsnap.plans.publish import published_arbitrage
 from marketsnap.sources.tables import RawTables, read_payloads
+from marketsnap.streaming.jobs import PAYLOAD_TABLE
 from marketsnap.streaming.refresh import (
     PAYLOAD_LATENESS_SQL,
     IncrementalRefresh,
@@ -98,3 +99,25 @@ def test_lateness_under_any_batching(spark, tables, landing, tmp_path):
     con = duckdb.connect()
     con.sql(f"CREATE VIEW feed_payloads AS SELECT * FROM '{tables}/feed_payloads.parquet'")
     assert rows_of(job.report()) == tuples(con.sql(PAYLOAD_LATENESS_SQL).fetchall())
+
+
+def test_a_new_checkpoint_on_an_old_root_keeps_all_rows(spark, tables, batch_result, tmp_path):
+    audit, _ = batch_result
+    stream = f"{tables}/{PAYLOAD_TABLE}"
+    for attempt in ("first", "second"):  # micro-batches count from 0 again
+        job = IncrementalRefresh(spark, RawTables.load(spark, tables), str(tmp_path / "out"), publish=False)
+        job.run(payload_stream(spark, stream), str(tmp_path / attempt))
+        assert rows_of(job.store.audit()) == rows_of(audit)
+        for table, df in job.store.raw().by_name().items():
+            assert df.count() == sum(r["rows"] for r in audit.where(F.col("table_name") == table).collect())
+
+
+def test_file_and_folder_give_equal_streams(spark, tables, tmp_path):
+    payloads = read_payloads(spark, tables)
+    payloads.repartition(3).write.parquet(str(tmp_path / "feed_payloads.parquet"))
+    reports = []
+    for name, path in (("file", f"{tables}/{PAYLOAD_TABLE}"), ("folder", str(tmp_path / PAYLOAD_TABLE))):
+        job = PayloadLateness(spark, str(tmp_path / name))
+        job.run(payload_stream(spark, path), str(tmp_path / f"{name}-checkpoint"))
+        reports.append(rows_of(job.report()))
+    assert reports[0] and reports[0] == reports[1]
