@@ -92,7 +92,8 @@ def add_columns(df: DataFrame, text: str, start: Callable[[], Callable[[pa.Array
             for piece in pieces(batch, [at], size):
                 yield pa.RecordBatch.from_arrays([*piece.columns, *compute(filled(piece.column(at)))], names=names)
 
-    return kept.mapInArrow(run, out)
+    # Spark looks up the input's columns by unquoted names, which fails for names with dots.
+    return kept.toDF(*[f"c{i}" for i in range(len(kept.columns))]).mapInArrow(run, out)
 
 
 def share(key: Column) -> Column:

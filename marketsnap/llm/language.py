@@ -146,7 +146,7 @@ def build_trees(languages: list[str], lang: np.ndarray, run: np.ndarray, seen: n
                 escape = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
             bits[k][rows] = np.where(counts > 0, known, escape + below)
     narrow = column_of[SYMBOL]
-    return ContextTrees(languages, narrow, width, follow.ravel(), bits.reshape(len(languages), -1))
+    return ContextTrees(languages, narrow, width, follow.ravel(), bits.reshape(len(languages), size * width))
 
 
 def train(labelled: DataFrame, key: str = "doc_id", sampled: int = SAMPLED_DOCS) -> ContextTrees:
