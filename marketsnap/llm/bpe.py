@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marketsnap.llm.chunks import REMEMBERED, ChunkEncoder
-from marketsnap.llm.frames import add_columns, column, lists, read_table, value_buffers
+from marketsnap.llm.frames import add_columns, column, lists, packed, read_table, value_buffers
 
 # How rank files of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+TEXT_BYTES = 8 << 20  # text encoded at a time
+
 # One letter for each byte value: no control characters, no white space.
 BYTE_LETTERS = "".join(chr(0x100 + b) for b in range(256))
 
@@ -134,7 +136,7 @@ class PieceTokenizer:
         return [ids[a] if b == a + 1 else b"".join(ids[a:b])
                 for a, b in zip(first, [*first[1:], len(parts)], strict=True)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._chunks.encode(texts)
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -155,9 +157,9 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     """
     def start():
         known = tokenizer(ranks)
-        return lambda texts: [pa.array(known.encode(texts.to_pylist()), pa.binary())]
+        return lambda texts: [packed(*known.encode(texts))]
 
-    return add_columns(docs, text, start, "token_ids binary")
+    return add_columns(docs, text, start, "token_ids binary", TEXT_BYTES)
 
 
 def decode(tokens: DataFrame, ranks: bytes, token_ids: str = "token_ids") -> DataFrame:

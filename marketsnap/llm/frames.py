@@ -104,3 +104,9 @@ def share(key: Column) -> Column:
 def lists(counts: np.ndarray, values: pa.Array) -> pa.ListArray:
     """One list for each count, taken from the values in order."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), values)
+
+
+def packed(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Binary values of little-endian unsigned 32-bit integers: ids[ends[i]:ends[i + 1]] for each i."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+        None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])

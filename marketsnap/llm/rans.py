@@ -32,6 +32,12 @@ class FrequencyTable:
         spare = (1 << SLOT_BITS) - len(counts)
         width = 1 + (counts * (spare / max(counts.sum(), 1))).astype(np.int64)
         width[counts.argmax()] += (1 << SLOT_BITS) - width.sum()
+        return cls.from_width(width)
+
+    @classmethod
+    def from_width(cls, width: np.ndarray | list[int]) -> FrequencyTable:
+        """The table in which the ids have so many slots each, one after another."""
+        width = np.asarray(width, np.int64)
         return cls(width.astype(np.uint64), (np.cumsum(width) - width).astype(np.uint64))
 
     def slots(self) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Token files: documents' ids in document order, entropy-coded in independent blocks.
 
 The files are Parquet, so Spark commits them whole and reads them from any store.  Each row
-is a block: the documents in it with their numbers of ids, the coded ids with checkpoints
-(see `rans`), and a checksum.  `part` and `first` place it in the whole sequence.  Any block
-can be decoded alone.
+holds a run of documents: their numbers of ids, a frequency table counted over all their ids,
+and the blocks that share it, each with its code, checkpoints (see `rans`) and checksum.
+`part` and `first` place the row in the whole sequence.  Any block can be decoded alone.
 """
 
 from __future__ import annotations
@@ -19,18 +19,24 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from marketsnap.llm import rans
 from marketsnap.llm.chunks import ChunkEncoder
-from marketsnap.llm.frames import column, filled, lists, pieces, read_table
+from marketsnap.llm.frames import column, filled, packed, pieces, read_table
 from marketsnap.session import job_dir
 
 END = 0  # id after each document
 TOKENIZER = "byte_bpe_50k.json"
 
-BLOCKS = ("part int, first bigint, n_ids int, doc_ids array<bigint>, doc_sizes array<int>, "
-          "code binary, states binary, starts array<int>, crc32 bigint")
+RUN_BYTES = 32 << 20  # text of the documents that share a frequency table, or one longer document
+TEXT_BYTES = 8 << 20  # text tokenised at a time
+BLOCK_IDS = 1 << 20
+
+FILES = ("part int, first bigint, n_ids bigint, doc_ids array<bigint>, doc_sizes array<bigint>, slots array<int>, "
+         "blocks array<struct<n_ids: int, code: binary, states: binary, starts: array<int>, crc32: bigint>>")
 
 
 class TextTokenizer:
@@ -68,93 +74,84 @@ def tokenizer(definition: str) -> TextTokenizer:
     return TextTokenizer(definition)
 
 
-def id_frequencies(docs: DataFrame, definition: str) -> np.ndarray:
-    """How often each id stands in all texts (column text), with one END for each.
+def with_ends(texts: pa.Array, known: TextTokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' ids with END after each text, and how many each has."""
+    ids, ends = known.encode(texts)
+    return np.insert(ids, ends[1:], END), np.diff(ends) + 1
 
-    Tasks count before anything is shuffled; the driver gets one number for each id.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = tokenizer(definition)
-        seen = np.zeros(known.size, np.int64)
-        for batch in batches:
-            for piece in pieces(batch, [0]):
-                ids = np.frombuffer(b"".join(known.encode(filled(piece.column(0)).to_pylist())), "<u4")
-                seen += np.bincount(ids, minlength=known.size)
-                seen[END] += piece.num_rows
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["id", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(tokenizer(definition).size, np.int64)
-    counts[rows["id"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return counts
+def coded(ids: np.ndarray, size: int) -> dict:
+    """Ids below `size` as blocks that share one frequency table."""
+    table = rans.FrequencyTable.of(np.bincount(ids, minlength=size))
+    blocks = []
+    for at in range(0, len(ids), BLOCK_IDS):
+        block = ids[at:at + BLOCK_IDS]
+        code, states, starts = rans.encode(block, table)
+        blocks.append({"n_ids": len(block), "code": code, "states": states, "starts": starts, "crc32": zlib.crc32(code)})
+    return {"slots": table.width.astype(np.int32), "blocks": blocks}
 
 
-def write_blocks(docs: DataFrame, definition: str, table: rans.FrequencyTable, path: str) -> None:
-    """Write docs (doc_id, text) as token blocks in ascending order of doc_id.
+def decoded(row: dict) -> np.ndarray:
+    """The ids of a row of token files.  Raises an error if the checksum of a block is wrong."""
+    table = rans.FrequencyTable.from_width(row["slots"])
+    slots, ids = table.slots(), []
+    for block in row["blocks"]:
+        if zlib.crc32(block["code"]) != block["crc32"]:
+            raise ValueError(f"a block of {row['part']}/{row['first']} is damaged")
+        ids.append(rans.decode(block["n_ids"], block["code"], block["states"], block["starts"], table, slots))
+    return np.concatenate(ids)
 
-    Null texts are empty, null ids come first, and rows with one id are ordered by text.  A
-    block holds whole documents, about 2 MB of text or one longer document.
+
+def write_token_files(docs: DataFrame, definition: str, path: str) -> None:
+    """Write the ids of docs (doc_id, text) in ascending order of doc_id.
+
+    Null texts are empty, null ids come first, and rows with one id are ordered by text.  Each
+    text is tokenised once: a task counts the ids of a run of documents and then codes them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    schema = to_arrow_schema(StructType.fromDDL(FILES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part, first = tokenizer(definition), TaskContext.get().partitionId(), 0
-        end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            for piece in pieces(batch, [1]):
-                each = known.encode(filled(piece.column(1)).to_pylist())
-                ids = np.frombuffer(end.join(each) + end, "<u4")
-                code, states, starts = rans.encode(ids, shared.value)
-                row = {"part": part, "first": first, "n_ids": len(ids), "doc_ids": piece.column(0).to_pylist(),
-                       "doc_sizes": [len(x) // 4 + 1 for x in each], "code": code, "states": states,
-                       "starts": starts, "crc32": zlib.crc32(code)}
+            for docs_run in pieces(batch, [1], RUN_BYTES):
+                made = [with_ends(filled(piece.column(1)), known) for piece in pieces(docs_run, [1], TEXT_BYTES)]
+                ids, sizes = (np.concatenate(each) for each in zip(*made, strict=True))
+                row = {"part": part, "first": first, "n_ids": len(ids), "doc_ids": docs_run.column(0), "doc_sizes": sizes}
                 first += len(ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[f.name]], f.type) for f in schema], names=schema.names)
+                row |= coded(ids, known.size)
+                yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in schema], schema=schema)
 
-    schema = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int32()),
-                        ("doc_ids", pa.list_(pa.int64())), ("doc_sizes", pa.list_(pa.int32())), ("code", pa.binary()),
-                        ("states", pa.binary()), ("starts", pa.list_(pa.int32())), ("crc32", pa.int64())])
     ordered = docs.select(column("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange("doc_id")
-    (ordered.sortWithinPartitions("doc_id", "text").mapInArrow(run, BLOCKS)
+    (ordered.sortWithinPartitions("doc_id", "text").mapInArrow(run, FILES)
      .write.option("compression", "uncompressed").parquet(path))
 
 
-def read_documents(spark: SparkSession, path: str, table: rans.FrequencyTable) -> DataFrame:
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), and ids (packed, with the end id) from token files.
 
     A block whose checksum is wrong stops the job.
     """
-    blocks = spark.read.schema(BLOCKS).parquet(path)
-    sizes = sorted((r["part"], r["n"]) for r in blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).collect())
+    files = spark.read.schema(FILES).parquet(path)
+    sizes = sorted((r["part"], r["n"]) for r in files.groupBy("part").agg(F.sum("n_ids").alias("n")).collect())
     before = dict(zip([part for part, _ in sizes], np.cumsum([0, *(n for _, n in sizes)]).tolist(), strict=False))
-    shared = spark.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = shared.value.slots()
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(i)[k].as_py() for i, name in enumerate(batch.schema.names)}
-                if zlib.crc32(row["code"]) != row["crc32"]:
-                    raise ValueError(f"block {row['part']}/{row['first']} is damaged")
-                ids = rans.decode(row["n_ids"], row["code"], row["states"], row["starts"], shared.value, slots)
-                sizes = np.array(row["doc_sizes"], np.int64)
-                start = before[row["part"]] + row["first"] + np.cumsum(sizes) - sizes
-                packed = lists(4 * sizes, pa.array(ids.astype("<u4").view(np.uint8)))
-                values = pa.Array.from_buffers(pa.binary(), len(sizes), [None, packed.buffers()[1], packed.values.buffers()[1]])
-                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(start), values],
-                                                 names=["doc_id", "start", "ids"])
+                ends = np.concatenate([[0], np.cumsum(row["doc_sizes"])])
+                start = before[row["part"]] + row["first"] + ends[:-1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(start), packed(decoded(row), ends)],
+                    names=["doc_id", "start", "ids"])
 
-    return blocks.mapInArrow(run, "doc_id bigint, start bigint, ids binary")
+    return files.mapInArrow(run, "doc_id bigint, start bigint, ids binary")
 
 
 def token_file_index(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, read them back, and tell where each document's ids are."""
     definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text(encoding="utf-8")
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    table = rans.FrequencyTable.of(id_frequencies(docs, definition))
     path = job_dir(spark, "token-files")
-    write_blocks(docs, definition, table, path)
-    return read_documents(spark, path, table).select(
+    write_token_files(read_table(spark, tables_dir, "documents").select("doc_id", "text"), definition, path)
+    return read_documents(spark, path).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

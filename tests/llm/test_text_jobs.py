@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -152,9 +153,8 @@ def test_hosts_fall_back_on_their_domain(spark):
 def test_token_files_round_trip(spark, odd, tmp_path):
     definition = (FOLDER / token_files.TOKENIZER).read_text(encoding="utf-8")
     known = token_files.tokenizer(definition)
-    table = rans.FrequencyTable.of(token_files.id_frequencies(odd, definition))
-    token_files.write_blocks(odd, definition, table, str(tmp_path / "tokens"))
-    found = token_files.read_documents(spark, str(tmp_path / "tokens"), table).orderBy("start").collect()
+    token_files.write_token_files(odd, definition, str(tmp_path / "tokens"))
+    found = token_files.read_documents(spark, str(tmp_path / "tokens")).orderBy("start").collect()
     ordered = sorted(ODD, key=lambda row: (row[0] is not None, row[0] or 0))
     start = 0
     for row, (i, text) in zip(found, ordered, strict=True):
@@ -163,6 +163,28 @@ def test_token_files_round_trip(spark, odd, tmp_path):
         start += len(ids)
 
 
+def test_blocks_share_a_table_and_tell_damage(monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 1000)
+    ids = np.random.default_rng(2).zipf(1.3, 5_500) % 1000
+    row = {"part": 0, "first": 0, **token_files.coded(ids, 1001)}
+    assert len(row["blocks"]) == 6 and (token_files.decoded(row) == ids).all()
+    row["blocks"][3]["crc32"] ^= 1
+    with pytest.raises(ValueError, match="damaged"):
+        token_files.decoded(row)
+
+
+def test_chunks_that_end_or_begin_with_line_feeds():
+    definition = (FOLDER / token_files.TOKENIZER).read_text(encoding="utf-8")
+    texts = ["a b\n", "a \nb", "c d\n\n", "c \n\nd", "e ", " e", "", "x\u3000 y", "x \u3000y", "\x1c z\x1c", "don't 're\n's"]
+    known, ranks = token_files.TextTokenizer(definition), bpe.read_ranks(FOLDER / bpe.MULTILINGUAL_RANKS)
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, special_tokens={},
+                            mergeable_ranks={p: i for i, p in enumerate(bpe.ranked_pieces(ranks))})
+    for encode, single in ((known.encode, lambda t: known._tokenizer.encode(t, add_special_tokens=False).ids),
+                           (bpe.PieceTokenizer(ranks).encode, own.encode_ordinary)):
+        ids, ends = encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)] == [single(t) for t in texts]
+
+
 def test_a_decoder_can_begin_at_any_checkpoint():
     ids = np.random.default_rng(1).zipf(1.3, 600_000) % 1000
     table = rans.FrequencyTable.of(np.bincount(ids, minlength=1001))
