@@ -15,9 +15,9 @@ def exchange_display_name(name: Column, exchange_id: Column) -> Column:
 
 
 def _newest_first(name: Column) -> Column:
-    """Order for picking one row: newest stamp first, then the smallest name, NULL first."""
+    """Order for picking one row: newest stamp first, then the smallest name, NULL first, then the smallest id."""
     return F.struct((-F.unix_micros(F.col(STAMP))).alias("age"), name.isNotNull().alias("named"),
-                    name.alias("name"))
+                    name.alias("name"), F.col("exchangeId").alias("id"))
 
 
 def latest_exchange_rows(exchanges: DataFrame) -> DataFrame:

@@ -169,8 +169,8 @@ def converted_quote_routes(raw: RawTables) -> DataFrame:
                    F.col("volume").alias("volume"), F.col("quote_key").alias("quote"))
     legs = rows.groupBy("id_moeda").agg(
         F.min("nome_moeda").alias("nome_moeda"),
-        F.min_by(leg, buy_order()).alias("buy"),
-        F.min_by(leg, sell_order()).alias("sell"))
+        F.min_by(leg, F.struct(buy_order(), F.col("quote_key"))).alias("buy"),
+        F.min_by(leg, F.struct(sell_order(), F.col("quote_key"))).alias("sell"))
     routes = routes_from_legs(legs, [], local_wall_time(second_literal(second)))
     return routes.join(legs.select("id_moeda", F.col("buy.quote").alias("buy_quote"),
                                    F.col("sell.quote").alias("sell_quote")), "id_moeda", "inner")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,11 @@ from marketsnap.functions import (
 )
 from marketsnap.functions.numbers import DECIMAL_TEXT, PARSE_ERROR
 from marketsnap.operators.gates import NO_ROWS, freshness_report, volume_report
-from marketsnap.operators.snapshot import micros_to_datetime, newest_second_micros
+from marketsnap.operators.snapshot import in_second, micros_to_datetime, newest_second_micros
 from marketsnap.plans import sqltext as q
-from marketsnap.plans.arbitrage import ARBITRAGE_ROUTES_SQL, arbitrage_history, arbitrage_routes
+from marketsnap.plans.arbitrage import ARBITRAGE_ROUTES_SQL, arbitrage_history
 from marketsnap.plans.ingest import body_records, feed_rows, response_checks, run_flags
-from marketsnap.plans.overview import MARKET_OVERVIEW_SQL, MEASURES, market_overview
+from marketsnap.plans.overview import MARKET_OVERVIEW_SQL, MEASURES
 from marketsnap.schemas import (
     ARBITRAGE_COLUMNS,
     ARBITRAGE_SCHEMA,
@@ -148,6 +149,11 @@ def compacted(df: DataFrame, table: str) -> DataFrame:
 
 # --- gates --------------------------------------------------------------------------------
 
+def one_batch(raw: RawTables, micros: int) -> RawTables:
+    """The assets and markets of one batch second, with all exchanges."""
+    return replace(raw, assets=in_second(raw.assets, micros), markets=in_second(raw.markets, micros))
+
+
 def gate_backtest(raw: RawTables) -> DataFrame:
     """For every assets batch second treated as the newest: would each publish succeed?"""
     assets = raw.assets.withColumn("s", batch_second(STAMP))
@@ -182,12 +188,19 @@ def source_freshness_check(raw: RawTables, now: dt.datetime | None = None,
 
 
 def volume_gate_report(raw: RawTables, min_rows: int = 1) -> DataFrame:
-    """Candidate rows of each refined table against the volume gate; writes nothing."""
+    """Candidate rows of each refined table against the volume gate; writes nothing.
+
+    A table whose publish would stop at a number that cannot be parsed has no candidate rows.
+    """
     micros = newest_second_micros(raw.assets)
     counts = {ARBITRAGE_TABLE: 0, OVERVIEW_TABLE: 0}
     if micros is not None:
-        counts[ARBITRAGE_TABLE] = arbitrage_routes(raw, micros).count()
-        counts[OVERVIEW_TABLE] = market_overview(raw, micros).count()
+        batch = one_batch(raw, micros)
+        gate = gate_backtest(batch).first()
+        if gate["arbitrage_status"] != PARSE_ERROR:
+            counts[ARBITRAGE_TABLE] = gate["routes"]
+        if gate["overview_status"] != PARSE_ERROR:
+            counts[OVERVIEW_TABLE] = batch.assets.count()
     return volume_report(raw.assets.sparkSession, counts, min_rows)
 
 
@@ -195,17 +208,19 @@ def published_routes_as_of(raw: RawTables, as_of: dt.datetime | None = None) ->
     """The arbitrage table as it stood after every run up to `as_of` published or failed.
 
     That is the newest assets batch not after `as_of` whose publish would have succeeded;
-    failed or stale runs after it never replaced it.
+    failed or stale runs after it never replaced it.  Batches are tried from `as_of` backwards,
+    so only failed ones are read besides the one returned.  A time without a zone is UTC.
     """
-    gates = gate_backtest(raw)
+    assets = raw.assets
     if as_of is not None:
-        gates = gates.where(F.col("batch_second") <= F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz"))
-    chosen = gates.where(F.col("arbitrage_status") == "ok").agg(F.max("batch_second").alias("b")).first()["b"]
-    spark = raw.assets.sparkSession
-    if chosen is None:
-        return spark.createDataFrame([], ARBITRAGE_SCHEMA)
-    seconds = spark.createDataFrame([(chosen,)], "w timestamp_ntz").select(F.col("w").cast("timestamp").alias("batch_second"))
-    return arbitrage_history(raw, seconds).select(*ARBITRAGE_COLUMNS)
+        moment = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+        assets = assets.where(F.col(STAMP) < F.lit(moment.replace(microsecond=0) + dt.timedelta(seconds=1)))
+    while (micros := newest_second_micros(assets)) is not None:
+        batch = one_batch(raw, micros)
+        if gate_backtest(batch).first()["arbitrage_status"] == "ok":
+            return arbitrage_history(batch).select(*ARBITRAGE_COLUMNS)
+        assets = raw.assets.where(F.col(STAMP) < F.lit(micros_to_datetime(micros)))
+    return raw.assets.sparkSession.createDataFrame([], ARBITRAGE_SCHEMA)
 
 
 # --- the same results as SQL (DuckDB) ---------------------------------------------------

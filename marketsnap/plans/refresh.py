@@ -112,13 +112,13 @@ FROM run, counts, failed
 
 
 def scheduled_run(spark: SparkSession, fetcher, base_url: str, history: RawTables, landing: str, root: str,
-                  run_ts: dt.datetime | None = None) -> DataFrame:
+                  run_ts: dt.datetime | None = None, **limits: int | None) -> DataFrame:
     """A collection run end to end: fetch the three feeds on executors (markets per fetched
     asset id), land every response below `landing`, then load and publish as `refresh_run`.
 
     `fetcher` is `sources.fetch.http_fetcher(...)` for the live API (or a replaying fetcher);
-    the run is stamped `run_ts`, by default the current UTC time.
+    the run is stamped `run_ts`, by default the current UTC time.  `limits` are those of `fetch_run`.
     """
     run_ts = dt.datetime.now(dt.timezone.utc) if run_ts is None else run_ts
-    landed = fetch_run(spark, fetcher, base_url, run_ts, landing)
+    landed = fetch_run(spark, fetcher, base_url, run_ts, landing, **limits)
     return refresh_run(spark, landed, history, root, run_ts)

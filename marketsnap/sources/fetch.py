@@ -13,6 +13,7 @@ from responses already landed (for backfills and tests).
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -43,28 +44,34 @@ def api_base_url(landed: DataFrame, run_ts: dt.datetime) -> str:
     return row["b"]
 
 
+def _limited(limit: int | None, mark: str) -> str:
+    return "" if limit is None else f"{mark}limit={limit}"
+
+
 def feed_requests(spark: SparkSession, base_url: str, run_ts: dt.datetime,
-                  assets_limit: int = 20, exchanges_limit: int = 150) -> DataFrame:
-    """The run's first two requests: the assets and exchanges feeds."""
+                  assets_limit: int | None = 20, exchanges_limit: int | None = 150) -> DataFrame:
+    """The run's first two requests: the assets and exchanges feeds (None: no limit asked for)."""
     base = base_url.rstrip("/")
     return spark.createDataFrame([
-        ("assets", f"{base}/assets?limit={assets_limit}", run_ts, None),
-        ("exchanges", f"{base}/exchanges?limit={exchanges_limit}", run_ts, None),
+        ("assets", f"{base}/assets{_limited(assets_limit, '?')}", run_ts, None),
+        ("exchanges", f"{base}/exchanges{_limited(exchanges_limit, '?')}", run_ts, None),
     ], REQUEST_SCHEMA)
 
 
-def markets_requests(assets_responses: DataFrame, base_url: str, markets_limit: int = 10) -> DataFrame:
-    """One markets request per asset id found in the fetched assets responses."""
+def markets_requests(assets_responses: DataFrame, base_url: str, markets_limit: int | None = 10) -> DataFrame:
+    """One markets request per asset id found in the fetched assets responses (None: no limit asked for)."""
     base = base_url.rstrip("/")
     ids = feed_rows(assets_responses, "assets").select(F.col("id").alias("asset_id"), F.col("processado_em").alias("run_ts")).where(
         F.col("asset_id").isNotNull()).distinct()
-    url = F.format_string(f"{base}/markets?baseId=%s&limit={markets_limit}", F.url_encode("asset_id"))
+    url = F.concat(F.lit(f"{base}/markets?baseId="), F.url_encode("asset_id"), F.lit(_limited(markets_limit, "&")))
     return ids.select(F.lit("markets").alias("feed"), url.alias("request_url"), "run_ts", "asset_id")
 
 
-def http_fetcher(token: str | None = None, timeout: float = 30.0, partitions: int | None = None) -> Fetcher:
+def http_fetcher(token: str | None = None, timeout: float = 30.0, partitions: int = 8) -> Fetcher:
     """Fetch over HTTP on executors.  The token travels in the task closure only (never in a
-    column, a URL or a plan); every request has a timeout; non-200 answers are kept."""
+    column, a URL or a plan); every request has a timeout; non-200 answers are kept, and a
+    connection cut off midway counts as one without an answer.  `partitions` is the number of
+    requests under way at a time."""
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         headers = {"Authorization": f"Bearer {token}"} if token else {}
@@ -80,16 +87,14 @@ def http_fetcher(token: str | None = None, timeout: float = 30.0, partitions: in
                         body = resp.read().decode("utf-8", errors="replace")
                 except urllib.error.HTTPError as err:
                     status, body = err.code, err.read().decode("utf-8", errors="replace")
-                except (urllib.error.URLError, TimeoutError, OSError):
+                except (OSError, http.client.HTTPException):
                     status, body = None, None
                 out.append((row.feed, row.request_url, row.run_ts, row.asset_id, status,
                             pd.Timestamp.now(tz="UTC"), body))
             yield pd.DataFrame(out, columns=RESPONSE_COLUMNS)
 
     def fetch(requests: DataFrame) -> DataFrame:
-        if partitions:
-            requests = requests.repartition(partitions)
-        return requests.mapInPandas(fetch_batches, RESPONSE_SCHEMA)
+        return requests.repartition(partitions).mapInPandas(fetch_batches, RESPONSE_SCHEMA)
 
     return fetch
 
@@ -113,9 +118,12 @@ def replay_fetcher(landed: DataFrame) -> Fetcher:
 
 
 def fetch_run(spark: SparkSession, fetcher: Fetcher, base_url: str, run_ts: dt.datetime,
-              landing: str, markets_limit: int = 10) -> DataFrame:
+              landing: str, markets_limit: int | None = 10, assets_limit: int | None = 20,
+              exchanges_limit: int | None = 150) -> DataFrame:
     """Fetch one run's three feeds and land every response below `landing`; returns them.
 
+    The limits are passed on to the API as the most records to return; None asks for no limit.
+
     Responses are written before they are used: the markets requests are built from the
     landed assets responses, so a retried task never changes which ids are requested.
     """
@@ -126,7 +134,7 @@ def fetch_run(spark: SparkSession, fetcher: Fetcher, base_url: str, run_ts: dt.d
         out.write.mode("append").parquet(landing)
         return spark.read.schema(PAYLOAD_SCHEMA).parquet(landing)
 
-    first = land(fetcher(feed_requests(spark, base_url, run_ts)))
+    first = land(fetcher(feed_requests(spark, base_url, run_ts, assets_limit, exchanges_limit)))
     assets = first.where((F.col("feed") == "assets") & (F.col("run_ts") == F.lit(run_ts)))
     land(fetcher(markets_requests(assets, base_url, markets_limit)))
     return spark.read.schema(PAYLOAD_SCHEMA).parquet(landing).where(F.col("run_ts") == F.lit(run_ts))

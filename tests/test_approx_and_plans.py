@@ -110,6 +110,20 @@ def test_http_fetcher_against_a_file_mirror(spark, tmp_path):
     assert [(r["baseId"], r["priceQuote"]) for r in rows] == [("a", "1.5")]
 
 
+def test_requests_without_limits_go_out_in_parallel(spark, tmp_path):
+    """A mirror of 50 assets made up for the test, larger than the usual limits."""
+    mirror = tmp_path / "api"
+    mirror.mkdir()
+    (mirror / "assets").write_text(json.dumps({"data": [{"id": f"a{i}", "name": "A"} for i in range(50)]}))
+    (mirror / "exchanges").write_text(json.dumps({"data": []}))
+    run_ts = dt.datetime(2025, 2, 3, tzinfo=dt.timezone.utc)
+    fetcher = http_fetcher(timeout=5, partitions=4)
+    landed = fetch_run(spark, fetcher, f"file://{mirror}", run_ts, str(tmp_path / "landing"), None, None, None)
+    requests = landed.where("feed = 'markets'").select("feed", "request_url", "run_ts", F.lit("a").alias("asset_id"))
+    assert requests.where("request_url not like '%limit=%'").count() == 50
+    assert fetcher(requests).select(F.spark_partition_id().alias("p")).distinct().count() == 4
+
+
 def test_margin_quantiles_on_empty_history(spark):
     empty = raw_tables(spark)
     rows = arbitrage.approx_margin_quantiles(empty, arbitrage.arbitrage_history(empty)).collect()

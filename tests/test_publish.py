@@ -3,14 +3,16 @@
 All rows are made up for the test.
 """
 
+import datetime as dt
 import os
 
 import pytest
 
 from helpers import raw_tables, rows_of, ts
 from marketsnap.operators.gates import GateError
+from marketsnap.plans.arbitrage import arbitrage_routes
 from marketsnap.plans.publish import publish_arbitrage, publish_overview, published_arbitrage, published_overview
-from marketsnap.plans.quality import source_freshness_check, volume_gate_report
+from marketsnap.plans.quality import published_routes_as_of, source_freshness_check, volume_gate_report
 
 T1 = ts("2024-03-01 12:00:00.100")
 T2 = ts("2024-03-01 22:00:00.200")
@@ -64,6 +66,28 @@ def test_parse_error_in_overview_keeps_previous_rows(spark, scratch):
     assert rows_of(published_overview(spark, scratch)) == before
 
 
+def test_volume_report_counts_no_rows_where_a_number_cannot_be_parsed(spark):
+    for junk, counts in (({"price": "N/A"}, (1, 0)), ({}, (0, 1))):
+        a, m = good_run(T2, **junk)
+        if not junk:
+            m[0]["priceQuote"] = "N/A"
+        report = {r["table_name"]: r["candidate_rows"] for r in volume_gate_report(raw_tables(spark, a, [], m)).collect()}
+        assert (report["tb_arbitragem_analitica"], report["tb_mercado_macro_analitica"]) == counts
+
+
+def test_routes_as_of_a_time_in_any_zone(spark):
+    a1, m1 = good_run(T1)
+    a2, m2 = good_run(T2)
+    a3, _ = good_run(T2 + dt.timedelta(hours=1))  # no markets: this run's publish fails
+    raw = raw_tables(spark, a1 + a2 + a3, [], m1 + m2)
+    old, new = (rows_of(arbitrage_routes(raw_tables(spark, a, [], m))) for a, m in ((a1, m1), (a2, m2)))
+    east = dt.timezone(dt.timedelta(hours=9))
+    assert old != new and rows_of(published_routes_as_of(raw)) == new
+    assert rows_of(published_routes_as_of(raw, T2.astimezone(east))) == new
+    assert rows_of(published_routes_as_of(raw, (T2 - dt.timedelta(seconds=1)).astimezone(east))) == old
+    assert rows_of(published_routes_as_of(raw, T1 - dt.timedelta(days=1))) == []
+
+
 def test_runs_in_one_second_are_one_batch(spark, scratch):
     a, m = good_run(ts("2024-03-02 12:00:00.100"))
     b, _ = good_run(ts("2024-03-02 12:00:00.900"))
