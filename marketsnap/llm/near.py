@@ -167,7 +167,9 @@ def links(banded: DataFrame, texts: DataFrame) -> DataFrame:
     groups around other texts get heads of their own.
     """
     ranked = _ranked(banded.select("id", F.explode("bands").alias("band")).distinct())
-    texts = stored(texts.join(ranked.select("id").distinct(), "id", "left_semi"), "near-texts")
+    # Written on their own, the ids are small enough for Spark to send them to the texts, up to its broadcast limit.
+    grouped = stored(ranked.select("id").distinct(), "near-ids")
+    texts = stored(texts.join(grouped, "id", "left_semi"), "near-texts")
     alike, open_ids = _compare(ranked, texts)
     finer = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.transform(
         F.sequence(F.lit(1), F.lit(FINER)), lambda k: F.xxhash64(
