@@ -104,11 +104,11 @@ def pick_legs(priced: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def routes_from_legs(legs: DataFrame, by: list[Column | str], processed: Column) -> DataFrame:
+def routes_from_legs(legs: DataFrame, by: list[Column | str], processed: Column, *more: Column) -> DataFrame:
     """Keep assets whose legs are on different exchanges with a positive buy price.
 
     A NULL name or price fails the test, so a NULL, zero or negative lowest price removes
-    the whole asset.
+    the whole asset.  `more` columns of the legs come last.
     """
     return legs.where(
         (F.col("buy.exchange") != F.col("sell.exchange")) & (F.col("buy.price") > 0)
@@ -123,4 +123,5 @@ def routes_from_legs(legs: DataFrame, by: list[Column | str], processed: Column)
         spread_margin(F.col("buy.price"), F.col("sell.price")).alias("vlr_margem_lucro_percentual"),
         bottleneck_volume(F.col("buy.volume"), F.col("sell.volume")).alias("vlr_volume_gargalo_usd"),
         processed.alias("dt_hr_processado"),
+        *more,
     )

@@ -99,12 +99,16 @@ def market_price_extremes(raw: RawTables) -> DataFrame:
     )
 
 
+PAIR_PARTS = 16
+
+
 def route_candidates(raw: RawTables) -> DataFrame:
     """Every profitable (buy exchange, sell exchange) pair per asset of the newest batch.
 
     Markets are first reduced to one row per asset and exchange (low, high); the pairs are
     then an equi-join on the asset.  The output is quadratic in exchanges per asset by
-    definition, never in market rows.
+    definition, never in market rows.  The buy side of an asset is dealt over several parts,
+    each joined with a copy of its sell side, so one asset's pairs come from several tasks.
     """
     second = newest_assets_second(raw)
     per_exchange = (
@@ -114,11 +118,13 @@ def route_candidates(raw: RawTables) -> DataFrame:
         .agg(F.min("preco").alias("low"), F.max("preco").alias("high"))
     )
     buy = per_exchange.select("id_moeda", F.col("nome_corretora").alias("buy_exchange"),
-                              F.col("low").alias("buy_price"))
+                              F.col("low").alias("buy_price"),
+                              F.pmod(F.hash("nome_corretora"), F.lit(PAIR_PARTS)).alias("part"))
     sell = per_exchange.select("id_moeda", F.col("nome_corretora").alias("sell_exchange"),
-                               F.col("high").alias("sell_price"))
+                               F.col("high").alias("sell_price"),
+                               F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))).alias("part"))
     return (
-        buy.join(sell, "id_moeda", "inner")
+        buy.join(sell, ["id_moeda", "part"], "inner")
         .where((F.col("buy_exchange") != F.col("sell_exchange")) & (F.col("sell_price") > F.col("buy_price")))
         .select("id_moeda", "buy_exchange", "sell_exchange", "buy_price", "sell_price",
                 (F.col("sell_price") / F.col("buy_price") - 1.0).alias("margin"))
@@ -171,9 +177,8 @@ def converted_quote_routes(raw: RawTables) -> DataFrame:
         F.min("nome_moeda").alias("nome_moeda"),
         F.min_by(leg, F.struct(buy_order(), F.col("quote_key"))).alias("buy"),
         F.min_by(leg, F.struct(sell_order(), F.col("quote_key"))).alias("sell"))
-    routes = routes_from_legs(legs, [], local_wall_time(second_literal(second)))
-    return routes.join(legs.select("id_moeda", F.col("buy.quote").alias("buy_quote"),
-                                   F.col("sell.quote").alias("sell_quote")), "id_moeda", "inner")
+    return routes_from_legs(legs, [], local_wall_time(second_literal(second)),
+                            F.col("buy.quote").alias("buy_quote"), F.col("sell.quote").alias("sell_quote"))
 
 
 # --- every batch of history -------------------------------------------------------------

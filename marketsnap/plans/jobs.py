@@ -19,7 +19,7 @@ from marketsnap.plans import markets as mkt
 from marketsnap.plans import overview as ovw
 from marketsnap.plans import quality as qa
 from marketsnap.plans.ingest import load_audit
-from marketsnap.plans.load import compact_histories, current_compaction, ingest_feed_rows
+from marketsnap.plans.load import compact_histories, ingest_feed_rows
 from marketsnap.plans.publish import (
     publish_arbitrage,
     publish_overview,
@@ -292,8 +292,7 @@ def compact_raw_history_job(spark, tables_dir):
     raw = _raw(spark, tables_dir)
     root = job_dir(spark, "compact")
     compact_histories(raw, root)
-    compacted = RawTables.load_present(spark, current_compaction(spark, root))
-    return compacted.markets.select(*RAW_SCHEMAS["tb_markets"].fieldNames())
+    return RawTables.load_present(spark, root).markets.select(*RAW_SCHEMAS["tb_markets"].fieldNames())
 
 
 def source_freshness_check_job(spark, tables_dir):

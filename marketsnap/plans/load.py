@@ -13,7 +13,7 @@ from marketsnap.plans.ingest import feed_rows, run_flags
 from marketsnap.plans.quality import compacted
 from marketsnap.schemas import FEED_TABLE, PARTITION, RAW_SCHEMAS, STAMP
 from marketsnap.sinks.tables import append_raw, day_layout
-from marketsnap.sources.tables import RawTables, read_table
+from marketsnap.sources.tables import COMPACTIONS, RawTables, histories_dir, read_table
 
 AUDIT_SCHEMA = "table_name string, run_ts timestamp, rows bigint"
 
@@ -27,9 +27,9 @@ def append_feed(payloads: DataFrame, feed: str, root: str, flags: DataFrame | No
         audit = (rows.groupBy(F.col(STAMP).alias("run_ts")).agg(F.count(F.lit(1)).alias("rows"))
                  .select(F.lit(table).alias("table_name"), "run_ts", "rows"))
         counts = audit.collect()
-        if counts:
-            append_raw(rows, f"{root}/{table}")
         spark = payloads.sparkSession
+        if counts:
+            append_raw(rows, f"{histories_dir(spark, root)}/{table}")
         return spark.createDataFrame([tuple(r) for r in counts], AUDIT_SCHEMA)
     finally:
         rows.unpersist()
@@ -48,7 +48,7 @@ def ingest_feed_rows(spark: SparkSession, payloads: DataFrame, feed: str, root:
     table = FEED_TABLE[feed]
     schema = RAW_SCHEMAS[table]
     try:
-        return read_table(spark, root, table, schema, folder=True).select(*schema.fieldNames())
+        return read_table(spark, histories_dir(spark, root), table, schema, folder=True).select(*schema.fieldNames())
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -67,15 +67,13 @@ def ingest_all(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame
 
 # --- compaction ---------------------------------------------------------------------------
 
-COMPACTIONS = "_compactions"
-
-
 def compact_histories(raw: RawTables, root: str) -> str:
     """Rewrite the three histories without repeated appends, partitioned by day.
 
-    Readers follow the newest entry of the compaction log; it is appended only after all
-    three tables are fully written, so readers see the old or the new contents, never a mix.
-    Returns the folder of the new version.
+    Readers and later loads below `root` follow the newest entry of the compaction log; it is
+    appended only after all three tables are fully written, so readers see the old or the new
+    contents, never a mix.  Rows loaded while this runs are not in the new version, so run it
+    between loads.  Returns the folder of the new version.
     """
     spark = raw.assets.sparkSession
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -85,10 +83,3 @@ def compact_histories(raw: RawTables, root: str) -> str:
         rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{target}/{name}")
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{root}/{COMPACTIONS}")
     return target
-
-
-def current_compaction(spark: SparkSession, root: str) -> str:
-    """Folder of the compacted histories readers should use."""
-    top = spark.read.parquet(f"{root}/{COMPACTIONS}").agg(F.max("version").alias("v")).first()["v"]
-    return f"{root}/v={top}"
-

@@ -37,17 +37,38 @@ def asset_price_dispersion(raw: RawTables) -> DataFrame:
     ).withColumn("spread", F.col("max_price") / F.col("min_price") - 1.0)
 
 
+RANGES_PER_DOUBLING = 256  # a price range spans about 0.3 %
+
+
 def batch_medians(rows: DataFrame) -> DataFrame:
-    """Exact median price per batch second and asset (mean of the two middle values for an
-    even count).  A group is one asset's markets in one batch, bounded by the pairs listed
-    for it, not by history, so an exact percentile per group stays small."""
-    return rows.groupBy("batch_second", "asset_key").agg(F.median("price").alias("median"))
+    """Exact median price and number of markets per batch second and asset (mean of the two
+    middle values for an even count).
+
+    No task holds all prices of an asset: equal prices are counted first, then the prices in
+    each narrow range; only the ranges that the middle ranks fall into are put in order.
+    """
+    group = ["batch_second", "asset_key"]
+    prices = (rows.groupBy(*group, "price").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("range", F.floor(F.log2("price") * RANGES_PER_DOUBLING)))
+    everything = Window.partitionBy(*group)
+    ranges = (prices.groupBy(*group, "range").agg(F.sum("n").alias("in_range"))
+              .withColumn("markets", F.sum("in_range").over(everything))
+              .withColumn("before", F.sum("in_range").over(everything.orderBy("range")) - F.col("in_range")))
+    lower, upper = F.floor((F.col("markets") - 1) / 2), F.floor(F.col("markets") / 2)
+    middle = ranges.where((F.col("before") <= upper) & (F.col("before") + F.col("in_range") > lower))
+    last = F.col("before") + F.sum("n").over(Window.partitionBy(*group, "range").orderBy("price"))
+
+    def half(rank):
+        return F.when((F.col("last") - F.col("n") <= rank) & (F.col("last") > rank), F.col("price") / 2).otherwise(0.0)
+
+    return (prices.join(middle, [*group, "range"]).withColumn("last", last)
+            .groupBy(*group).agg(F.sum(half(lower) + half(upper)).alias("median"), F.first("markets").alias("markets")))
 
 
 def exchange_price_premium(raw: RawTables) -> DataFrame:
     """How far each exchange's dollar prices sit from the per-batch median of the same asset."""
     rows = priced_dollar_markets(raw.markets)
-    premium = rows.join(batch_medians(rows), ["batch_second", "asset_key"], "inner").select(
+    premium = rows.join(batch_medians(rows).drop("markets"), ["batch_second", "asset_key"], "inner").select(
         "exchange_key", (F.col("price") / F.col("median") - 1.0).alias("premium"))
     return premium.where(F.col("exchange_key").isNotNull()).groupBy("exchange_key").agg(
         F.count(F.lit(1)).alias("market_rows"),
@@ -62,9 +83,7 @@ def cross_feed_price_check(raw: RawTables) -> DataFrame:
                                       norm_key("id").alias("asset_key"), num("priceUsd").alias("p"))
                     .groupBy("batch_second", "asset_key").agg(F.max("p").alias("asset_price"))
                     .where(F.col("asset_price") > 0))
-    rows = priced_dollar_markets(raw.markets)
-    markets = rows.groupBy("batch_second", "asset_key").agg(
-        F.median("price").alias("market_median"), F.count(F.lit(1)).alias("markets"))
+    markets = batch_medians(priced_dollar_markets(raw.markets)).withColumnRenamed("median", "market_median")
     return asset_prices.join(markets, ["batch_second", "asset_key"], "inner").select(
         "batch_second", "asset_key", "asset_price", "market_median", "markets",
         (F.col("asset_price") / F.col("market_median") - 1.0).alias("deviation"))

@@ -1,8 +1,8 @@
 """Declaring the five tables in a Spark catalog, with column descriptions and labels.
 
-The raw histories are day-partitioned Parquet tables; the refined tables are declared at the
-location of their published version (`publish_snapshot` writes a new version per publish, so
-the refined declarations are views over the version readers should see).
+The raw histories are day-partitioned Parquet tables.  `publish_snapshot` writes a refined table
+anew for each publish, so its declaration is a view that looks up the newest published version
+whenever it is queried.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from marketsnap.schemas import (
     PARTITION,
     RAW_SCHEMAS,
 )
-from marketsnap.sinks.tables import published_version
+from marketsnap.sinks.tables import COMMITS, published_version
 
 # Column descriptions, in English.
 DESCRIPTIONS = {
@@ -99,13 +99,15 @@ def create_tables(spark: SparkSession, namespace: str, raw_root: str, refined_ro
         spark.sql(raw_table_ddl(namespace, table, f"{raw_root}/{table}"))
         declared.append(table)
     for table, schema in ((ARBITRAGE_TABLE, ARBITRAGE_SCHEMA), (OVERVIEW_TABLE, OVERVIEW_SCHEMA)):
-        path = published_version(spark, refined_root, table)
-        if path is None:
+        if published_version(spark, refined_root, table) is None:
             continue
+        names = ", ".join(f"`{f.name}`" for f in schema.fields)
+        path = f"{refined_root}/{table}"
         cols = ", ".join(f"`{f.name}` COMMENT {_quote(DESCRIPTIONS[table][f.name])}" for f in schema.fields)
         spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{table}` ({cols}) "
                   f"COMMENT {_quote(TABLE_COMMENTS[table])} "
                   f"TBLPROPERTIES ('layer' = 'refined', 'project' = 'marketsnap') "
-                  f"AS SELECT * FROM parquet.`{path}`")
+                  f"AS SELECT {names} FROM parquet.`{path}` "
+                  f"WHERE v = (SELECT max(version) FROM parquet.`{path}/{COMMITS}`)")
         declared.append(table)
     return declared

@@ -34,16 +34,6 @@ RESPONSE_SCHEMA = ("feed string, request_url string, run_ts timestamp, asset_id
 Fetcher = Callable[[DataFrame], DataFrame]
 
 
-def api_base_url(landed: DataFrame, run_ts: dt.datetime) -> str:
-    """The API root a landed run was fetched from (the request URL before the feed name)."""
-    base = F.regexp_extract("request_url", r"^(.*)/(assets|exchanges|markets)([?/].*)?$", 1)
-    row = (landed.where((F.col("run_ts") == F.lit(run_ts)) & (F.col("feed") == "assets"))
-           .select(base.alias("b")).where(F.col("b") != "").limit(1).first())
-    if row is None:
-        raise ValueError(f"no assets request landed for run {run_ts}")
-    return row["b"]
-
-
 def _limited(limit: int | None, mark: str) -> str:
     return "" if limit is None else f"{mark}limit={limit}"
 

@@ -34,6 +34,20 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None, folder: b
         return df.select(*cols)
 
 
+COMPACTIONS = "_compactions"
+
+
+def histories_dir(spark: SparkSession, root: str) -> str:
+    """Folder of the raw histories that readers and loads below `root` use: the newest
+    compaction named in its log, or `root` itself before the first one."""
+    try:
+        log = spark.read.schema("version string").parquet(f"{root}/{COMPACTIONS}")
+    except AnalysisException:
+        return root
+    newest = log.agg(F.max("version").alias("v")).first()["v"]
+    return root if newest is None else f"{root}/v={newest}"
+
+
 COMPUTED_DAY = {"computed": True}
 
 
@@ -70,8 +84,9 @@ class RawTables:
     @classmethod
     def load(cls, spark: SparkSession, *roots: str) -> "RawTables":
         """Read the three tables from one or more roots and union them by column name."""
+        folders = [histories_dir(spark, root) for root in roots]
         frames = {
-            name: [with_day(read_table(spark, root, name, RAW_SCHEMAS[name])) for root in roots]
+            name: [with_day(read_table(spark, folder, name, RAW_SCHEMAS[name])) for folder in folders]
             for name in RAW_SCHEMAS
         }
         return cls(
@@ -84,9 +99,10 @@ class RawTables:
     def load_present(cls, spark: SparkSession, root: str) -> "RawTables":
         """Read the tables that exist below `root`; a missing one reads as empty."""
         frames = {}
+        folder = histories_dir(spark, root)
         for name, schema in RAW_SCHEMAS.items():
             try:
-                frames[name] = with_day(read_table(spark, root, name, schema, folder=True))
+                frames[name] = with_day(read_table(spark, folder, name, schema, folder=True))
             except AnalysisException:
                 frames[name] = with_day(spark.createDataFrame([], schema))
         return cls.of(frames)

@@ -1,4 +1,4 @@
-"""Streaming and fetching jobs over a folder of tables: each takes (spark, tables_dir).
+"""Streaming jobs over a folder of tables: each takes (spark, tables_dir).
 
 The landed responses (`feed_payloads.parquet`, one file or a folder of them) are read as a file stream; state, checkpoints
 and outputs go to a new folder below the cluster's shared folder.
@@ -9,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketsnap.plans.publish import published_arbitrage
-from marketsnap.plans.refresh import newest_run
 from marketsnap.session import configure, job_dir
-from marketsnap.sources.fetch import api_base_url, fetch_run, replay_fetcher
-from marketsnap.sources.tables import RawTables, read_payloads
+from marketsnap.sources.tables import RawTables
 from marketsnap.streaming.refresh import IncrementalRefresh, PayloadLateness, payload_stream
 
 # Either name a table may have.  Given a pattern, a file stream takes single files and folders alike.
@@ -54,16 +52,3 @@ def payload_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = PayloadLateness(spark, root)
     job.run(_stream(spark, tables_dir), f"{root}/_checkpoint")
     return job.report()
-
-
-def fetch_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch the newest landed run again through the replaying fetcher and land the responses.
-
-    The request plan is the live one (assets, exchanges, then one markets request per fetched
-    asset id); answers come from the landed responses, so no network is needed.
-    """
-    configure(spark)
-    landed = read_payloads(spark, tables_dir)
-    run_ts = newest_run(landed)
-    landing = f"{job_dir(spark, 'fetch_feeds')}/landed"
-    return fetch_run(spark, replay_fetcher(landed), api_base_url(landed, run_ts), run_ts, landing)
