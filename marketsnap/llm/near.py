@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsnap.llm.frames import add_columns, column, filled, lists, pieces, read_table, stored
@@ -26,6 +26,8 @@ SIMILAR = 0.8
 BANDS = 24
 ROWS = 6  # a pair at the threshold agrees in some band with probability 0.999
 FINER = 4  # pairs of bands for each band; a pair at the threshold agrees in one with probability 0.999
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 4 << 20  # texts of one group are compared all with all in blocks of about this size
+COLUMNS = 4096
 
 _NEXT, _PLACE, _COPY, _BAND = (np.uint64(c) for c in (
     0xD1B54A32D192ED03, 0xABC98388FB8FAC03, 0x8CB92BA72F3D8DD7, 0xAEF17502108EF2D9))
@@ -135,6 +137,98 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def shared_units(units: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """For each two texts, the number of units that both have; 0 where it cannot reach SIMILAR.
+
+    A text that shares too few units with all others together is left out beforehand.  The
+    others are multiplied as a matrix of texts and units, a range of units at a time.
+    """
+    size, both = np.bincount(text, minlength=texts), np.zeros((texts, texts), np.float32)
+    while len(units):
+        _, unit, owners = np.unique(units, return_inverse=True, return_counts=True)
+        shared = owners[unit] > 1
+        kept = shared & (np.bincount(text[shared], minlength=texts) / np.maximum(size, 1) >= SIMILAR)[text]
+        if kept.all():
+            break
+        units, text = units[kept], text[kept]
+    if not len(units):
+        return both
+    # Units are numbered by the first text that has them, so a range of them concerns few texts if texts share little.
+    least = np.full(len(owners), texts)
+    np.minimum.at(least, unit, text)
+    place = np.empty(len(owners), np.int64)
+    place[np.argsort(least, kind="stable")] = np.arange(len(owners))
+    order = np.argsort(place[unit], kind="stable")
+    unit, text = place[unit][order], text[order]
+    for begin in range(0, len(owners), COLUMNS):
+        a, b = np.searchsorted(unit, (begin, begin + COLUMNS))
+        rows, row = np.unique(text[a:b], return_inverse=True)
+        has = np.zeros((len(rows), COLUMNS), np.float32)
+        has[row, unit[a:b] - begin] = 1
+        both[np.ix_(rows, rows)] += has @ has.T
+    return both
+
+
+def connecting_pairs(texts: pa.Array, joined: np.ndarray) -> tuple[list[int], list[int]]:
+    """Pairs of similar texts that connect all texts which any similar pairs connect.
+
+    The texts marked in `joined` are known to be connected already.
+    """
+    units, owner = weight_units(*split_words(filled(texts)))
+    size, both = np.bincount(owner, minlength=len(texts)), shared_units(units, owner, len(texts))
+    left, right, seen = [], [], joined.copy()
+    reached = np.flatnonzero(joined).tolist()
+    for start in [None, *np.flatnonzero(~joined & (both.sum(1) > 0)).tolist()]:
+        if start is not None and not seen[start]:
+            seen[start] = True
+            reached.append(start)
+        while reached:
+            at = reached.pop()
+            alike = both[at] / np.maximum(size[at] + size - both[at].astype(np.float64), 1) >= SIMILAR
+            found = np.flatnonzero(alike & ~seen).tolist()
+            seen[found] = True
+            left += [at] * len(found)
+            right += found
+            reached += found
+    return left, right
+
+
+def connected_apart(pairs: DataFrame, alike: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) among texts that were compared with the same head, but are not all similar to it.
+
+    pairs holds (text, head), alike those of them that are similar.  Each text that its head
+    does not link is compared with all others of that head.  Texts of large groups are dealt into
+    parts, and each two parts that may hold such a pair are compared in a block of their own.
+    """
+    members = (pairs.join(alike.withColumn("joined", F.lit(True)), ["a", "b"], "left")
+               .select("a", "b", F.coalesce("joined", F.lit(False)).alias("joined"))
+               .join(texts.select(F.col("id").alias("a"), "size"), "a"))
+
+    def parts(which: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(which) / BLOCK_TEXTS),
+                          F.ceil(F.coalesce(F.sum(F.when(which, F.col("size"))), F.lit(0)) / BLOCK_BYTES)).cast("int")
+
+    groups = (members.groupBy("b").agg(parts(~F.col("joined")).alias("open"), parts(F.col("joined")).alias("closed"),
+                                       F.count(F.lit(1)).alias("n"))
+              .where("n > 1 and open > 0"))
+    part = F.when(F.col("joined"), F.col("open") + F.pmod(F.xxhash64("a"), F.col("closed"))).otherwise(
+        F.pmod(F.xxhash64("a"), F.col("open"))).cast("int")
+    # Parts below `open` meet all parts, the others only those; a part meets itself inside any of its blocks.
+    others = F.filter(F.sequence(F.lit(0), F.when(F.col("joined"), F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1),
+                      lambda other: (other != F.col("part")) | (F.col("open") + F.col("closed") == 1))
+    blocks = (members.join(groups, "b").withColumn("part", part)
+              .select("a", "b", "joined", "part", F.explode(others).alias("other"))
+              .select("a", "b", "joined", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
+
+    def run(block: pa.Table) -> pa.Table:
+        ids = block.column("a").combine_chunks()
+        left, right = connecting_pairs(block.column("text").combine_chunks(), block.column("joined").to_numpy())
+        return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
+
+    return (stored(blocks, "near-blocks").join(texts.select(F.col("id").alias("a"), "text"), "a")
+            .groupBy("b", "i", "j").applyInArrow(run, alike.schema))
+
+
 def _ranked(members: DataFrame) -> DataFrame:
     """The members (band, id) of bands that several share, with each id's rank.
 
@@ -149,34 +243,35 @@ def _ranked(members: DataFrame) -> DataFrame:
 def _compare(ranked: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compare the members of each band's group with the head of the group.
 
-    Returns similar pairs (a, b) and the ids that were not similar to some head of theirs.
+    Returns all pairs (member, head) and the similar ones.
     """
     heads = ranked.groupBy("band").agg(F.max(F.struct("rank", "id"))["id"].alias("head"))
     pairs = stored(ranked.join(heads, "band").where("id <> head")
                    .select(F.col("id").alias("a"), F.col("head").alias("b")).distinct(), "near-pairs")
     alike = stored(similar_pairs(pairs, texts), "near-links")
-    return alike, pairs.join(alike, ["a", "b"], "left_anti").select(F.col("a").alias("id")).distinct()
+    return pairs, alike
 
 
 def links(banded: DataFrame, texts: DataFrame) -> DataFrame:
     """Similar pairs (a, b) among documents (id, bands).
 
-    Documents that share a band are compared with one head of the group, never with each
-    other, so comparisons follow the number of documents, not its square.  Those that differ
-    from a head are grouped again by pairs of bands, which only close texts share, so that
-    groups around other texts get heads of their own.
+    Documents that share a band are compared with one head of the group.  Those that differ
+    from a head are grouped again by pairs of bands, which only close texts share, and also
+    compared with all others of that head.  So any two similar documents that share a band
+    are connected, if not always by a pair of their own.
     """
     ranked = _ranked(banded.select("id", F.explode("bands").alias("band")).distinct())
     # Written on their own, the ids are small enough for Spark to send them to the texts, up to its broadcast limit.
     grouped = stored(ranked.select("id").distinct(), "near-ids")
-    texts = stored(texts.join(grouped, "id", "left_semi"), "near-texts")
-    alike, open_ids = _compare(ranked, texts)
+    texts = stored(texts.join(grouped, "id", "left_semi").withColumn("size", F.octet_length("text")), "near-texts")
+    pairs, alike = _compare(ranked, texts)
+    open_ids = pairs.join(alike, ["a", "b"], "left_anti").select(F.col("a").alias("id")).distinct()
     finer = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.transform(
         F.sequence(F.lit(1), F.lit(FINER)), lambda k: F.xxhash64(
             k, i, F.get("bands", i), F.get("bands", (i + k) % BANDS)))))
     again = banded.join(open_ids, "id", "left_semi").select("id", F.explode(finer).alias("band"))
-    more, _ = _compare(_ranked(again), texts)
-    return (alike.union(more).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    _, more = _compare(_ranked(again), texts)
+    return (alike.union(more).union(connected_apart(pairs, alike, texts)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -207,7 +302,8 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     """One row for each document: id, class_id (the smallest id of its near-duplicates), links.
 
     Documents with the same words in the same order form one node first, named by their
-    smallest id; `links` counts the other nodes that the node was found similar to.  Documents
+    smallest id; `links` counts the other nodes that the node was found similar to, which need
+    not be all, as nodes already connected are not compared again.  Documents
     without words, and those without an id, are alone: their class_id is their own id.
     """
     rows = docs.select(column(key).alias("id"), column(text).alias("text"))

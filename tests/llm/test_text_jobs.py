@@ -81,6 +81,35 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert near.classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_family_without_its_original(spark):
+    draw, base = np.random.default_rng(5), prose(7, 300).split()
+    texts = []
+    for i in range(1000):  # edited copies made up for the test, most of them below the threshold to most others
+        words = list(base)
+        for k, at in enumerate(draw.integers(300, size=draw.integers(4, 6))):
+            words[at] = f"edit{i}x{k}"
+        texts.append(" ".join(words))
+    numbers = {}
+    has = np.zeros((len(texts), 120_000), np.float32)
+    for i, text in enumerate(texts):
+        words = text.split()
+        for k in range(296):
+            has[i, numbers.setdefault(tuple(words[k:k + 5]), len(numbers))] = 1
+    has = has[:, has.sum(0) > 1]  # other runs are in no two texts
+    both = has @ has.T
+    least = np.arange(len(texts))
+    alike = both / (2 * 296 - both) >= 0.8
+    np.fill_diagonal(alike, True)
+    while True:
+        lower = np.where(alike, least, len(texts)).min(1)
+        if (lower == least).all():
+            break
+        least = lower
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["id"]: r["class_id"] for r in near.classes(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == least.tolist()
+
+
 def test_longest_benchmark_matches(spark, odd):
     passage = prose(50, 30).split()
     items = spark.createDataFrame([(1, " ".join(passage)), (2, "Short ITEM"), (3, None), (None, "!"), (1, " ".join(passage))],
