@@ -25,7 +25,6 @@ WIDTH = 5
 SIMILAR = 0.8
 BANDS = 24
 ROWS = 6  # a pair at the threshold agrees in some band with probability 0.999
-FINER = 4  # pairs of bands for each band; a pair at the threshold agrees in one with probability 0.999
 BLOCK_TEXTS, BLOCK_BYTES = 1000, 4 << 20  # texts of one group are compared all with all in blocks of about this size
 COLUMNS = 4096
 
@@ -256,22 +255,15 @@ def links(banded: DataFrame, texts: DataFrame) -> DataFrame:
     """Similar pairs (a, b) among documents (id, bands).
 
     Documents that share a band are compared with one head of the group.  Those that differ
-    from a head are grouped again by pairs of bands, which only close texts share, and also
-    compared with all others of that head.  So any two similar documents that share a band
-    are connected, if not always by a pair of their own.
+    from a head are compared with all others of that head.  So any two similar documents that
+    share a band are connected, if not always by a pair of their own.
     """
     ranked = _ranked(banded.select("id", F.explode("bands").alias("band")).distinct())
     # Written on their own, the ids are small enough for Spark to send them to the texts, up to its broadcast limit.
     grouped = stored(ranked.select("id").distinct(), "near-ids")
     texts = stored(texts.join(grouped, "id", "left_semi").withColumn("size", F.octet_length("text")), "near-texts")
     pairs, alike = _compare(ranked, texts)
-    open_ids = pairs.join(alike, ["a", "b"], "left_anti").select(F.col("a").alias("id")).distinct()
-    finer = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.transform(
-        F.sequence(F.lit(1), F.lit(FINER)), lambda k: F.xxhash64(
-            k, i, F.get("bands", i), F.get("bands", (i + k) % BANDS)))))
-    again = banded.join(open_ids, "id", "left_semi").select("id", F.explode(finer).alias("band"))
-    _, more = _compare(_ranked(again), texts)
-    return (alike.union(more).union(connected_apart(pairs, alike, texts)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    return (alike.union(connected_apart(pairs, alike, texts)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:

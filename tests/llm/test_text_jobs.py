@@ -110,6 +110,21 @@ def test_near_duplicates_in_a_family_without_its_original(spark):
     assert [found[i] for i in range(len(texts))] == least.tolist()
 
 
+def test_pairs_at_the_threshold_among_many_loosely_similar_texts(spark):
+    draw, base = np.random.default_rng(6), prose(7, 300).split()
+    rows = []
+    for i in range(400):  # edited copies made up for the test, each with a twin of similarity 0.816
+        words = list(base)
+        for at in draw.integers(300, size=9):
+            words[at] = f"edit{i}x{at}"
+        rows.append((2 * i, " ".join(words)))
+        for at in draw.choice(np.arange(5, 295, 10), 6, replace=False):
+            words[at] = f"twin{i}x{at}"
+        rows.append((2 * i + 1, " ".join(words)))
+    found = near.classes(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert found.where("class_id <> id - id % 2").count() == 0
+
+
 def test_longest_benchmark_matches(spark, odd):
     passage = prose(50, 30).split()
     items = spark.createDataFrame([(1, " ".join(passage)), (2, "Short ITEM"), (3, None), (None, "!"), (1, " ".join(passage))],
