@@ -290,16 +290,23 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
 
 
+def _row_name(key: str, text: str) -> Column:
+    """A row's id together with a hash of its text, as rows may share an id but not the text."""
+    return F.struct(column(key).alias("key"), F.xxhash64(column(text)).alias("copy"))
+
+
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each document: id, class_id (the smallest id of its near-duplicates), links.
+    """One row for each document: id, class_id (the smallest id of its near-duplicates), links, kept, copy.
 
     Documents with the same words in the same order form one node first, named by their
     smallest id; `links` counts the other nodes that the node was found similar to, which need
     not be all, as nodes already connected are not compared again.  Documents
-    without words, and those without an id, are alone: their class_id is their own id.
+    without words, and those without an id, are alone: their class_id is their own id.  `kept`
+    marks the document that stands for its class; `copy`, a hash of the text, tells rows with the
+    same id apart.
     """
-    rows = docs.select(column(key).alias("id"), column(text).alias("text"))
-    sketched = stored(sketches(rows).select("id", "words_digest", "bands").where("id is not null"), "near-sketches")
+    rows = docs.select(_row_name(key, text).alias("id"), column(text).alias("text"))
+    sketched = stored(sketches(rows).select("id", "words_digest", "bands").where("id.key is not null"), "near-sketches")
     nodes = sketched.where("words_digest is not null").groupBy("words_digest").agg(F.min("id").alias("node"))
     named = sketched.join(nodes, "words_digest", "left").withColumn("node", F.coalesce("node", "id"))
     banded = named.where(F.col("id") == F.col("node")).select("id", "bands").dropDuplicates(["id"])
@@ -308,16 +315,18 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
               .agg(F.count(F.lit(1)).alias("links")))
     found = components(edges).withColumnRenamed("id", "node").join(degree, "node")
     everyone = named.select("id", "node").join(found, "node", "left")
-    return everyone.select("id", F.coalesce("class_id", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    named = everyone.select("id", F.coalesce("class_id", "node").alias("class"), F.coalesce("links", F.lit(0)).alias("links"))
+    return named.select(F.col("id.key").alias("id"), F.col("class.key").alias("class_id"), "links",
+                        (F.col("id") == F.col("class")).alias("kept"), F.col("id.copy").alias("copy"))
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near-duplicates."""
     found = classes(read_table(spark, tables_dir, "documents"))
-    return found.select(F.col("id").alias("doc_id"), "class_id", "links", (F.col("id") == F.col("class_id")).alias("kept"))
+    return found.select(F.col("id").alias("doc_id"), "class_id", "links", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """docs with one document of each class, the one with the smallest id; all columns stay."""
-    gone = classes(docs, key, text).where("id <> class_id").select(F.col("id").alias("_gone")).distinct()
-    return docs.join(gone, column(key) == F.col("_gone"), "left_anti")
+    gone = classes(docs, key, text).where("not kept").select(F.struct(F.col("id").alias("key"), "copy").alias("_gone")).distinct()
+    return docs.join(gone, _row_name(key, text) == F.col("_gone"), "left_anti")

@@ -81,6 +81,13 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert near.classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    text = prose(1, 60)
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (2, prose(2, 60)), (3, text + " other"), (3, text + " others")],
+                                 "doc_id bigint, text string")
+    assert sorted(r["text"] for r in near.drop_near_duplicates(docs).collect()) == sorted([text, prose(2, 60)])
+
+
 def test_near_duplicates_in_a_family_without_its_original(spark):
     draw, base = np.random.default_rng(5), prose(7, 300).split()
     texts = []
