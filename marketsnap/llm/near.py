@@ -182,7 +182,7 @@ def connecting_pairs(texts: pa.Array, joined: np.ndarray) -> tuple[list[int], li
             seen[start] = True
             reached.append(start)
         while reached:
-            at = reached.pop()
+            at = reached.pop(0)  # breadth first, as classes of short paths take fewer passes
             alike = both[at] / np.maximum(size[at] + size - both[at].astype(np.float64), 1) >= SIMILAR
             found = np.flatnonzero(alike & ~seen).tolist()
             seen[found] = True
@@ -306,7 +306,8 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     same id apart.
     """
     rows = docs.select(_row_name(key, text).alias("id"), column(text).alias("text"))
-    sketched = stored(sketches(rows).select("id", "words_digest", "bands").where("id.key is not null"), "near-sketches")
+    sketched = stored(sketches(rows).select("id", "words_digest", "bands"), "near-sketches")
+    unnamed, sketched = sketched.where("id.key is null"), sketched.where("id.key is not null")
     nodes = sketched.where("words_digest is not null").groupBy("words_digest").agg(F.min("id").alias("node"))
     named = sketched.join(nodes, "words_digest", "left").withColumn("node", F.coalesce("node", "id"))
     banded = named.where(F.col("id") == F.col("node")).select("id", "bands").dropDuplicates(["id"])
@@ -315,9 +316,10 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
               .agg(F.count(F.lit(1)).alias("links")))
     found = components(edges).withColumnRenamed("id", "node").join(degree, "node")
     everyone = named.select("id", "node").join(found, "node", "left")
-    named = everyone.select("id", F.coalesce("class_id", "node").alias("class"), F.coalesce("links", F.lit(0)).alias("links"))
-    return named.select(F.col("id.key").alias("id"), F.col("class.key").alias("class_id"), "links",
-                        (F.col("id") == F.col("class")).alias("kept"), F.col("id.copy").alias("copy"))
+    judged = (everyone.select("id", F.coalesce("class_id", "node").alias("class"), F.coalesce("links", F.lit(0)).alias("links"))
+              .union(unnamed.select("id", F.col("id").alias("class"), F.lit(0).alias("links"))))
+    return judged.select(F.col("id.key").alias("id"), F.col("class.key").alias("class_id"), "links",
+                         (F.col("id") == F.col("class")).alias("kept"), F.col("id.copy").alias("copy"))
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

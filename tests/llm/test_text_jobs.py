@@ -75,8 +75,9 @@ def test_near_duplicates_equal_brute_force(spark, odd):
                 parent[high] = low
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     assert {r["id"]: r["class_id"] for r in near.classes(docs).collect()} == {i: top(i) for i in texts}
-    found = {r["id"]: r["class_id"] for r in near.classes(odd.where("doc_id is not null")).collect()}
-    assert found == {i: 8 if i == 9 else i for i, _ in ODD if i is not None}
+    found = near.classes(odd).collect()
+    assert len(found) == len(ODD) and all(r["kept"] == (r["id"] != 9) and r["links"] == 0 for r in found)
+    assert {r["id"]: r["class_id"] for r in found} == {i: 8 if i == 9 else i for i, _ in ODD}
     assert near.drop_near_duplicates(odd).columns == odd.columns
     assert near.classes(docs.limit(0)).count() == 0
 
