@@ -3,8 +3,8 @@
 Byte-level BPE splits text by a pattern under which a space opens a new part whenever the
 character before it is no white space.  So a text may be cut there, and each chunk encoded
 on its own gives the same ids as the whole text.  Texts repeat most of their chunks; Arrow
-finds the distinct ones of a run of texts, each task encodes a chunk once and remembers its
-ids until the memory is full, and numpy puts the ids of all texts together.
+finds the distinct ones of a run of texts, each task remembers the ids of those that it met
+lately, and numpy puts the ids of all texts together.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 # White space of any script with a space after it, for Arrow, whose \s knows ASCII only.
 _SPACE_AFTER_SPACE = r"[\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
@@ -33,6 +33,7 @@ class ChunkEncoder:
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]], encode_text: Callable[[str], bytes]):
         self._encode_words, self._encode_text = encode_words, encode_text
         self._words: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}  # met before `_words` was last begun anew
         self._others: dict[str, bytes] = {}
 
     def _other(self, chunk: str) -> bytes:
@@ -43,6 +44,9 @@ class ChunkEncoder:
 
     def _known(self, words: list[str]) -> list[bytes]:
         new = [word for word in words if word not in self._words]
+        if self._earlier:
+            self._words.update((word, self._earlier[word]) for word in new if word in self._earlier)
+            new = [word for word in new if word not in self._words]
         last = [word for word in new if not word or word[-1].isspace()]  # these end a text
         self._words.update((word, self._encode_text(" " + word)) for word in last)
         if last:
@@ -53,9 +57,10 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (none null) in order, and where each text's begin and the last one's end."""
-        for memory in (self._words, self._others):
-            if len(memory) > REMEMBERED:
-                memory.clear()
+        if len(self._words) > REMEMBERED:
+            self._earlier, self._words = self._words, {}
+        if len(self._others) > REMEMBERED:
+            self._others.clear()
         spaced = pc.match_substring_regex(texts, _SPACE_AFTER_SPACE)
         chunks = pc.split_pattern(pc.if_else(spaced, "", texts), " ")
         first = chunks.offsets.to_numpy()

@@ -43,6 +43,7 @@ class TextTokenizer:
     """Ids of texts by a byte-level BPE tokenizer file; no special tokens, nor their strings."""
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs as many tasks as there are cores
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self.size = self._tokenizer.get_vocab_size()
@@ -53,7 +54,7 @@ class TextTokenizer:
         self.encode = ChunkEncoder(self._words, self._text).encode
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _text(self, text: str) -> bytes:
         return self._ids(text).tobytes()
