@@ -53,6 +53,9 @@ class TextTokenizer:
             self._opens[i] = piece.startswith(space)
         self.encode = ChunkEncoder(self._words, self._text).encode
 
+    def vocabulary(self) -> dict[str, int]:
+        return self._tokenizer.get_vocab()
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
