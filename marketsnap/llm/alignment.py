@@ -14,6 +14,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -33,8 +34,9 @@ from marketsnap.llm.frames import add_columns, column, filled, lists, pieces, re
 from marketsnap.llm.token_files import TOKENIZER, TextTokenizer
 
 PIECES = "piece_bpe_32k.model"
-RUN_BYTES = 16 << 20  # text of the documents that look up their pairs' counts together
-TEXT_BYTES = 2 << 20  # text tokenised at a time
+REMEMBERED_PIECES = 50_000  # the sentencepiece model encodes words faster than the other tokenizer
+RUN_BYTES = 8 << 20  # text of the documents that look up their pairs' counts together
+TEXT_BYTES = 1 << 20  # text tokenised at a time
 
 # How byte-level BPE writes bytes as letters: printable ones stand for themselves, the others follow from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -52,30 +54,33 @@ def links(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     right: list[int] = []
     at, shift, total = 0, 0, len(a)
     while at < total:
-        begin, step = at, 1
-        while at < total and a[at:at + step] == b[at + shift:at + shift + step]:
-            at += step
-            step *= 2
-        at = min(at, total)
-        while at < total and step > 1:
-            step //= 2
-            if a[at:at + step] == b[at + shift:at + shift + step]:
+        if a[at] == b[at + shift]:
+            begin, step = at, 1
+            while at < total and a[at:at + step] == b[at + shift:at + shift + step]:
                 at += step
-        left += range(begin, at)
-        right += range(begin + shift, at + shift)
-        if at == total:
-            break
+                step *= 2
+            at = min(at, total)
+            while at < total and step > 1:
+                step //= 2
+                if a[at:at + step] == b[at + shift:at + shift + step]:
+                    at += step
+            left += range(begin, at)
+            right += range(begin + shift, at + shift)
+            if at == total:
+                break
         i, j = at, at + shift
-        while True:
+        x, y = a[i], b[j]
+        while x != y:
             left.append(i)
             right.append(j)
-            x, y = a[i], b[j]
             if x < y:
                 i += 1
-            elif x > y:
-                j += 1
+                x = a[i]
             else:
-                break
+                j += 1
+                y = b[j]
+        left.append(i)
+        right.append(j)
         at, shift = i + 1, j - i
     return left, right
 
@@ -99,10 +104,14 @@ class TokenizerPair:
         space = second.piece_to_id("▁")
 
         def words(chunks: list[str]) -> list[bytes]:
-            return [np.array(ids or [space], "<u4").tobytes() for ids in second.encode(chunks, num_threads=1)]
+            found = [ids or [space] for ids in second.encode(chunks, num_threads=1)]
+            data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+            ends = [0, *(4 * np.cumsum(np.fromiter(map(len, found), np.int64))).tolist()]
+            return [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
         # Each chunk but an empty one begins with a space, which the model adds by itself.
-        self._encoders = first.encode, ChunkEncoder(words, lambda text: words([text[1:]])[0] if text else b"").encode
+        self._encoders = first.encode, ChunkEncoder(words, lambda text: words([text[1:]])[0] if text else b"",
+                                                     REMEMBERED_PIECES).encode
         known = letter_bytes()
         pieces_a = [b""] * first.size
         for piece, i in first.vocabulary().items():

@@ -30,7 +30,9 @@ class ChunkEncoder:
     returns the ids of each with a space before it; `encode_text` encodes any text.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], encode_text: Callable[[str], bytes]):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], encode_text: Callable[[str], bytes],
+                 remembered: int = REMEMBERED):
+        self._most = remembered
         self._encode_words, self._encode_text = encode_words, encode_text
         self._words: dict[str, bytes] = {}
         self._earlier: dict[str, bytes] = {}  # met before `_words` was last begun anew
@@ -57,9 +59,9 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (none null) in order, and where each text's begin and the last one's end."""
-        if len(self._words) > REMEMBERED:
+        if len(self._words) > self._most:
             self._earlier, self._words = self._words, {}
-        if len(self._others) > REMEMBERED:
+        if len(self._others) > self._most:
             self._others.clear()
         spaced = pc.match_substring_regex(texts, _SPACE_AFTER_SPACE)
         chunks = pc.split_pattern(pc.if_else(spaced, "", texts), " ")
