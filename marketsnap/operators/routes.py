@@ -70,12 +70,13 @@ def priced_markets(markets: DataFrame, names: DataFrame, exchange_names: DataFra
         "asset_rows",
         parse("priceQuote", "priceQuote").alias("preco"),
         parse("volumeUsd24Hr", "volumeUsd24Hr").alias("volume"),
+        "exchange_key",
     )
 
 
-def _leg() -> Column:
+def _leg(*more: str) -> Column:
     return F.struct(F.col("nome_corretora").alias("exchange"), F.col("preco").alias("price"),
-                    F.col("volume").alias("volume"))
+                    F.col("volume").alias("volume"), *more)
 
 
 def buy_order() -> Column:
@@ -89,17 +90,21 @@ def sell_order() -> Column:
                     F.col("volume").isNull(), -F.col("volume"))
 
 
-def pick_legs(priced: DataFrame, by: list[str]) -> DataFrame:
+def pick_legs(priced: DataFrame, by: list[str], *more: str) -> DataFrame:
     """Per asset: the cheapest and dearest market, each with its own exchange and volume.
 
     Two `min_by` over ordering structs in one aggregation (partial aggregation before the
     shuffle) instead of ranking every row twice.  `markets` counts market/asset row pairs,
-    as a row-level join of the batch would.
+    as a row-level join of the batch would.  The columns `more` become part of each leg and
+    settle full ties, the smallest first.
     """
+    def first(order: Column) -> Column:
+        return F.min_by(_leg(*more), F.struct(order, *more) if more else order)
+
     return priced.groupBy(*by, "id_moeda").agg(
         F.min("nome_moeda").alias("nome_moeda"),
-        F.min_by(_leg(), buy_order()).alias("buy"),
-        F.min_by(_leg(), sell_order()).alias("sell"),
+        first(buy_order()).alias("buy"),
+        first(sell_order()).alias("sell"),
         F.sum("asset_rows").alias("markets"),
     )
 

@@ -183,12 +183,8 @@ def converted_quote_routes(raw: RawTables) -> DataFrame:
 
 # --- every batch of history -------------------------------------------------------------
 
-def arbitrage_history(raw: RawTables, seconds: DataFrame | None = None) -> DataFrame:
-    """Best route per asset for every assets batch second (lenient numbers, no gate).
-
-    Exchange names are as of each second: the newest exchange row stamped before the end
-    of the second.  `seconds` (column batch_second, zoned) restricts the batches computed.
-    """
+def _history_legs(raw: RawTables, seconds: DataFrame | None = None, *more: str) -> DataFrame:
+    """The legs of every asset and assets batch second, with columns `more` of the priced markets."""
     by = ["batch_second"]
     assets, markets = raw.assets, raw.markets
     if seconds is not None:
@@ -208,11 +204,29 @@ def arbitrage_history(raw: RawTables, seconds: DataFrame | None = None) -> DataF
     probes = dollars.select("exchange_key", "batch_second").where(F.col("exchange_key").isNotNull()).distinct()
     exchange_names = exchange_names_as_of(raw.exchanges, probes).select("exchange_key", "batch_second", "exchange_name")
     priced = priced_markets(dollars, names, exchange_names, by, parser(False))
-    legs = pick_legs(priced, by)
-    routes = routes_from_legs(legs, by, local_wall_time(F.col("batch_second")))
+    return pick_legs(priced, by, *more)
+
+
+def arbitrage_history(raw: RawTables, seconds: DataFrame | None = None) -> DataFrame:
+    """Best route per asset for every assets batch second (lenient numbers, no gate).
+
+    Exchange names are as of each second: the newest exchange row stamped before the end
+    of the second.  `seconds` (column batch_second, zoned) restricts the batches computed.
+    """
+    routes = routes_from_legs(_history_legs(raw, seconds), ["batch_second"], local_wall_time(F.col("batch_second")))
     return routes.select(utc_wall("batch_second").alias("batch_second"), *ARBITRAGE_COLUMNS)
 
 
+def keyed_route_history(raw: RawTables) -> DataFrame:
+    """The routes of `arbitrage_history` with the ids of their exchanges, buy_key and sell_key.
+
+    Of markets that tie in price, name and volume, the one with the smallest id is the leg.
+    """
+    routes = routes_from_legs(_history_legs(raw, None, "exchange_key"), ["batch_second"], local_wall_time(F.col("batch_second")),
+                              F.col("buy.exchange_key").alias("buy_key"), F.col("sell.exchange_key").alias("sell_key"))
+    return routes.withColumn("batch_second", utc_wall("batch_second"))
+
+
 def daily_spread_stats(raw: RawTables, history: DataFrame | None = None) -> DataFrame:
     """Per asset and UTC day: how many batches had a route and how large the margin was."""
     history = arbitrage_history(raw) if history is None else history
@@ -337,20 +351,21 @@ def _pairs(strict: bool = True) -> str:
     return _NEWEST_PAIRS.replace("__PRICE__", conv("m.priceQuote")).replace("__VOLUME__", conv("m.volumeUsd24Hr"))
 
 
-def _legs(by: str = "") -> str:
-    """Both legs per asset (and `by`), ranked over every joined market row."""
+def _legs(by: str = "", keyed: bool = False) -> str:
+    """Both legs per asset (and `by`), ranked over every joined market row; `keyed` adds their exchange ids."""
+    tie, keys = (", exchange_key", ", b.exchange_key AS buy_key, s.exchange_key AS sell_key") if keyed else ("", "")
     part = f"{by}, id_moeda" if by else "id_moeda"
     on = " AND ".join(f"{t}.{c} = n.{c}" for c in part.split(", ") for t in ["__T__"])
     return f""",
 buy AS (SELECT *, row_number() OVER (PARTITION BY {part}
-          ORDER BY preco ASC NULLS FIRST, nome_corretora ASC NULLS FIRST, volume DESC NULLS LAST) AS rn FROM j),
+          ORDER BY preco ASC NULLS FIRST, nome_corretora ASC NULLS FIRST, volume DESC NULLS LAST{tie}) AS rn FROM j),
 sell AS (SELECT *, row_number() OVER (PARTITION BY {part}
-          ORDER BY preco DESC NULLS LAST, nome_corretora ASC NULLS FIRST, volume DESC NULLS LAST) AS rn FROM j),
+          ORDER BY preco DESC NULLS LAST, nome_corretora ASC NULLS FIRST, volume DESC NULLS LAST{tie}) AS rn FROM j),
 n AS (SELECT {part}, min(nome_moeda) AS nome_moeda, count(*) AS markets FROM j GROUP BY {part}),
 legs AS (
   SELECT n.*,
          b.nome_corretora AS buy_exchange, b.preco AS buy_price, b.volume AS buy_volume,
-         s.nome_corretora AS sell_exchange, s.preco AS sell_price, s.volume AS sell_volume
+         s.nome_corretora AS sell_exchange, s.preco AS sell_price, s.volume AS sell_volume{keys}
   FROM n JOIN buy b ON {on.replace("__T__", "b")} AND b.rn = 1
          JOIN sell s ON {on.replace("__T__", "s")} AND s.rn = 1
 )"""
@@ -391,7 +406,7 @@ WHERE b.nome_corretora <> s.nome_corretora AND s.high > b.low
 """
 
 # Every assets batch second; exchange names as of the end of each second (an ASOF join).
-_HISTORY_PAIRS = f"""
+_HISTORY_ROWS = f"""
 WITH a AS (SELECT *, {q.second('processado_em')} AS s FROM tb_assets),
 ab AS (SELECT s, {q.norm('id')} AS k, name FROM a WHERE {q.norm('id')} IS NOT NULL),
 m AS (
@@ -410,9 +425,12 @@ j AS (
   SELECT me.s AS batch_second, me.k AS id_moeda,
          {q.title('coalesce(ab.name, me.baseId)')} AS nome_moeda,
          {q.title(f"coalesce(me.ename, {q.slug_words('me.exchangeId')})")} AS nome_corretora,
-         {q.num('me.priceQuote')} AS preco, {q.num('me.volumeUsd24Hr')} AS volume
+         {q.num('me.priceQuote')} AS preco, {q.num('me.volumeUsd24Hr')} AS volume,
+         me.ek AS exchange_key
   FROM me JOIN ab ON me.s = ab.s AND me.k = ab.k
-)""" + _legs("batch_second") + f""",
+)"""
+
+_HISTORY_PAIRS = _HISTORY_ROWS + _legs("batch_second") + f""",
 routes AS (
   SELECT batch_second, {_ROUTE_COLUMNS}, {q.local('batch_second')} AS dt_hr_processado
   FROM legs WHERE buy_exchange <> sell_exchange AND buy_price > 0
@@ -422,6 +440,10 @@ ARBITRAGE_HISTORY_SQL = _HISTORY_PAIRS + """
 SELECT * FROM routes
 """
 
+ARBITRAGE_HISTORY_LEGS_SQL = _HISTORY_ROWS + _legs("batch_second", keyed=True) + f"""
+SELECT batch_second, {_ROUTE_COLUMNS}, buy_key, sell_key FROM legs WHERE buy_exchange <> sell_exchange AND buy_price > 0
+"""
+
 DAILY_SPREAD_STATS_SQL = _HISTORY_PAIRS + f""",
 days AS (SELECT CAST(s AS DATE) AS day, count(DISTINCT s) AS batches_in_day FROM a GROUP BY 1)
 SELECT id_moeda, CAST(batch_second AS DATE) AS day, count(*) AS routes,

@@ -28,17 +28,28 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def is_json(body: Column) -> Column:
     """Whether the text is exactly one JSON value of any size; false for null.
 
-    Written as an array, such a text has one element: an empty text has none, and a value
-    with more text after it breaks the array or adds elements.
+    Written into an array, such a text is its one element: an empty text adds none, and a value
+    with more text after it breaks the array or adds elements.  Text that closes the array too
+    early, after which the parser reads no further, does not fit into an object.
     """
     values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    fields = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "map<string,string>", STRICT_JSON)
+    return F.coalesce((F.size(values) == 1) & (F.size(fields) == 1), F.lit(False))
+
+
+def body_elements(body: Column) -> Column:
+    """The elements of `data` in a response, each as JSON text."""
+    return F.from_json(body, "struct<data: array<string>>").getField("data")
+
+
+def element_record(element: Column) -> Column:
+    """An element as a map of text; null if it is no object."""
+    return F.from_json(element, "map<string,string>")
 
 
 def body_records(body: Column) -> Column:
     """The records of a response: those elements of `data` that are objects, as maps of text."""
-    elements = F.from_json(body, "struct<data: array<string>>").getField("data")
-    return F.filter(F.transform(elements, lambda e: F.from_json(e, "map<string,string>")), lambda r: r.isNotNull())
+    return F.filter(F.transform(body_elements(body), element_record), lambda r: r.isNotNull())
 
 
 def response_checks(payloads: DataFrame, count_feeds: tuple[str, ...] | None = None) -> DataFrame:
@@ -99,12 +110,19 @@ def field_value(rec: Column, field: str) -> Column:
     return value
 
 
+def capital_boolean(element: Column, field: str, value: Column) -> Column:
+    """The value of a record's field, with a JSON boolean as True or False; text and other values stay."""
+    is_boolean = F.schema_of_variant(F.variant_get(F.try_parse_json(element), f'$["{field}"]', "variant")) == "BOOLEAN"
+    return F.when(value.isin("true", "false") & is_boolean, F.initcap(value)).otherwise(value)
+
+
 def feed_rows(payloads: DataFrame, feed: str, flags: DataFrame | None = None) -> DataFrame:
     """Raw rows of one feed from landed responses: all text, stamped with the run.
 
-    JSON strings stay as they are, numbers and booleans keep their JSON spelling, objects and
-    arrays become compact JSON, null or absent fields NULL, unknown fields are dropped.  Every
-    response loads, so a re-landed copy repeats its rows.
+    JSON strings stay as they are, numbers and booleans keep their JSON spelling (booleans of
+    the assets feed become True and False), objects and arrays become compact JSON, null or
+    absent fields NULL, unknown fields are dropped.  Every response loads, so a re-landed copy
+    repeats its rows.
     """
     flags = run_flags(payloads) if flags is None else flags
     allowed = flags.where(F.col(feed)).select("run_ts")
@@ -113,11 +131,17 @@ def feed_rows(payloads: DataFrame, feed: str, flags: DataFrame | None = None) ->
     records = (
         payloads.where((F.col("feed") == feed) & (F.col("http_status") == 200))
         .join(allowed, "run_ts", "left_semi")
-        .select("run_ts", F.explode(body_records(F.col("body"))).alias("rec"))
+        .select("run_ts", F.explode(body_elements(F.col("body"))).alias("element"))
+        .select("run_ts", "element", element_record(F.col("element")).alias("rec")).where(F.col("rec").isNotNull())
     )
     schema = RAW_SCHEMAS[FEED_TABLE[feed]]
+
+    def value(field: str) -> Column:
+        text = field_value(F.col("rec"), field)
+        return capital_boolean(F.col("element"), field, text) if feed == "assets" else text
+
     return records.select(
-        *[field_value(F.col("rec"), f).alias(f) for f in FEED_FIELDS[feed]],
+        *[value(f).alias(f) for f in FEED_FIELDS[feed]],
         F.col("run_ts").cast(schema[STAMP].dataType).alias(STAMP),
     )
 
@@ -181,6 +205,8 @@ def _feed_select(feed: str) -> str:
     cols = []
     for f in FEED_FIELDS[feed]:
         expr = _field(f)
+        if feed == "assets":
+            expr = f"CASE WHEN json_type(r, '$.\"{f}\"') = 'BOOLEAN' THEN upper({expr}[1:1]) || {expr}[2:] ELSE {expr} END"
         if f == "volumePercent":
             expr = f"coalesce({expr}, {_field(VOLUME_SHARE_ALIAS)})"
         cols.append(f"{expr} AS {f}")
@@ -248,7 +274,7 @@ _ALLOWED = ", ".join(f"('{feed}', '{f}')" for feed, cols in FEED_FIELDS.items()
 
 PAYLOAD_FIELD_DRIFT_SQL = _CHECKED + f""",
 allowed(feed, field) AS (VALUES {_ALLOWED}),
-fields AS (SELECT payload_id, feed, unnest(json_keys(r)) AS field FROM rec WHERE json_type(r) = 'OBJECT'),
+fields AS (SELECT payload_id, feed, unnest(list_distinct(json_keys(r))) AS field FROM rec WHERE json_type(r) = 'OBJECT'),
 found AS (SELECT feed, field, count(*) AS records, count(DISTINCT payload_id) AS payloads FROM fields GROUP BY 1, 2)
 SELECT coalesce(found.feed, allowed.feed) AS feed, coalesce(found.field, allowed.field) AS field,
        allowed.field IS NOT NULL AS allowed, coalesce(records, 0) AS records, coalesce(payloads, 0) AS payloads

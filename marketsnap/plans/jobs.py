@@ -17,7 +17,9 @@ from marketsnap.plans import arbitrage as arb
 from marketsnap.plans import assets as ast
 from marketsnap.plans import markets as mkt
 from marketsnap.plans import overview as ovw
+from marketsnap.plans import performance as perf
 from marketsnap.plans import quality as qa
+from marketsnap.plans import trading
 from marketsnap.plans.ingest import load_audit
 from marketsnap.plans.load import compact_histories, ingest_feed_rows
 from marketsnap.plans.publish import (
@@ -26,7 +28,7 @@ from marketsnap.plans.publish import (
     published_arbitrage,
     published_overview,
 )
-from marketsnap.plans.refresh import refresh_run
+from marketsnap.plans.refresh import catch_up_runs, refresh_run
 from marketsnap.schemas import ARBITRAGE_LAYOUT, ARBITRAGE_SCHEMA, ARBITRAGE_TABLE, PARTITION, RAW_SCHEMAS
 from marketsnap.session import configure, job_dir
 from marketsnap.sinks.tables import publish_snapshot, read_published, write_partitioned
@@ -334,3 +336,34 @@ def refresh_run_job(spark, tables_dir, run_ts: dt.datetime | None = None):
     payloads = read_payloads(spark, tables_dir)
     return refresh_run(spark, payloads, history, job_dir(spark, "refresh"), run_ts)
 
+
+def catch_up_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up on all landed runs, with the tables named in a new namespace for the time of the job."""
+    payloads, root = _payloads(spark, tables_dir), job_dir(spark, "catch-up")
+    namespace = "catch_up_" + root.rpartition("-")[2]
+    try:
+        return catch_up_runs(spark, payloads, tables_dir, root, namespace)
+    finally:
+        spark.sql(f"DROP NAMESPACE IF EXISTS `{namespace}` CASCADE")
+
+
+# --- performance and trading --------------------------------------------------------------
+
+def market_index_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return perf.market_index_history(_raw(spark, tables_dir))
+
+
+def asset_risk_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return perf.asset_risk_profile(_raw(spark, tables_dir))
+
+
+def implied_quote_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mkt.implied_quote_values(_raw(spark, tables_dir))
+
+
+def triangular_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trading.triangular_routes(_raw(spark, tables_dir))
+
+
+def route_decay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trading.route_decay(_raw(spark, tables_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketsnap.plans.ingest import feed_rows, run_flags
 from marketsnap.plans.quality import compacted
 from marketsnap.schemas import FEED_TABLE, PARTITION, RAW_SCHEMAS, STAMP
+from marketsnap.sinks.catalog import TableNames
 from marketsnap.sinks.tables import append_raw, day_layout
 from marketsnap.sources.tables import COMPACTIONS, RawTables, histories_dir, read_table
 
@@ -67,13 +68,13 @@ def ingest_all(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame
 
 # --- compaction ---------------------------------------------------------------------------
 
-def compact_histories(raw: RawTables, root: str) -> str:
+def compact_histories(raw: RawTables, root: str, names: TableNames | None = None) -> str:
     """Rewrite the three histories without repeated appends, partitioned by day.
 
     Readers and later loads below `root` follow the newest entry of the compaction log; it is
     appended only after all three tables are fully written, so readers see the old or the new
     contents, never a mix.  Rows loaded while this runs are not in the new version, so run it
-    between loads.  Returns the folder of the new version.
+    between loads.  `names` then stand for the new version, too.  Returns its folder.
     """
     spark = raw.assets.sparkSession
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -82,4 +83,6 @@ def compact_histories(raw: RawTables, root: str) -> str:
         rows = day_layout(compacted(df, name).withColumn(PARTITION, F.to_date(STAMP)))
         rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{target}/{name}")
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{root}/{COMPACTIONS}")
+    if names is not None:
+        names.follow()
     return target

@@ -40,15 +40,16 @@ def asset_price_dispersion(raw: RawTables) -> DataFrame:
 RANGES_PER_DOUBLING = 256  # a price range spans about 0.3 %
 
 
-def batch_medians(rows: DataFrame) -> DataFrame:
-    """Exact median price and number of markets per batch second and asset (mean of the two
-    middle values for an even count).
+def batch_medians(rows: DataFrame, group: tuple[str, ...] = ("batch_second", "asset_key")) -> DataFrame:
+    """Exact median price and number of markets per batch second and asset, or another group
+    (mean of the two middle values for an even count).  A NULL in the group is a value like others.
 
     No task holds all prices of an asset: equal prices are counted first, then the prices in
     each narrow range; only the ranges that the middle ranks fall into are put in order.
     """
-    group = ["batch_second", "asset_key"]
-    prices = (rows.groupBy(*group, "price").agg(F.count(F.lit(1)).alias("n"))
+    # As one struct, the group also joins where a part of it is NULL.
+    names, group = group, ["of"]
+    prices = (rows.groupBy(F.struct(*names).alias("of"), "price").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("range", F.floor(F.log2("price") * RANGES_PER_DOUBLING)))
     everything = Window.partitionBy(*group)
     ranges = (prices.groupBy(*group, "range").agg(F.sum("n").alias("in_range"))
@@ -62,13 +63,16 @@ def batch_medians(rows: DataFrame) -> DataFrame:
         return F.when((F.col("last") - F.col("n") <= rank) & (F.col("last") > rank), F.col("price") / 2).otherwise(0.0)
 
     return (prices.join(middle, [*group, "range"]).withColumn("last", last)
-            .groupBy(*group).agg(F.sum(half(lower) + half(upper)).alias("median"), F.first("markets").alias("markets")))
+            .groupBy(*group).agg(F.sum(half(lower) + half(upper)).alias("median"), F.first("markets").alias("markets"))
+            .select("of.*", "median", "markets"))
 
 
 def exchange_price_premium(raw: RawTables) -> DataFrame:
     """How far each exchange's dollar prices sit from the per-batch median of the same asset."""
     rows = priced_dollar_markets(raw.markets)
-    premium = rows.join(batch_medians(rows).drop("markets"), ["batch_second", "asset_key"], "inner").select(
+    asset = F.struct("batch_second", "asset_key").alias("of")  # joins rows without an asset id, too
+    medians = batch_medians(rows).select(asset, "median")
+    premium = rows.select("exchange_key", "price", asset).join(medians, "of").select(
         "exchange_key", (F.col("price") / F.col("median") - 1.0).alias("premium"))
     return premium.where(F.col("exchange_key").isNotNull()).groupBy("exchange_key").agg(
         F.count(F.lit(1)).alias("market_rows"),
@@ -77,6 +81,24 @@ def exchange_price_premium(raw: RawTables) -> DataFrame:
     )
 
 
+def implied_quote_values(raw: RawTables) -> DataFrame:
+    """What one unit of each quote asset was worth in USD per batch, by the assets that trade against it.
+
+    Each asset values a quote at its own USD price over its median price in that quote; the median over
+    the assets counts.  `peg_gap` tells how far a dollar equivalent was from one dollar.
+    """
+    prices = (raw.assets.select(batch_second_utc(STAMP).alias("batch_second"), norm_key("id").alias("asset_key"), num("priceUsd").alias("p"))
+              .where((F.col("p") > 0) & F.col("asset_key").isNotNull()).groupBy("batch_second", "asset_key").agg(F.max("p").alias("asset_price")))
+    quotes = (raw.markets.select(batch_second_utc(STAMP).alias("batch_second"), norm_key("baseId").alias("asset_key"),
+                                 norm_key("quoteId").alias("quote_key"), num("priceQuote").alias("price"))
+              .where((F.col("price") > 0) & F.col("asset_key").isNotNull() & F.col("quote_key").isNotNull()))
+    values = (batch_medians(quotes, ("batch_second", "asset_key", "quote_key")).join(prices, ["batch_second", "asset_key"])
+              .select("batch_second", "quote_key", (F.col("asset_price") / F.col("median")).alias("price")))
+    return batch_medians(values, ("batch_second", "quote_key")).select(
+        "batch_second", "quote_key", F.col("markets").alias("assets"), F.col("median").alias("usd_value"),
+        F.when(F.col("quote_key").isin(*DOLLAR_QUOTES), F.col("median") - 1.0).alias("peg_gap"))
+
+
 def cross_feed_price_check(raw: RawTables) -> DataFrame:
     """Per batch second and asset: the assets feed's USD price against the median market price."""
     asset_prices = (raw.assets.select(batch_second_utc(STAMP).alias("batch_second"),
@@ -252,12 +274,22 @@ FROM r GROUP BY 1, 2
 
 EXCHANGE_PRICE_PREMIUM_SQL = _PRICED + """,
 m AS (SELECT batch_second, asset_key, median(price) AS med FROM r GROUP BY 1, 2),
-p AS (SELECT r.exchange_key, r.price / m.med - 1 AS premium FROM r JOIN m USING (batch_second, asset_key))
+p AS (SELECT r.exchange_key, r.price / m.med - 1 AS premium FROM r JOIN m
+      ON r.batch_second = m.batch_second AND r.asset_key IS NOT DISTINCT FROM m.asset_key)
 SELECT exchange_key, count(*) AS market_rows, avg(premium) AS avg_premium,
        avg(CASE WHEN premium > 0 THEN 1.0 ELSE 0.0 END) AS above_share
 FROM p WHERE exchange_key IS NOT NULL GROUP BY 1
 """
 
+IMPLIED_QUOTE_VALUES_SQL = f"""
+WITH a AS (SELECT {q.second('processado_em')} AS s, {q.norm('id')} AS k, max({q.num('priceUsd')}) AS usd FROM tb_assets GROUP BY 1, 2),
+m AS (SELECT {q.second('processado_em')} AS s, {q.norm('baseId')} AS k, {q.norm('quoteId')} AS quote_key, median({q.num('priceQuote')}) AS price
+      FROM tb_markets WHERE {q.num('priceQuote')} > 0 GROUP BY 1, 2, 3)
+SELECT s AS batch_second, quote_key, count(*) AS assets, median(usd / price) AS usd_value,
+       CASE WHEN quote_key IN ({q.DOLLARS}) THEN median(usd / price) - 1 END AS peg_gap
+FROM a JOIN m USING (s, k) WHERE usd > 0 AND quote_key IS NOT NULL GROUP BY 1, 2
+"""
+
 CROSS_FEED_PRICE_CHECK_SQL = _PRICED + f""",
 a AS (SELECT {q.second('processado_em')} AS batch_second, {q.norm('id')} AS asset_key,
              max({q.num('priceUsd')}) AS asset_price FROM tb_assets GROUP BY 1, 2),

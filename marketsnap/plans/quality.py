@@ -21,7 +21,7 @@ from marketsnap.functions.numbers import DECIMAL_TEXT, PARSE_ERROR
 from marketsnap.operators.gates import NO_ROWS, freshness_report, volume_report
 from marketsnap.operators.snapshot import in_second, micros_to_datetime, newest_second_micros
 from marketsnap.plans import sqltext as q
-from marketsnap.plans.arbitrage import ARBITRAGE_ROUTES_SQL, arbitrage_history
+from marketsnap.plans.arbitrage import ARBITRAGE_ROUTES_SQL, arbitrage_history, arbitrage_routes
 from marketsnap.plans.ingest import body_records, feed_rows, response_checks, run_flags
 from marketsnap.plans.overview import MARKET_OVERVIEW_SQL, MEASURES
 from marketsnap.schemas import (
@@ -64,7 +64,7 @@ def payload_field_drift(payloads: DataFrame) -> DataFrame:
     records = checked.select("payload_id", "feed",
                              F.explode(body_records(F.col("body"))).alias("rec"))
     fields = records.where(F.col("rec").isNotNull()).select(
-        "payload_id", "feed", F.explode(F.map_keys("rec")).alias("field"))
+        "payload_id", "feed", F.explode(F.array_distinct(F.map_keys("rec"))).alias("field"))
     found = fields.groupBy("feed", "field").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("payload_id").alias("payloads"))
     allowed = spark.createDataFrame([(feed, f) for feed, cols in FEED_FIELDS.items() for f in cols],
@@ -198,7 +198,8 @@ def volume_gate_report(raw: RawTables, min_rows: int = 1) -> DataFrame:
         batch = one_batch(raw, micros)
         gate = gate_backtest(batch).first()
         if gate["arbitrage_status"] != PARSE_ERROR:
-            counts[ARBITRAGE_TABLE] = gate["routes"]
+            # The publish uses the newest exchange names, so two legs may have one name by now.
+            counts[ARBITRAGE_TABLE] = arbitrage_routes(raw, micros, strict=False).count()
         if gate["overview_status"] != PARSE_ERROR:
             counts[OVERVIEW_TABLE] = batch.assets.count()
     return volume_report(raw.assets.sparkSession, counts, min_rows)

@@ -14,9 +14,15 @@ from marketsnap.plans.ingest import on_newest_run, run_flags
 from marketsnap.plans.overview import MARKET_OVERVIEW_SQL
 from marketsnap.plans.load import append_feed, record_audit
 from marketsnap.plans.publish import publish_arbitrage, publish_overview
+from marketsnap.schemas import ARBITRAGE_TABLE, FEED_TABLE, OVERVIEW_TABLE, RAW_SCHEMAS, STAMP
+from marketsnap.sinks.catalog import TableNames, create_tables
 from marketsnap.sources.fetch import fetch_run
 from marketsnap.sources.tables import RawTables
 
+# The steps after a load, and the table that each publishes.
+PUBLISHES = (("arbitrage", publish_arbitrage), ("overview", publish_overview))
+REFINED = {"arbitrage": ARBITRAGE_TABLE, "overview": OVERVIEW_TABLE}
+
 REPORT_SCHEMA = ("run_ts timestamp, assets_rows bigint, exchanges_rows bigint, markets_rows bigint, "
                  "arbitrage_rows bigint, overview_rows bigint, status string")
 
@@ -31,13 +37,13 @@ def _rows(audit: DataFrame) -> int:
 
 
 def refresh_run(spark: SparkSession, payloads: DataFrame, history: RawTables, root: str,
-                run_ts: dt.datetime | None = None) -> DataFrame:
+                run_ts: dt.datetime | None = None, names: TableNames | None = None) -> DataFrame:
     """Load run `run_ts` (default: the newest landed run) on top of `history`, then publish
     arbitrage and overview below `root`, stopping at the first failure.
 
     Appends made before a failure stay.  Each refined table is replaced atomically on its
-    own, so after an overview failure the two may show different batches.  Returns one
-    report row: rows appended per feed, rows published per table, and the status.
+    own, so after an overview failure the two may show different batches.  Readers of `names` see
+    each append and each publish as it is made.  Returns one report row: rows appended per feed, rows published per table, and the status.
     """
     run_ts = newest_run(payloads) if run_ts is None else run_ts
     counts = {"assets": 0, "exchanges": 0, "markets": 0}
@@ -64,13 +70,17 @@ def refresh_run(spark: SparkSession, payloads: DataFrame, history: RawTables, ro
             audit = append_feed(run, feed, root, flags_df)
             record_audit(audit, root)
             counts[feed] = _rows(audit)
+            if names is not None:
+                names.follow(FEED_TABLE[feed])
     finally:
         flags_df.unpersist()
 
     raw = history.plus(RawTables.load_present(spark, root))
-    for step, publish in (("arbitrage", publish_arbitrage), ("overview", publish_overview)):
+    for step, publish in PUBLISHES:
         try:
             published[step] = publish(raw, root)
+            if names is not None:
+                names.follow(REFINED[step])
         except Exception as exc:
             code = failure_code(exc)
             if code is None:
@@ -79,6 +89,37 @@ def refresh_run(spark: SparkSession, payloads: DataFrame, history: RawTables, ro
     return report("ok")
 
 
+STATE_SCHEMA = "run_ts timestamp, table_name string, status string, rows bigint, newest timestamp_ntz"
+
+
+def catch_up_runs(spark: SparkSession, payloads: DataFrame, history_root: str, root: str, namespace: str) -> DataFrame:
+    """Load and publish every landed run in time order on top of the history below `history_root`.
+
+    The five tables are declared in `namespace` first and published from the history; one whose
+    publish fails stays empty.  A run that fails does not stop later ones.  Returns what a reader
+    who knows only the names finds after each run: run_ts, table_name, the run's status, the table's
+    rows, and its newest batch.  Loads and published tables lie below `root`.
+    """
+    history = RawTables.load(spark, history_root)
+    names = create_tables(spark, namespace, root, history_root, root)
+    for step, publish in PUBLISHES:
+        try:
+            publish(history, root)
+        except Exception as exc:
+            if failure_code(exc) is None:
+                raise
+        names.follow(REFINED[step])
+    read = " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, count(*) AS rows, {newest} AS newest FROM `{namespace}`.`{table}`"
+        for table, newest in [*((raw, f"CAST(date_trunc('second', max({STAMP})) AS timestamp_ntz)") for raw in RAW_SCHEMAS),
+                              *((refined, "max(dt_hr_processado)") for refined in REFINED.values())])
+    found = []
+    for row in payloads.select("run_ts").distinct().orderBy("run_ts").collect():  # two runs a day
+        status = refresh_run(spark, payloads, history, root, row["run_ts"], names).first()["status"]
+        found += [(row["run_ts"], state["table_name"], status, state["rows"], state["newest"]) for state in spark.sql(read).collect()]
+    return spark.createDataFrame(found, STATE_SCHEMA)
+
+
 # --- the same results as SQL (DuckDB) ---------------------------------------------------
 # The newest run's report when it loads and publishes, or fails on a feed or the volume gate
 # (a parse failure stops the statement itself).

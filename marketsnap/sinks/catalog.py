@@ -1,12 +1,13 @@
-"""Declaring the five tables in a Spark catalog, with column descriptions and labels.
+"""The five tables under fixed names in a Spark catalog, with column descriptions and labels.
 
-The raw histories are day-partitioned Parquet tables.  `publish_snapshot` writes a refined table
-anew for each publish, so its declaration is a view that looks up the newest published version
-whenever it is queried.
+Each name is a view over the files of its table.  Spark lists them anew for every query, and the view
+of a refined table looks up the newest published version, so readers who know only the names see
+each append and each publish at once.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from marketsnap.schemas import (
@@ -16,8 +17,12 @@ from marketsnap.schemas import (
     OVERVIEW_TABLE,
     PARTITION,
     RAW_SCHEMAS,
+    STAMP,
 )
 from marketsnap.sinks.tables import COMMITS, published_version
+from marketsnap.sources.tables import histories_dir
+
+REFINED_SCHEMAS = {ARBITRAGE_TABLE: ARBITRAGE_SCHEMA, OVERVIEW_TABLE: OVERVIEW_SCHEMA}
 
 # Column descriptions, in English.
 DESCRIPTIONS = {
@@ -77,37 +82,61 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _columns(table: str, schema) -> str:
-    notes = DESCRIPTIONS[table]
-    return ",\n  ".join(f"`{f.name}` {f.dataType.simpleString()} COMMENT {_quote(notes[f.name])}"
-                        for f in schema.fields)
+def _stored_rows(spark: SparkSession, folder: str, table: str) -> str | None:
+    """A query for the rows of a raw table below a folder, stored as one file or by day; None without rows."""
+    names = ", ".join(f"`{f.name}`" for f in RAW_SCHEMAS[table].fields)
+    for path, day in ((f"{folder}/{table}.parquet", f"to_date(`{STAMP}`)"), (f"{folder}/{table}", f"`{PARTITION}`")):
+        try:
+            spark.read.parquet(path)
+        except AnalysisException:
+            continue
+        return f"SELECT {names}, {day} AS `{PARTITION}` FROM parquet.`{path}`"
+    return None
+
 
+class TableNames:
+    """The names of the five tables in one namespace.
 
-def raw_table_ddl(namespace: str, table: str, location: str) -> str:
-    return (f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` (\n  {_columns(table, RAW_SCHEMAS[table])},\n"
-            f"  `{PARTITION}` date COMMENT 'UTC day of the run'\n)\nUSING parquet\nPARTITIONED BY (`{PARTITION}`)\n"
-            f"LOCATION {_quote(location)}\nCOMMENT {_quote(TABLE_COMMENTS[table])}\n"
-            f"TBLPROPERTIES ('layer' = {_quote(LAYERS[table])}, 'project' = 'marketsnap')")
+    `raw_roots` are the folders that hold the raw histories (rows of all of them count), and
+    `refined_root` is where the refined tables are published.  Writers call `follow` after a step that
+    may change which files belong to a name: a table's first load or publish, or a compaction.
+    """
 
+    def __init__(self, spark: SparkSession, namespace: str, refined_root: str, *raw_roots: str):
+        self._spark, self._namespace, self._refined_root, self._raw_roots = spark, namespace, refined_root, raw_roots
+        self._current: dict[str, str] = {}
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
 
-def create_tables(spark: SparkSession, namespace: str, raw_root: str, refined_root: str) -> list[str]:
-    """Declare the raw histories (below `raw_root`) and, when published, the refined tables
-    (below `refined_root`) in `namespace`; returns the tables declared."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    declared = []
-    for table in RAW_SCHEMAS:
-        spark.sql(raw_table_ddl(namespace, table, f"{raw_root}/{table}"))
-        declared.append(table)
-    for table, schema in ((ARBITRAGE_TABLE, ARBITRAGE_SCHEMA), (OVERVIEW_TABLE, OVERVIEW_SCHEMA)):
-        if published_version(spark, refined_root, table) is None:
-            continue
+    def _rows(self, table: str) -> tuple[list[str], str | None]:
+        """The columns of a table and a query for its rows, None if it has none yet."""
+        if table in RAW_SCHEMAS:
+            folders = [histories_dir(self._spark, root) for root in self._raw_roots]
+            found = [rows for folder in folders if (rows := _stored_rows(self._spark, folder, table))]
+            return [f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[table].fields] + [f"{PARTITION} date"], " UNION ALL ".join(found)
+        schema, path = REFINED_SCHEMAS[table], f"{self._refined_root}/{table}"
+        columns = [f"{f.name} {f.dataType.simpleString()}" for f in schema.fields]
+        if published_version(self._spark, self._refined_root, table) is None:
+            return columns, None
         names = ", ".join(f"`{f.name}`" for f in schema.fields)
-        path = f"{refined_root}/{table}"
-        cols = ", ".join(f"`{f.name}` COMMENT {_quote(DESCRIPTIONS[table][f.name])}" for f in schema.fields)
-        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{table}` ({cols}) "
-                  f"COMMENT {_quote(TABLE_COMMENTS[table])} "
-                  f"TBLPROPERTIES ('layer' = 'refined', 'project' = 'marketsnap') "
-                  f"AS SELECT {names} FROM parquet.`{path}` "
-                  f"WHERE v = (SELECT max(version) FROM parquet.`{path}/{COMMITS}`)")
-        declared.append(table)
-    return declared
+        return columns, f"SELECT {names} FROM parquet.`{path}` WHERE v = (SELECT max(version) FROM parquet.`{path}/{COMMITS}`)"
+
+    def follow(self, *tables: str) -> None:
+        """Let the names (default: all five) stand for the files that now hold their tables; an absent table is empty."""
+        for table in tables or TABLE_COMMENTS:
+            columns, rows = self._rows(table)
+            if not rows:
+                rows = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in map(str.split, columns))} WHERE false"
+            if rows == self._current.get(table):
+                continue
+            notes = DESCRIPTIONS[table] | {PARTITION: "UTC day of the run"}
+            described = ", ".join(f"`{name}` COMMENT {_quote(notes[name])}" for name, _ in map(str.split, columns))
+            self._spark.sql(f"CREATE OR REPLACE VIEW `{self._namespace}`.`{table}` ({described}) COMMENT {_quote(TABLE_COMMENTS[table])} "
+                            f"TBLPROPERTIES ('layer' = {_quote(LAYERS[table])}, 'project' = 'marketsnap') AS {rows}")
+            self._current[table] = rows
+
+
+def create_tables(spark: SparkSession, namespace: str, refined_root: str, *raw_roots: str) -> TableNames:
+    """Declare the five tables in `namespace`, whether they hold rows yet or not."""
+    names = TableNames(spark, namespace, refined_root, *raw_roots)
+    names.follow()
+    return names

@@ -20,11 +20,17 @@ def test_create_tables_with_comments(spark, scratch):
             append_raw(df.drop("ingest_date"), f"{scratch}/raw/{name}")
     publish_arbitrage(raw, f"{scratch}/refined")
     publish_overview(raw, f"{scratch}/refined")
-    declared = create_tables(spark, "snap_test", f"{scratch}/raw", f"{scratch}/refined")
-    assert len(declared) == 5
-    spark.sql("MSCK REPAIR TABLE snap_test.tb_assets")
+    names = create_tables(spark, "snap_test", f"{scratch}/refined", f"{scratch}/raw")
+    assert len(spark.catalog.listTables("snap_test")) >= 5
     assert spark.table("snap_test.tb_assets").count() == 1
     assert spark.table("snap_test.tb_arbitragem_analitica").first()["vlr_margem_lucro_percentual"] == 1.0
+    later = ts("2024-05-02 12:00:00")
+    append_raw(raw_frame(spark, "tb_assets", [{"id": "b", "processado_em": later}]), f"{scratch}/raw/tb_assets")
+    assert [r["id"] for r in spark.sql("SELECT id FROM snap_test.tb_assets WHERE ingest_date = '2024-05-02'").collect()] == ["b"]
+    append_raw(raw_frame(spark, "tb_assets", [{"id": "b", "processado_em": later}]), f"{scratch}/raw/tb_assets")
+    assert spark.table("snap_test.tb_assets").count() == 3 and spark.table("snap_test.tb_exchanges").count() == 0
+    compact_histories(RawTables.load_present(spark, f"{scratch}/raw"), f"{scratch}/raw", names)
+    assert spark.table("snap_test.tb_assets").count() == 2
     markets[1]["priceQuote"] = "4"
     publish_arbitrage(raw_tables(spark, assets, [], markets), f"{scratch}/refined")
     assert [r["vlr_margem_lucro_percentual"] for r in spark.table("snap_test.tb_arbitragem_analitica").collect()] == [3.0]

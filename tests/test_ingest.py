@@ -9,7 +9,7 @@ from helpers import raw_tables, ts
 from marketsnap.plans.ingest import feed_rows, response_checks
 from marketsnap.plans.load import ingest_all
 from marketsnap.plans.quality import payload_field_drift, payload_quarantine
-from marketsnap.plans.refresh import refresh_run
+from marketsnap.plans.refresh import catch_up_runs, refresh_run
 from marketsnap.schemas import PAYLOAD_SCHEMA
 
 R1 = ts("2025-01-01 12:00:00.100")
@@ -42,10 +42,10 @@ MARKETS_A = [{"exchangeId": "x", "baseId": "alpha", "quoteId": "tether", "priceQ
 
 
 def test_values_become_json_text(spark):
-    p = payloads(spark, [payload(1, "assets", R1, text=body([ASSET]))])
+    p = payloads(spark, [payload(1, "assets", R1, text=body([ASSET | {"name": "true"}]))])
     row = feed_rows(p, "assets").first()
     assert row["id"] == "alpha" and row["rank"] == "1" and row["priceUsd"] == "1.50"
-    assert row["explorer"] == "true" and row["changePercent24Hr"] is None and row["supply"] is None
+    assert row["explorer"] == "True" and row["name"] == "true" and row["changePercent24Hr"] is None and row["supply"] is None
     assert "extra" not in row.asDict()
 
 
@@ -128,12 +128,38 @@ def test_refresh_stops_at_first_gate(spark, scratch):
     assert report["markets_rows"] == 3
 
 
+def test_a_repeated_name_is_one_field_of_a_record(spark):
+    p = payloads(spark, [payload(1, "assets", R1, text='{"data": [{"id": "a", "id": "b"}, {"id": "c"}]}')])
+    assert [r["records"] for r in payload_field_drift(p).where("feed = 'assets' and field = 'id'").collect()] == [2]
+
+
+def test_readers_by_name_follow_a_catch_up(spark, scratch):
+    rows = [payload(1, "assets", R1, text=body([ASSET])), payload(2, "exchanges", R1, text=body([{"exchangeId": "x", "name": "X"}])),
+            payload(3, "markets", R1, text=body(MARKETS_A)),
+            payload(4, "assets", R2, status=500, text="{}"),
+            payload(5, "assets", R3, text=body([ASSET, ASSET])), payload(6, "markets", R3, text=body(MARKETS_A[:1])),
+            payload(7, "assets", R4, text=body([ASSET])), payload(8, "markets", R4, text=body(MARKETS_A))]
+    for name, df in raw_tables(spark).by_name().items():
+        df.drop("ingest_date").write.parquet(f"{scratch}/given/{name}.parquet")
+    found = catch_up_runs(spark, payloads(spark, rows), f"{scratch}/given", f"{scratch}/work", "catch_up_test").collect()
+    state = {(r["run_ts"].replace(tzinfo=None), r["table_name"]): (r["status"], r["rows"]) for r in found}
+    assert len(found) == 20
+    counts = {R1: ("ok", 1, 1, 3, 1, 1), R2: ("FEED_ERROR", 1, 1, 3, 1, 1), R3: ("DQ_ERROR_03", 3, 1, 4, 1, 1), R4: ("ok", 4, 1, 7, 1, 1)}
+    tables = ("tb_assets", "tb_exchanges", "tb_markets", "tb_arbitragem_analitica", "tb_mercado_macro_analitica")
+    assert state == {(run.replace(tzinfo=None), table): (status, n) for run, (status, *rows) in counts.items()
+                     for table, n in zip(tables, rows, strict=True)}
+    newest = {r["table_name"]: str(r["newest"]) for r in found if r["run_ts"].replace(tzinfo=None) == R3.replace(tzinfo=None)}
+    assert (newest["tb_assets"], newest["tb_exchanges"], newest["tb_arbitragem_analitica"]) == (
+        "2025-01-02 12:00:00", "2025-01-01 12:00:00", "2025-01-01 09:00:00")
+
+
 def test_what_counts_as_json(spark):
     # Bodies made up for the test: repeated names, text after the value, elements that are no objects.
     cases = [
         ('{"data": [{"id": "a", "id": "b"}]}', True, 1), ('{"data": []} more', False, 0), ('{"data": []}, 1', False, 0),
         ('{"data": [1, null, {"id": "a"}, "x"]}', True, 1), ("", False, 0), ("null", True, 0), (None, False, 0),
         ("{'data': []}", False, 0), ('{"data": [NaN]}', False, 0), ('{"data": [{"id": "a"', False, 0), ("{}", True, 0),
+        ('{"data": []}] rest', False, 0), ("1], [2", False, 0), ('1}, {"v": 2', False, 0), ('1, "w": 2', False, 0),
     ]
     rows = spark.createDataFrame([(k, "assets", 200, body) for k, (body, _, _) in enumerate(cases)],
                                  "k int, feed string, http_status int, body string")
