@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsnap.llm.frames import column, read_table
+from marketsnap.llm.frames import column, free_name, read_table
 
 # What counts as white space: tab, line feed, vertical tab, form feed, carriage return, space.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -53,14 +53,14 @@ def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", ha
 
     All columns stay as they are.  Of rows that repeat both id and text, one stays.
     """
-    mark = "_kept_hash"
+    mark, digest, own_hash, own_digest, least = (free_name(docs, n) for n in ("kept_hash", "kept_digest", "class_hash", "class_digest", "class_id"))
     keep = text_classes(docs, key, text, hashed).select(
-        F.col("hash128").alias("_hash"), F.col("text_sha256").alias("_digest"), F.col("keep_id").alias("_id"))
+        F.col("hash128").alias(own_hash), F.col("text_sha256").alias(own_digest), F.col("keep_id").alias(least))
     content = normalised(column(text))
-    rows = docs.withColumns({mark: hashed(content), "_kept_digest": F.sha2(content, 256)})
-    kept = rows.join(keep, (F.col(mark) == F.col("_hash")) & (F.col("_kept_digest") == F.col("_digest"))
-                     & column(key).eqNullSafe(F.col("_id")), "left_semi")
-    return kept.dropDuplicates([mark, "_kept_digest"]).select(*[column(c) for c in docs.columns])
+    rows = docs.withColumns({mark: hashed(content), digest: F.sha2(content, 256)})
+    kept = rows.join(keep, (F.col(mark) == F.col(own_hash)) & (F.col(digest) == F.col(own_digest))
+                     & column(key).eqNullSafe(F.col(least)), "left_semi")
+    return kept.dropDuplicates([mark, digest]).select(*[column(c) for c in docs.columns])
 
 
 def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,14 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[column(c) for c in df.columns if c.lower() not in taken])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores after it if df has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """df written below the shared folder and read again: lost executors cost no earlier work."""
     spark = df.sparkSession

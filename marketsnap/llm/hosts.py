@@ -22,7 +22,7 @@ RULES = [
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 ]
-MOST_RULES = 500  # a hand-kept list; it becomes part of the query's plan
+MOST_RULES = 500  # a hand-kept list becomes part of the query's plan; longer ones are given as a table
 
 SURE = 1.645  # standard deviations: one-sided 95 %
 GOOD_ENOUGH = 0.5
@@ -42,7 +42,7 @@ def url_path(url: Column) -> Column:
 def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
     """The longest rule that fits, as struct(rule, verdict), or null."""
     if len(rules) > MOST_RULES:
-        raise ValueError(f"{len(rules)} rules; at most {MOST_RULES} can be part of a plan")
+        raise ValueError(f"{len(rules)} rules; give more than {MOST_RULES} as a table")
     fits = []
     for rule, verdict in sorted(rules, key=lambda r: (-len(r[0]), r)):
         name, slash, rest = rule.partition("/")
@@ -52,6 +52,25 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def looked_up_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """pages (host, path, more) with `fit`, the longest rule that fits, from a table of any length (rule, verdict).
+
+    Each distinct host and path asks for the rules that could fit it: each of its parent hosts with each
+    beginning of its path that is as long as some rule's.
+    """
+    split = rules.select("rule", "verdict", (F.length("rule") - F.length(F.substring_index("rule", "/", 1))).alias("long"))
+    lengths = F.array(*[F.lit(row["long"]) for row in split.select("long").distinct().collect()]).cast("array<int>")  # lengths of paths
+    labels = F.split("host", r"\.")
+    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    begins = F.transform(F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.substr(F.col("path"), F.lit(1), n))
+    asked = pages.select("host", "path").distinct().select(
+        "host", "path", F.explode(F.flatten(F.transform(parents, lambda p: F.transform(begins, lambda b: F.concat(p, b))))).alias("rule"))
+    fit = F.struct("rule", "verdict")
+    found = (asked.join(split, "rule").groupBy("host", "path")
+             .agg(F.min_by(fit, F.struct(-F.length("rule"), F.col("rule"), F.col("verdict"))).alias("fit")))
+    return pages.join(found, ["host", "path"], "left")
+
+
 def _pull(groups: DataFrame, mean: Column) -> float:
     """How many outcomes the prior is worth: from the spread of groups (good, n, and the prior mean)."""
     p = F.col("good") / F.col("n")
@@ -92,15 +111,18 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return found.select("host", "good", "n", "share", F.least(F.lit(1.0), F.col("share") + SURE * error).alias("upper"))
 
 
-def judge_pages(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
-    """page_id, host, path, rule, verdict for each page (page_id, url).
+def judge_pages(pages: DataFrame, rules: list[tuple[str, str]] | DataFrame) -> DataFrame:
+    """page_id, host, path, rule, verdict for each page (page_id, url), by a list or a table (rule, verdict) of rules.
 
     The longest fitting rule decides.  Pages under a rule are also the known outcomes from which
     hosts get their reputation; another page is blocked if its host's share of good pages is
     below one half even at its upper bound.  A null url, or one without `://`, has an empty host.
     """
     read = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    ruled = read.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
+    if isinstance(rules, DataFrame):
+        ruled = looked_up_rules(read, rules)
+    else:
+        ruled = read.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     known = host_reputation(ruled.select("host", (F.col("fit.verdict") == "allow").alias("good")))
     unsafe = known.select("host", (F.col("upper") < GOOD_ENOUGH).alias("unsafe"))
     return ruled.join(unsafe, "host", "left").select(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsnap.llm.frames import add_columns, column, filled, pieces, read_table, share, value_buffers, without
+from marketsnap.llm.frames import add_columns, column, filled, free_name, pieces, read_table, share, value_buffers, without
 
 ORDER = 3
 SAMPLED_DOCS = 1500  # expected number of training texts for each language
@@ -216,6 +216,6 @@ def keep_identified(docs: DataFrame, key: str = "doc_id", least: float = 0.4) ->
     A document goes if its text is null or has no letter, or if no language holds at least
     the share `least` of the likelihood.  The trees learn from the documents' own `lang`.
     """
-    names = ("_language", "_language_share")
+    names = free_name(docs, "language"), free_name(docs, "language_share")
     judged = identify(docs, train(docs, key), names=names)
     return without(judged.where((column(names[0]) != UNDETERMINED) & (column(names[1]) >= least)), *names)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsnap.llm.frames import add_columns, column, filled, lists, pieces, read_table, stored
+from marketsnap.llm.frames import add_columns, column, filled, free_name, lists, pieces, read_table, stored
 from marketsnap.llm.words import mix, shingles, split_words
 
 WIDTH = 5
@@ -329,6 +329,10 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """docs with one document of each class, the one with the smallest id; all columns stay."""
-    gone = classes(docs, key, text).where("not kept").select(F.struct(F.col("id").alias("key"), "copy").alias("_gone")).distinct()
-    return docs.join(gone, _row_name(key, text) == F.col("_gone"), "left_anti")
+    """docs with one document of each class, the one with the smallest id; all columns stay.
+
+    Null and empty texts, texts without words and documents without an id all stay.
+    """
+    name = free_name(docs, "gone")
+    gone = classes(docs, key, text).where("not kept").select(F.struct(F.col("id").alias("key"), "copy").alias(name)).distinct()
+    return docs.join(gone, _row_name(key, text) == F.col(name), "left_anti")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsnap.llm.frames import add_columns, column, lists, read_table, without
+from marketsnap.llm.frames import add_columns, column, free_name, lists, read_table, without
 from marketsnap.llm.words import split_words
 
 WINDOW = 10
@@ -208,6 +208,9 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """docs without those that hold a benchmark passage; all columns stay as they are."""
-    names = ("_n_words", "_matches")
+    """docs without those that hold a benchmark passage; all columns stay as they are.
+
+    Null and empty texts hold none, so they stay.
+    """
+    names = free_name(docs, "n_words"), free_name(docs, "matches")
     return without(find_overlaps(docs, benchmark, names=names).where(F.size(names[1]) == 0), *names)

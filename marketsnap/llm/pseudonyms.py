@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsnap.llm.frames import column, read_table
+from marketsnap.llm.frames import column, free_name, read_table
 
 ROUNDS = 8
 
@@ -142,17 +142,18 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     Null texts stay null with no values changed.  An existing column n_replaced is replaced.
     """
+    found_name, changed_name = free_name(docs, "found"), free_name(docs, "changed")
     content = column(text)
     found = F.coalesce(F.regexp_extract_all(content, F.lit(CANDIDATE), F.lit(0)), F.array().cast("array<string>"))
-    marked = docs.withColumn("_found", found).withColumn(
-        "_changed", F.when(F.size("_found") > 0, F.transform("_found", lambda m: pseudonym(key, m))))
+    marked = docs.withColumn(found_name, found).withColumn(
+        changed_name, F.when(F.size(found_name) > 0, F.transform(found_name, lambda m: pseudonym(key, m))))
     between = F.split(content, CANDIDATE, -1)
-    woven = F.array_join(F.flatten(F.zip_with(between, "_changed", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = F.size(F.filter(F.arrays_zip("_found", "_changed"), lambda p: p["_found"] != p["_changed"]))
+    woven = F.array_join(F.flatten(F.zip_with(between, changed_name, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    changed = F.size(F.filter(F.zip_with(found_name, changed_name, lambda a, b: a != b), lambda other: other))
     return marked.withColumns({
-        text: F.when(F.col("_changed").isNull(), content).otherwise(woven),
-        "n_replaced": F.when(F.col("_changed").isNull(), 0).otherwise(changed),
-    }).drop("_found", "_changed")
+        text: F.when(F.col(changed_name).isNull(), content).otherwise(woven),
+        "n_replaced": F.when(F.col(changed_name).isNull(), 0).otherwise(changed),
+    }).drop(found_name, changed_name)
 
 
 def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:

@@ -200,6 +200,20 @@ def test_hosts_fall_back_on_their_domain(spark):
     assert (rows[200]["host"], rows[200]["path"], rows[200]["rule"]) == ("new.bad.example", "", None)
     assert rows[201]["verdict"] == "allow" and all(rows[i]["host"] == "" for i in (202, 203, 204))
     assert hosts.judge_pages(pages.limit(0), rules).count() == 0
+    many = spark.createDataFrame([*rules, *((f"h{i}.other.example/x{i}", "block") for i in range(1000))], "rule string, verdict string")
+    assert {r["page_id"]: r for r in hosts.judge_pages(pages, many).collect()} == rows
+
+
+def test_extra_columns_with_the_names_of_marks_stay(spark):
+    # Texts made up for the test.
+    names = ["gone", "kept_hash", "kept_digest", "class_id", "n_words", "matches", "language", "language_share", "found", "changed"]
+    docs = spark.createDataFrame([(i, prose(i // 2, 40), "en", *names) for i in range(8)],
+                                 "doc_id bigint, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    items = spark.createDataFrame([("1", prose(0, 40))], "item_id string, text string")
+    for kept, n in ((near.drop_near_duplicates(docs), 4), (exact.drop_duplicates(docs), 4), (overlap.drop_contaminated(docs, items), 6),
+                    (language.keep_identified(docs), 8), (pseudonyms.pseudonymise(docs, "key").drop("n_replaced"), 8)):
+        assert kept.columns == docs.columns
+        assert [tuple(r)[3:] for r in kept.collect()] == [tuple(names)] * n
 
 
 def test_token_files_round_trip(spark, odd, tmp_path):
