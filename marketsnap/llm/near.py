@@ -27,6 +27,7 @@ BANDS = 24
 ROWS = 6  # a pair at the threshold agrees in some band with probability 0.999
 BLOCK_TEXTS, BLOCK_BYTES = 1000, 4 << 20  # texts of one group are compared all with all in blocks of about this size
 COLUMNS = 4096
+FILTER_BITS = 1 << 26  # 8 MB, in bitmaps of 2^15 bits
 
 _NEXT, _PLACE, _COPY, _BAND = (np.uint64(c) for c in (
     0xD1B54A32D192ED03, 0xABC98388FB8FAC03, 0x8CB92BA72F3D8DD7, 0xAEF17502108EF2D9))
@@ -228,6 +229,20 @@ def connected_apart(pairs: DataFrame, alike: DataFrame, texts: DataFrame) -> Dat
             .groupBy("b", "i", "j").applyInArrow(run, alike.schema))
 
 
+def rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `id` is among the distinct ids.
+
+    Bitmaps of hashed ids, FILTER_BITS in all however many ids there are, are sent to the rows
+    first, so that few rows of other ids are moved for the exact join.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    chunk, bit = F.shiftright(spot, 15).alias("chunk"), spot.bitwiseAND(F.lit((1 << 15) - 1))
+    marked = ids.groupBy(chunk).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    maybe = rows.withColumn("chunk", chunk).join(F.broadcast(marked), "chunk").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return maybe.drop("chunk", "bits").join(ids, "id")  # Spark would run a semi join before the filter
+
+
 def _ranked(members: DataFrame) -> DataFrame:
     """The members (band, id) of bands that several share, with each id's rank.
 
@@ -235,7 +250,7 @@ def _ranked(members: DataFrame) -> DataFrame:
     others were copied from outranks its copies and becomes the head of their groups.
     """
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = members.join(sizes, "band")
+    shared = stored(members.join(sizes, "band"), "near-shared")  # most bands have one member, so this is far smaller
     return stored(shared.join(shared.groupBy("id").agg(F.sum("n").alias("rank")), "id"), "near-members")
 
 
@@ -252,16 +267,15 @@ def _compare(ranked: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def links(banded: DataFrame, texts: DataFrame) -> DataFrame:
-    """Similar pairs (a, b) among documents (id, bands).
+    """Similar pairs (a, b) among documents (id, bands), one row for each id.
 
     Documents that share a band are compared with one head of the group.  Those that differ
     from a head are compared with all others of that head.  So any two similar documents that
     share a band are connected, if not always by a pair of their own.
     """
-    ranked = _ranked(banded.select("id", F.explode("bands").alias("band")).distinct())
-    # Written on their own, the ids are small enough for Spark to send them to the texts, up to its broadcast limit.
+    ranked = _ranked(banded.select("id", F.explode(F.array_distinct("bands")).alias("band")))
     grouped = stored(ranked.select("id").distinct(), "near-ids")
-    texts = stored(texts.join(grouped, "id", "left_semi").withColumn("size", F.octet_length("text")), "near-texts")
+    texts = stored(rows_of(texts, grouped).withColumn("size", F.octet_length("text")), "near-texts")
     pairs, alike = _compare(ranked, texts)
     return (alike.union(connected_apart(pairs, alike, texts)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
@@ -308,10 +322,12 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     rows = docs.select(_row_name(key, text).alias("id"), column(text).alias("text"))
     sketched = stored(sketches(rows).select("id", "words_digest", "bands"), "near-sketches")
     unnamed, sketched = sketched.where("id.key is null"), sketched.where("id.key is not null")
-    nodes = sketched.where("words_digest is not null").groupBy("words_digest").agg(F.min("id").alias("node"))
-    named = sketched.join(nodes, "words_digest", "left").withColumn("node", F.coalesce("node", "id"))
-    banded = named.where(F.col("id") == F.col("node")).select("id", "bands").dropDuplicates(["id"])
-    edges = stored(links(banded, rows), "near-links")
+    # The same words give the same bands, so any row of a node may tell them.
+    nodes = stored(sketched.where("words_digest is not null").groupBy("words_digest")
+                   .agg(F.min("id").alias("node"), F.first("bands").alias("bands")), "near-nodes")
+    named = (sketched.select("id", "words_digest").join(nodes.drop("bands"), "words_digest", "left")
+             .withColumn("node", F.coalesce("node", "id")))
+    edges = stored(links(nodes.select(F.col("node").alias("id"), "bands"), rows), "near-links")
     degree = (edges.select("a").union(edges.select("b")).groupBy(F.col("a").alias("node"))
               .agg(F.count(F.lit(1)).alias("links")))
     found = components(edges).withColumnRenamed("id", "node").join(degree, "node")
