@@ -183,8 +183,8 @@ def converted_quote_routes(raw: RawTables) -> DataFrame:
 
 # --- every batch of history -------------------------------------------------------------
 
-def _history_legs(raw: RawTables, seconds: DataFrame | None = None, *more: str) -> DataFrame:
-    """The legs of every asset and assets batch second, with columns `more` of the priced markets."""
+def history_prices(raw: RawTables, seconds: DataFrame | None = None) -> DataFrame:
+    """The dollar markets of every asset and assets batch second, with exchange names as of that second."""
     by = ["batch_second"]
     assets, markets = raw.assets, raw.markets
     if seconds is not None:
@@ -203,8 +203,7 @@ def _history_legs(raw: RawTables, seconds: DataFrame | None = None, *more: str)
     dollars = dollar_markets(markets, by)
     probes = dollars.select("exchange_key", "batch_second").where(F.col("exchange_key").isNotNull()).distinct()
     exchange_names = exchange_names_as_of(raw.exchanges, probes).select("exchange_key", "batch_second", "exchange_name")
-    priced = priced_markets(dollars, names, exchange_names, by, parser(False))
-    return pick_legs(priced, by, *more)
+    return priced_markets(dollars, names, exchange_names, by, parser(False))
 
 
 def arbitrage_history(raw: RawTables, seconds: DataFrame | None = None) -> DataFrame:
@@ -213,7 +212,8 @@ def arbitrage_history(raw: RawTables, seconds: DataFrame | None = None) -> DataF
     Exchange names are as of each second: the newest exchange row stamped before the end
     of the second.  `seconds` (column batch_second, zoned) restricts the batches computed.
     """
-    routes = routes_from_legs(_history_legs(raw, seconds), ["batch_second"], local_wall_time(F.col("batch_second")))
+    legs = pick_legs(history_prices(raw, seconds), ["batch_second"])
+    routes = routes_from_legs(legs, ["batch_second"], local_wall_time(F.col("batch_second")))
     return routes.select(utc_wall("batch_second").alias("batch_second"), *ARBITRAGE_COLUMNS)
 
 
@@ -222,7 +222,8 @@ def keyed_route_history(raw: RawTables) -> DataFrame:
 
     Of markets that tie in price, name and volume, the one with the smallest id is the leg.
     """
-    routes = routes_from_legs(_history_legs(raw, None, "exchange_key"), ["batch_second"], local_wall_time(F.col("batch_second")),
+    legs = pick_legs(history_prices(raw), ["batch_second"], "exchange_key")
+    routes = routes_from_legs(legs, ["batch_second"], local_wall_time(F.col("batch_second")),
                               F.col("buy.exchange_key").alias("buy_key"), F.col("sell.exchange_key").alias("sell_key"))
     return routes.withColumn("batch_second", utc_wall("batch_second"))
 
@@ -440,6 +441,28 @@ ARBITRAGE_HISTORY_SQL = _HISTORY_PAIRS + """
 SELECT * FROM routes
 """
 
+ROUTE_CONFIRMATION_SQL = _HISTORY_PAIRS + """,
+o AS (
+  SELECT j.* FROM j JOIN routes r USING (batch_second, id_moeda)
+  WHERE coalesce(j.nome_corretora NOT IN (r.nome_corretora_compra, r.nome_corretora_venda), true)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_second, id_moeda
+                               ORDER BY preco, nome_corretora NULLS FIRST, volume DESC NULLS LAST) AS low,
+         row_number() OVER (PARTITION BY batch_second, id_moeda
+                            ORDER BY preco DESC, nome_corretora NULLS FIRST, volume DESC NULLS LAST) AS high
+  FROM o
+),
+p AS (SELECT batch_second, id_moeda, median(preco) AS median_price FROM j GROUP BY ALL),
+counted AS (SELECT s AS batch_second, k AS id_moeda, count(*) AS markets FROM m GROUP BY ALL)
+SELECT r.batch_second, r.id_moeda, r.vlr_margem_lucro_percentual AS margin, counted.markets, p.median_price,
+       r.vlr_preco_compra / p.median_price - 1 AS buy_gap, r.vlr_preco_venda / p.median_price - 1 AS sell_gap,
+       CASE WHEN b.nome_corretora <> s.nome_corretora THEN s.preco / b.preco - 1 END AS other_margin
+FROM routes r JOIN p USING (batch_second, id_moeda) JOIN counted USING (batch_second, id_moeda)
+LEFT JOIN ranked b ON b.batch_second = r.batch_second AND b.id_moeda = r.id_moeda AND b.low = 1
+LEFT JOIN ranked s ON s.batch_second = r.batch_second AND s.id_moeda = r.id_moeda AND s.high = 1
+"""
+
 ARBITRAGE_HISTORY_LEGS_SQL = _HISTORY_ROWS + _legs("batch_second", keyed=True) + f"""
 SELECT batch_second, {_ROUTE_COLUMNS}, buy_key, sell_key FROM legs WHERE buy_exchange <> sell_exchange AND buy_price > 0
 """

@@ -20,6 +20,7 @@ from marketsnap.plans import overview as ovw
 from marketsnap.plans import performance as perf
 from marketsnap.plans import quality as qa
 from marketsnap.plans import trading
+from marketsnap.plans.cleaning import write_clean_markets
 from marketsnap.plans.ingest import load_audit
 from marketsnap.plans.load import compact_histories, ingest_feed_rows
 from marketsnap.plans.publish import (
@@ -367,3 +368,19 @@ def triangular_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_decay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trading.route_decay(_raw(spark, tables_dir))
+
+
+def route_confirmation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_dir(spark, "route-prices")
+    arb.history_prices(_raw(spark, tables_dir)).write.parquet(folder)
+    return trading.route_confirmation(spark.read.parquet(folder))
+
+
+def exchange_shortlist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_dir(spark, "exchange-offers")
+    trading.exchange_offers(_raw(spark, tables_dir)).write.parquet(folder)
+    return trading.exchange_shortlist(spark.read.parquet(folder))
+
+
+def clean_market_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_clean_markets(_raw(spark, tables_dir), job_dir(spark, "clean-markets"))

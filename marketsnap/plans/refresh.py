@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from marketsnap.operators.gates import FEED_ERROR, failure_code
 from marketsnap.operators.snapshot import micros_to_datetime
 from marketsnap.plans.arbitrage import ARBITRAGE_ROUTES_SQL
-from marketsnap.plans.ingest import on_newest_run, run_flags
+from marketsnap.plans.ingest import body_elements, on_newest_run, response_checks, run_flags
 from marketsnap.plans.overview import MARKET_OVERVIEW_SQL
 from marketsnap.plans.load import append_feed, record_audit
 from marketsnap.plans.publish import publish_arbitrage, publish_overview
 from marketsnap.schemas import ARBITRAGE_TABLE, FEED_TABLE, OVERVIEW_TABLE, RAW_SCHEMAS, STAMP
 from marketsnap.sinks.catalog import TableNames, create_tables
-from marketsnap.sources.fetch import fetch_run
+from marketsnap.sources.fetch import Fetcher, fetch_in_turn, fetch_run, requested_asset
 from marketsnap.sources.tables import RawTables
 
 # The steps after a load, and the table that each publishes.
@@ -163,3 +163,24 @@ def scheduled_run(spark: SparkSession, fetcher, base_url: str, history: RawTable
     run_ts = dt.datetime.now(dt.timezone.utc) if run_ts is None else run_ts
     landed = fetch_run(spark, fetcher, base_url, run_ts, landing, **limits)
     return refresh_run(spark, landed, history, root, run_ts)
+
+
+def request_outcomes(landed: DataFrame) -> DataFrame:
+    """Per feed, and per asset for markets: responses landed, how many failed, and the records in the others."""
+    usable = F.coalesce("usable", F.lit(False))
+    records = F.when(usable, F.coalesce(F.size(body_elements(F.col("body"))), F.lit(0))).otherwise(0)
+    return (response_checks(landed, count_feeds=())
+            .groupBy("feed", F.when(F.col("feed") == "markets", requested_asset("request_url")).alias("asset_id"))
+            .agg(F.count(F.lit(1)).alias("responses"), F.count_if(~usable).alias("failed"), F.sum(records).alias("records")))
+
+
+def live_run(spark: SparkSession, fetcher: Fetcher, addresses: DataFrame, base_url: str, history: RawTables, landing: str, root: str,
+             run_ts: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fetch a run feed by feed as `fetch_in_turn` does, then load and publish it as `refresh_run` does.
+
+    Returns the outcome of the requests and the run's report.  The run is stamped `run_ts`, by
+    default the current UTC time.
+    """
+    run_ts = dt.datetime.now(dt.timezone.utc) if run_ts is None else run_ts
+    landed = fetch_in_turn(fetcher, addresses, base_url, run_ts, landing)
+    return request_outcomes(landed), refresh_run(spark, landed, history, root, run_ts)

@@ -1,13 +1,16 @@
-"""Whether routes can be traded: loops within one exchange, and margins one batch later."""
+"""Whether routes can be traded: loops within one exchange, margins one batch later, prices that other markets
+confirm, and the exchanges that open the largest margins."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsnap.functions import DOLLAR_QUOTES, batch_second_utc, is_dollar_quote, norm_key, num
+from marketsnap.functions import DOLLAR_QUOTES, batch_second_utc, is_dollar_quote, local_wall_time, norm_key, num, utc_wall
+from marketsnap.operators.routes import pick_legs, routes_from_legs
 from marketsnap.plans import sqltext as q
 from marketsnap.plans.arbitrage import ARBITRAGE_HISTORY_LEGS_SQL, keyed_route_history
+from marketsnap.plans.markets import batch_medians
 from marketsnap.schemas import STAMP
 from marketsnap.sources.tables import RawTables
 
@@ -65,6 +68,73 @@ def route_decay(raw: RawTables) -> DataFrame:
                     margin.alias("later_margin")))
 
 
+def route_confirmation(prices: DataFrame) -> DataFrame:
+    """Each historic route with the gaps of its two prices to the asset's median, and the margin without its exchanges.
+
+    `prices` are the rows of `history_prices`, read three times, so write them first.  A wrong quote
+    shows as a large gap beside a small or missing `other_margin`.
+    """
+    of = ["batch_second", "id_moeda"]
+
+    def routes(rows: DataFrame) -> DataFrame:
+        return routes_from_legs(pick_legs(rows, ["batch_second"]), ["batch_second"], local_wall_time(F.col("batch_second")))
+
+    found = routes(prices).select(
+        *of, F.col("vlr_margem_lucro_percentual").alias("margin"), F.col("vlr_preco_compra").alias("buy"), F.col("vlr_preco_venda").alias("sell"),
+        F.array("nome_corretora_compra", "nome_corretora_venda").alias("own"))
+    others = prices.join(found.select(*of, "own"), of).where(~F.coalesce(F.array_contains("own", F.col("nome_corretora")), F.lit(False)))
+    # An asset with a route has no price that is missing or not above 0.
+    medians = batch_medians(prices.where("preco > 0").withColumnRenamed("preco", "price"), tuple(of))
+    return (found.join(medians, of)
+            .join(routes(others).select(*of, F.col("vlr_margem_lucro_percentual").alias("other_margin")), of, "left")
+            .select(utc_wall("batch_second").alias("batch_second"), "id_moeda", "margin", "markets", F.col("median").alias("median_price"),
+                    (F.col("buy") / F.col("median") - 1.0).alias("buy_gap"), (F.col("sell") / F.col("median") - 1.0).alias("sell_gap"),
+                    "other_margin"))
+
+
+def exchange_offers(raw: RawTables) -> DataFrame:
+    """Per batch and asset, the lowest and highest dollar price of each exchange, as an array `offers`.
+
+    An array has at most one entry for each exchange, however many market rows there are.
+    """
+    of = ["batch_second", "asset_key"]
+    rows = (raw.markets.where(is_dollar_quote("quoteId"))
+            .select(batch_second_utc(STAMP).alias("batch_second"), norm_key("baseId").alias("asset_key"),
+                    norm_key("exchangeId").alias("exchange_key"), num("priceQuote").alias("price"))
+            .where((F.col("price") > 0) & F.col("asset_key").isNotNull() & F.col("exchange_key").isNotNull()))
+    return (rows.groupBy(*of, "exchange_key").agg(F.min("price").alias("low"), F.max("price").alias("high"))
+            .groupBy(*of).agg(F.collect_list(F.struct("exchange_key", "low", "high")).alias("offers")))
+
+
+def exchange_shortlist(offers: DataFrame, n: int = 10) -> DataFrame:
+    """The n exchanges to trade on, each the one that adds the most margin to those before it.
+
+    `offers` are the rows of `exchange_offers`, read once for each position, so write them first.  A
+    batch and asset counts with its best margin between two of the chosen exchanges.  The first
+    exchange is the one that offers the most assets over all batches.  Ties go to the smaller key.
+    """
+    chosen, total, rows = [], 0.0, []
+    while len(rows) < n:
+        inside = F.filter("offers", lambda o: o["exchange_key"].isin(chosen))
+        ratios = F.transform(inside, lambda buy: F.array_max(F.transform(
+            F.filter(inside, lambda sell: sell["exchange_key"] != buy["exchange_key"]), lambda sell: sell["high"] / buy["low"])))
+        entries = offers.select(
+            F.greatest(F.lit(1.0), F.array_max(ratios)).alias("best"),
+            F.array_min(F.transform(inside, lambda o: o["low"])).alias("low"), F.array_max(F.transform(inside, lambda o: o["high"])).alias("high"),
+            F.explode(F.filter("offers", lambda o: ~o["exchange_key"].isin(chosen))).alias("new"))
+        added = F.greatest("best", F.col("new.high") / F.col("low"), F.col("high") / F.col("new.low")) - F.col("best")
+        gain = F.sum(added) if chosen else F.count(F.lit(1)).cast("double")
+        # Sums differ in their last digits with the order of rows, which must not decide a tie.
+        top = (entries.groupBy("new.exchange_key").agg(gain.alias("gain"))
+               .orderBy(F.round("gain", 9).desc(), "exchange_key").first())
+        if top is None:
+            break
+        total += top["gain"] if chosen else 0.0
+        chosen.append(top["exchange_key"])
+        rows.append((len(chosen), top["exchange_key"], total))
+    return offers.sparkSession.createDataFrame(rows, "position int, exchange_key string, total_margin double")
+
+
 # --- the same results as SQL (DuckDB) ---------------------------------------------------
 
 def _currency(x: str) -> str:

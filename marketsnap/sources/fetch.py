@@ -19,11 +19,11 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsnap.functions import norm_key
-from marketsnap.plans.ingest import feed_rows
+from marketsnap.plans.ingest import feed_rows, run_flags
 from marketsnap.schemas import PAYLOAD_SCHEMA
 
 REQUEST_SCHEMA = "feed string, request_url string, run_ts timestamp, asset_id string"
@@ -57,21 +57,29 @@ def markets_requests(assets_responses: DataFrame, base_url: str, markets_limit:
     return ids.select(F.lit("markets").alias("feed"), url.alias("request_url"), "run_ts", "asset_id")
 
 
-def http_fetcher(token: str | None = None, timeout: float = 30.0, partitions: int = 8) -> Fetcher:
+def requested_asset(url: str) -> Column:
+    """The asset id that a markets URL asks for; null if it names none."""
+    return F.when(F.col(url).rlike("[?&]baseId="), F.try_url_decode(F.regexp_extract(url, r"[?&]baseId=([^&]*)", 1)))
+
+
+def http_fetcher(token: str | None = None, timeout: float = 30.0, partitions: int = 8,
+                 opener: Callable[[], urllib.request.OpenerDirector] = urllib.request.build_opener) -> Fetcher:
     """Fetch over HTTP on executors.  The token travels in the task closure only (never in a
     column, a URL or a plan); every request has a timeout; non-200 answers are kept, and a
     connection cut off midway counts as one without an answer.  `partitions` is the number of
-    requests under way at a time."""
+    requests under way at a time.  `opener` is called once in each task and makes what opens the URLs,
+    for proxies, cookies or handlers of one's own."""
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         headers = {"Authorization": f"Bearer {token}"} if token else {}
+        director = opener()
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
                 status, body = None, None
                 try:
                     req = urllib.request.Request(row.request_url, headers=headers)
-                    with urllib.request.urlopen(req, timeout=timeout) as resp:
+                    with director.open(req, timeout=timeout) as resp:
                         # Non-HTTP sources (file: URLs of a local mirror) carry no status.
                         status = getattr(resp, "status", None) or 200
                         body = resp.read().decode("utf-8", errors="replace")
@@ -107,6 +115,36 @@ def replay_fetcher(landed: DataFrame) -> Fetcher:
     return fetch
 
 
+def land(responses: DataFrame, landing: str) -> DataFrame:
+    """Write responses below `landing`; returns all that is landed there."""
+    out = responses.select(
+        F.xxhash64("run_ts", "request_url", "fetched_at").alias("payload_id"),
+        "feed", "request_url", "http_status", "fetched_at", "run_ts", "body")
+    out.write.mode("append").parquet(landing)
+    return responses.sparkSession.read.schema(PAYLOAD_SCHEMA).parquet(landing)
+
+
+def fetch_in_turn(fetcher: Fetcher, addresses: DataFrame, base_url: str, run_ts: dt.datetime, landing: str) -> DataFrame:
+    """Fetch one run feed by feed from the API's addresses (feed, request_url); returns its landed responses.
+
+    A failed assets or exchanges response ends the run before the next feed.  Each asset found is
+    requested at every markets address that names it, else at its usual address below `base_url`,
+    however many assets there are.
+    """
+    known = addresses.select("feed", "request_url").distinct()
+    for feed in ("assets", "exchanges"):
+        requests = known.where(F.col("feed") == feed).select(
+            "feed", "request_url", F.lit(run_ts).alias("run_ts"), F.lit(None).cast("string").alias("asset_id"))
+        landed = land(fetcher(requests), landing).where(F.col("run_ts") == F.lit(run_ts))
+        if not run_flags(landed).where(f"{feed}_failed").isEmpty():
+            return landed
+    usual = markets_requests(landed.where("feed = 'assets'"), base_url, None)
+    named = known.where("feed = 'markets'").select(requested_asset("request_url").alias("asset_id"), F.col("request_url").alias("address"))
+    requests = usual.join(named, "asset_id", "left").select(
+        "feed", F.coalesce("address", "request_url").alias("request_url"), "run_ts", "asset_id")
+    return land(fetcher(requests), landing).where(F.col("run_ts") == F.lit(run_ts))
+
+
 def fetch_run(spark: SparkSession, fetcher: Fetcher, base_url: str, run_ts: dt.datetime,
               landing: str, markets_limit: int | None = 10, assets_limit: int | None = 20,
               exchanges_limit: int | None = 150) -> DataFrame:
@@ -117,14 +155,6 @@ def fetch_run(spark: SparkSession, fetcher: Fetcher, base_url: str, run_ts: dt.d
     Responses are written before they are used: the markets requests are built from the
     landed assets responses, so a retried task never changes which ids are requested.
     """
-    def land(responses: DataFrame) -> DataFrame:
-        out = responses.select(
-            F.xxhash64("run_ts", "request_url", "fetched_at").alias("payload_id"),
-            "feed", "request_url", "http_status", "fetched_at", "run_ts", "body")
-        out.write.mode("append").parquet(landing)
-        return spark.read.schema(PAYLOAD_SCHEMA).parquet(landing)
-
-    first = land(fetcher(feed_requests(spark, base_url, run_ts, assets_limit, exchanges_limit)))
+    first = land(fetcher(feed_requests(spark, base_url, run_ts, assets_limit, exchanges_limit)), landing)
     assets = first.where((F.col("feed") == "assets") & (F.col("run_ts") == F.lit(run_ts)))
-    land(fetcher(markets_requests(assets, base_url, markets_limit)))
-    return spark.read.schema(PAYLOAD_SCHEMA).parquet(landing).where(F.col("run_ts") == F.lit(run_ts))
+    return land(fetcher(markets_requests(assets, base_url, markets_limit)), landing).where(F.col("run_ts") == F.lit(run_ts))

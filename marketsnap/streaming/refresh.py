@@ -8,7 +8,7 @@ the checkpoint neither loses nor repeats rows.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsnap.functions import batch_second, hours_between
@@ -132,17 +132,23 @@ def lateness_report(meta: DataFrame) -> DataFrame:
     """Responses that arrived after a newer run had already arrived.
 
     newest_seen(P) is the greatest run_ts among responses fetched strictly before P.  It is
-    a prefix maximum over fetch time, computed in two levels: per fetch day (a window per
-    day) and across days (one row per day, so the ordered scan over days stays small).
+    a prefix maximum over fetch time, computed in three levels: among the responses of one
+    second, among the seconds of a day (one row each), and across days (one row each).
     """
     rows = meta.select("payload_id", "feed", "run_ts", "fetched_at",
-                       F.to_date("fetched_at").alias("day"), F.unix_micros("fetched_at").alias("f"))
-    within = F.max("run_ts").over(Window.partitionBy("day").orderBy("f").rangeBetween(Window.unboundedPreceding, -1))
-    days = rows.groupBy("day").agg(F.max("run_ts").alias("day_max"))
-    before = days.select("day", F.max("day_max").over(
-        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("before_day"))
-    seen = rows.withColumn("within_day", within).join(before, "day", "left")
-    newest = F.greatest(F.col("within_day"), F.col("before_day"))
+                       F.to_date("fetched_at").alias("day"), F.date_trunc("second", "fetched_at").alias("second"),
+                       F.unix_micros("fetched_at").alias("f"))
+    within = F.max("run_ts").over(Window.partitionBy("second").orderBy("f").rangeBetween(Window.unboundedPreceding, -1))
+    seconds = rows.groupBy("day", "second").agg(F.max("run_ts").alias("newest"))
+    days = seconds.groupBy("day").agg(F.max("newest").alias("newest"))
+
+    def earlier(window: Window) -> Column:
+        return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    before = (seconds.select("day", "second", earlier(Window.partitionBy("day").orderBy("second")).alias("before_second"))
+              .join(days.select("day", earlier(Window.orderBy("day")).alias("before_day")), "day").drop("day"))
+    seen = rows.withColumn("within_second", within).join(before, "second")
+    newest = F.greatest("within_second", "before_second", "before_day")
     return (seen.withColumn("newest_seen", newest)
             .where(F.col("run_ts") < F.col("newest_seen"))
             .select("payload_id", "feed", "run_ts", "fetched_at", "newest_seen",
