@@ -128,10 +128,14 @@ def feed_rows(payloads: DataFrame, feed: str, flags: DataFrame | None = None) ->
     allowed = flags.where(F.col(feed)).select("run_ts")
     # In a run that loads this feed every status-200 body of it is JSON (otherwise the run
     # flags would stop it), so the status alone picks the bodies to parse.
+    return record_rows(payloads.where((F.col("feed") == feed) & (F.col("http_status") == 200))
+                       .join(allowed, "run_ts", "left_semi"), feed)
+
+
+def record_rows(payloads: DataFrame, feed: str) -> DataFrame:
+    """The raw rows of one feed's JSON responses, one for each record."""
     records = (
-        payloads.where((F.col("feed") == feed) & (F.col("http_status") == 200))
-        .join(allowed, "run_ts", "left_semi")
-        .select("run_ts", F.explode(body_elements(F.col("body"))).alias("element"))
+        payloads.select("run_ts", F.explode(body_elements(F.col("body"))).alias("element"))
         .select("run_ts", "element", element_record(F.col("element")).alias("rec")).where(F.col("rec").isNotNull())
     )
     schema = RAW_SCHEMAS[FEED_TABLE[feed]]
@@ -245,6 +249,20 @@ def on_ingested(sql: str) -> str:
     return INGESTED_CTES + union + ",\n" + body[len("WITH "):]
 
 
+# Per run and raw table: rows stamped with the run, given or loaded, and the records of its newest good responses.
+RELOAD_RUNS_SQL = INGESTED_CTES + """,
+taken AS (
+  SELECT * FROM c WHERE usable AND n_records > 0 AND run_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_ts, feed, request_url ORDER BY fetched_at DESC NULLS LAST, payload_id DESC) = 1
+),
+after AS (SELECT run_ts, 'tb_' || feed AS table_name, CAST(sum(n_records) AS BIGINT) AS n FROM taken GROUP BY 1, 2),
+stamps AS (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, processado_em FROM {t} UNION ALL SELECT '{t}', processado_em FROM ingested_{feed}"
+    for feed, t in FEED_TABLE.items()) + """)
+SELECT run_ts, after.table_name, count(stamps.processado_em) AS rows_before, any_value(n) AS rows_after
+FROM after LEFT JOIN stamps ON stamps.table_name = after.table_name AND stamps.processado_em = run_ts GROUP BY 1, 2
+"""
+
 LOAD_AUDIT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS table_name, date_trunc('second', processado_em AT TIME ZONE 'UTC') AS batch_second,
        CAST(date_trunc('second', processado_em AT TIME ZONE 'UTC') AS DATE) AS ingest_date,

@@ -21,15 +21,17 @@ from marketsnap.plans import performance as perf
 from marketsnap.plans import quality as qa
 from marketsnap.plans import trading
 from marketsnap.plans.cleaning import write_clean_markets
+from marketsnap.plans.consensus import consensus_values
+from marketsnap.plans.forecast import margin_forecast
 from marketsnap.plans.ingest import load_audit
-from marketsnap.plans.load import compact_histories, ingest_feed_rows
+from marketsnap.plans.load import compact_histories, ingest_all, ingest_feed_rows, reload_runs
 from marketsnap.plans.publish import (
     publish_arbitrage,
     publish_overview,
     published_arbitrage,
     published_overview,
 )
-from marketsnap.plans.refresh import catch_up_runs, refresh_run
+from marketsnap.plans.refresh import catch_up_runs, refresh_run, republish
 from marketsnap.schemas import ARBITRAGE_LAYOUT, ARBITRAGE_SCHEMA, ARBITRAGE_TABLE, PARTITION, RAW_SCHEMAS
 from marketsnap.session import configure, job_dir
 from marketsnap.sinks.tables import publish_snapshot, read_published, write_partitioned
@@ -348,6 +350,15 @@ def catch_up_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.sql(f"DROP NAMESPACE IF EXISTS `{namespace}` CASCADE")
 
 
+def reload_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landed responses, heal their runs from the newest good ones, and publish from the healed tables."""
+    payloads, root = _payloads(spark, tables_dir), job_dir(spark, "reload")
+    ingest_all(spark, payloads, root)
+    report = reload_runs(payloads, _raw(spark, tables_dir).plus(RawTables.load_present(spark, root)), root)
+    republish(RawTables.load_present(spark, root), root)
+    return report
+
+
 # --- performance and trading --------------------------------------------------------------
 
 def market_index_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,6 +373,14 @@ def implied_quote_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mkt.implied_quote_values(_raw(spark, tables_dir))
 
 
+def consensus_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return consensus_values(_raw(spark, tables_dir))
+
+
+def margin_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return margin_forecast(_raw(spark, tables_dir).assets, arbitrage_history_job(spark, tables_dir))
+
+
 def triangular_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trading.triangular_routes(_raw(spark, tables_dir))
 

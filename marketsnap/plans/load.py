@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsnap.plans.ingest import feed_rows, run_flags
+from marketsnap.plans.ingest import feed_rows, record_rows, response_checks, run_flags
 from marketsnap.plans.quality import compacted
 from marketsnap.schemas import FEED_TABLE, PARTITION, RAW_SCHEMAS, STAMP
 from marketsnap.sinks.catalog import TableNames
@@ -76,13 +76,57 @@ def compact_histories(raw: RawTables, root: str, names: TableNames | None = None
     contents, never a mix.  Rows loaded while this runs are not in the new version, so run it
     between loads.  `names` then stand for the new version, too.  Returns its folder.
     """
-    spark = raw.assets.sparkSession
+    return replace_histories({name: compacted(df, name) for name, df in raw.by_name().items()}, root, names)
+
+
+def replace_histories(tables: dict[str, DataFrame], root: str, names: TableNames | None = None) -> str:
+    """Write the three histories as a new version, then let readers and loads below `root` follow it."""
+    spark = tables["tb_assets"].sparkSession
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     target = f"{root}/v={version}"
-    for name, df in raw.by_name().items():
-        rows = day_layout(compacted(df, name).withColumn(PARTITION, F.to_date(STAMP)))
+    for name, df in tables.items():
+        rows = day_layout(df.withColumn(PARTITION, F.to_date(STAMP)))
         rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{target}/{name}")
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{root}/{COMPACTIONS}")
     if names is not None:
         names.follow()
     return target
+
+
+# --- reloading ----------------------------------------------------------------------------
+
+def newest_good_responses(payloads: DataFrame) -> DataFrame:
+    """Of each request of a run, the response fetched last among those that hold records."""
+    good = response_checks(payloads).where("usable AND n_records > 0 AND run_ts IS NOT NULL")
+    newest = F.max_by("body", F.struct("fetched_at", "payload_id", F.xxhash64("body")))
+    return good.groupBy("run_ts", "feed", "request_url").agg(newest.alias("body"))
+
+
+def reload_runs(payloads: DataFrame, raw: RawTables, root: str, names: TableNames | None = None) -> DataFrame:
+    """Replace every landed run in the histories by its newest good responses.
+
+    A run's rows in a table are those stamped exactly with it; a table keeps them if no response of its
+    feed is good.  This undoes repeated and partial loads, and a failed response blocks no others.
+    The histories are written anew as a whole and switched as by `compact_histories`, so this is a
+    repair for once in a while, between loads.  Returns run_ts, table_name, rows_before and
+    rows_after.  Doing it again changes nothing.
+    """
+    spark = payloads.sparkSession
+    folder = f"{root}/_reloads/{uuid.uuid4().hex}"
+    healed = {}
+    for feed, table in FEED_TABLE.items():
+        history = raw.by_name()[table]
+        record_rows(newest_good_responses(payloads.where(F.col("feed") == feed)), feed).write.parquet(f"{folder}/{table}")
+        rows = spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{folder}/{table}")
+        after = rows.groupBy(STAMP).agg(F.count(F.lit(1)).alias("rows_after"))
+        before = history.groupBy(STAMP).agg(F.count(F.lit(1)).alias("rows_before"))
+        report = f"{folder}/report/table_name={table}"
+        after.join(before, STAMP, "left").select(
+            F.col(STAMP).alias("run_ts"), F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "rows_after").coalesce(1).write.parquet(report)
+        # Written, the list of runs has a known size, by which Spark decides whether to broadcast it.
+        runs = spark.read.schema("run_ts timestamp").parquet(report)
+        kept = history.select(*rows.columns).join(runs, F.col(STAMP) == F.col("run_ts"), "left_anti")
+        healed[table] = kept.unionByName(rows)
+    replace_histories(healed, root, names)
+    return (spark.read.schema("run_ts timestamp, rows_before bigint, rows_after bigint, table_name string").parquet(f"{folder}/report")
+            .select("run_ts", "table_name", "rows_before", "rows_after"))

@@ -89,6 +89,18 @@ def refresh_run(spark: SparkSession, payloads: DataFrame, history: RawTables, ro
     return report("ok")
 
 
+def republish(raw: RawTables, root: str, names: TableNames | None = None) -> None:
+    """Publish arbitrage, then overview; a table that fails its gate or holds a bad number stays as it was."""
+    for step, publish in PUBLISHES:
+        try:
+            publish(raw, root)
+        except Exception as exc:
+            if failure_code(exc) is None:
+                raise
+        if names is not None:
+            names.follow(REFINED[step])
+
+
 STATE_SCHEMA = "run_ts timestamp, table_name string, status string, rows bigint, newest timestamp_ntz"
 
 
@@ -102,13 +114,7 @@ def catch_up_runs(spark: SparkSession, payloads: DataFrame, history_root: str, r
     """
     history = RawTables.load(spark, history_root)
     names = create_tables(spark, namespace, root, history_root, root)
-    for step, publish in PUBLISHES:
-        try:
-            publish(history, root)
-        except Exception as exc:
-            if failure_code(exc) is None:
-                raise
-        names.follow(REFINED[step])
+    republish(history, root, names)
     read = " UNION ALL ".join(
         f"SELECT '{table}' AS table_name, count(*) AS rows, {newest} AS newest FROM `{namespace}`.`{table}`"
         for table, newest in [*((raw, f"CAST(date_trunc('second', max({STAMP})) AS timestamp_ntz)") for raw in RAW_SCHEMAS),
