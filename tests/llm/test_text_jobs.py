@@ -189,6 +189,28 @@ def test_pseudonyms_keep_format_and_links(spark, odd):
     assert pseudonyms.pseudonymise(odd, "key").where("n_replaced > 0").count() == 0
 
 
+def test_pseudonyms_of_other_formats(spark):
+    # Numbers and addresses made up for the test, or given as examples by their standards.
+    texts = ["31/12/1980", "12/31/1980", "+33 1 23 45 67 89", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "123-45-6789",
+             "2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8a2e:370:7334", "BE68 5390 0754 7034 12", "ID12 4111 1111 1111 1111"]
+    stay = ["12:30:45", "std::vector", "DE88 3704 0044 0532 0130 00", "000-12-3456", "+5 10", "31/02/1980", "::", "1:2:3:4:5:6:7:8:9"]
+    docs = spark.createDataFrame([(i, f"on {x}, twice {x}.") for i, x in enumerate(texts + stay)], "doc_id bigint, text string")
+    made = pseudonyms.pseudonymise(docs, "hidden-key")
+    assert "hidden-key" not in made._jdf.queryExecution().toString()
+    rows = {r["doc_id"]: r for r in made.collect()}
+    found = []
+    for i, x in enumerate(texts + stay):
+        one, two = re.fullmatch(r"on (.*), twice (.*)\.", rows[i]["text"]).groups()
+        assert one == two and (one != x) == (x in texts) and rows[i]["n_replaced"] == 2 * (x in texts), (x, one)
+        found.append(one)
+    assert int(found[0][:2]) > 12 >= int(found[1][:2]) and re.fullmatch(r"\+33 \d( \d\d){4}", found[2])
+    for account in (found[3], found[4], found[8][:-3]):
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert found[4][4:8] == "WEST" and found[8].endswith(" 12") and found[9].startswith("ID12 ")
+    assert found[6] == found[7] and re.fullmatch(r"2001:db8(:[0-9a-f]{1,4}){6}", found[6])
+
+
 def test_hosts_fall_back_on_their_domain(spark):
     urls = [(i, f"http://h{i % 4}.bad.example/{i}") for i in range(80)] + [(i, f"http://w.good.example/{i}") for i in range(80, 160)]
     urls += [(200, "HTTP://New.BAD.example?x"), (201, "http://new.good.example/y#z"), (202, None), (203, "no url"), (204, "http://")]
