@@ -8,18 +8,22 @@ many documents as were marked poor.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsnap.llm.frames import add_columns, column, lists, read_table, share, stored, value_buffers
+from marketsnap.llm.frames import add_columns, column, lists, read_table, stored, value_buffers
 from marketsnap.llm.language import fold
 from marketsnap.llm.words import shingles, split_words
 
-MARKED_DOCS = 20_000  # expected number of marked documents that the ranking learns from
-RIVALS = 8            # good documents that each poor one is compared with
-ACCEPTED = 0.3        # score at the threshold
+RIVALS = 8       # good documents that each poor one is compared with, at least
+BLOCK = 2_000    # marked documents that are compared among each other
+FEWEST = 50      # expected number of good and of poor documents in a block, at least
+RANKS = 10_000   # precision of the quantiles that enclose the threshold
+ACCEPTED = 0.3   # score at the threshold
 
 # Kinds of bytes whose shares are features.
 KINDS = np.full(256, 7, np.int64)
@@ -62,48 +66,101 @@ def with_features(docs: DataFrame, text: str = "text") -> DataFrame:
     return add_columns(docs, text, lambda: compute, "features array<double>")
 
 
-def rank_pairs(good: np.ndarray, poor: np.ndarray, steps: int = 25, hold: float = 1.0) -> np.ndarray:
-    """Weights under which good rows (features) beat poor ones: logistic loss on feature differences."""
-    rivals = (np.arange(len(poor) * RIVALS) * 7919) % len(good)
-    difference = good[rivals] - np.repeat(poor, RIVALS, axis=0)
-    weights = np.zeros(good.shape[1])
-    for _ in range(steps):  # Newton's method
-        lose = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ lose - hold * weights
-        bend = (difference * (lose * (1 - lose))[:, None]).T @ difference + hold * np.eye(len(weights))
-        weights += np.linalg.solve(bend, slope)
+def expanded(plain: np.ndarray, middle: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Scaled features and their squares."""
+    scaled = np.clip((plain - middle) / spread, -6, 6)
+    return np.hstack([scaled, scaled ** 2])
+
+
+def marked_pairs(known: DataFrame, counts: dict[int, int], middle: np.ndarray, spread: np.ndarray) -> DataFrame:
+    """`difference` of the scaled features for pairs of a good and a poor document.
+
+    known has `mark` (a hash of the key), features and quality.  Every one of its documents is in a pair; poor ones have
+    RIVALS rivals or more.  Pairs are made within blocks of about BLOCK documents; the rarer kind goes to as many
+    blocks as it takes for each to have some.
+    """
+    blocks = -(-sum(counts.values()) // BLOCK)
+    good, poor = (min(blocks, -(-FEWEST * blocks // counts[kind])) for kind in (1, 0))
+    copies = F.sequence(F.lit(0), F.when(F.col("quality") == 1, good).otherwise(poor) - 1)
+    dealt = known.withColumn("block", F.explode(F.transform(copies, lambda i: F.pmod(F.col("mark") + i, F.lit(blocks)))))
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("mark")
+        rows = expanded(np.array(block["features"].to_pylist()), middle, spread)
+        is_good = block["quality"].to_numpy() == 1
+        good, poor = rows[is_good], rows[~is_good]
+        made = np.zeros((0, rows.shape[1]))
+        if len(good) and len(poor):
+            rivals = np.arange(len(poor) * RIVALS) * 7919 % len(good)
+            made = np.vstack([good[rivals] - np.repeat(poor, RIVALS, axis=0), good - poor[np.arange(len(good)) * 7919 % len(poor)]])
+        return pa.table({"difference": lists(np.full(len(made), rows.shape[1]), pa.array(made.ravel()))})
+
+    return dealt.groupBy("block").applyInArrow(compare, "difference array<double>")
+
+
+def rank_pairs(pairs: DataFrame, steps: int = 25, hold: float = 1.0) -> np.ndarray:
+    """Weights under which good documents beat poor ones: logistic loss on all feature differences.
+
+    Each of Newton's steps is one pass over the pairs, which returns one row of sums for each task.
+    """
+    size = 2 * FEATURES
+    weights = np.zeros(size)
+    for _ in range(steps):
+        def sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            slope, bend = np.zeros(size), np.zeros((size, size))
+            for batch in batches:
+                difference = batch.column(0).flatten().to_numpy().reshape(-1, size)
+                lose = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
+                slope += difference.T @ lose
+                bend += (difference * (lose * (1 - lose))[:, None]).T @ difference
+            yield pa.RecordBatch.from_arrays([lists(np.array([size * (size + 1)]), pa.array(np.vstack([slope, bend]).ravel()))], ["sums"])
+
+        total = np.sum([row["sums"] for row in pairs.mapInArrow(sums, "sums array<double>").collect()], axis=0).reshape(-1, size)
+        change = np.linalg.solve(total[1:] + hold * np.eye(size), total[0] - hold * weights)
+        weights = weights + change
+        if np.abs(change).max() < 1e-9:
+            break
     return weights
 
 
+def exact_quantile(values: DataFrame, part: float) -> float:
+    """The quantile of the column `value`, between two neighbours in proportion.
+
+    Two approximate quantiles enclose it; only the values between them are put in order.
+    """
+    near = [max(0.0, part - 2 / RANKS), min(1.0, part + 2 / RANKS)]
+    low, high = values.agg(F.percentile_approx("value", near, RANKS)).first()[0]
+    n, before = values.agg(F.count("value"), F.count_if(F.col("value") < low)).first()
+    inside = values.where(F.col("value").between(low, high)).groupBy("value").count().orderBy("value").toPandas()
+    at = (n - 1) * part
+    found = np.searchsorted(before + inside["count"].cumsum(), [np.floor(at), np.ceil(at)], "right")
+    below, above = inside["value"].to_numpy()[np.minimum(found, len(inside) - 1)]
+    return float(below + (above - below) * (at - np.floor(at)))
+
+
 def quality_scores(featured: DataFrame, marked: DataFrame, key: str = "doc_id") -> DataFrame:
     """featured with `score` (0 to 1) and `predicted` (1 from the threshold on).
 
-    marked has the key and quality (1 good, 0 poor; others are left out).  About MARKED_DOCS
-    of them, chosen by a hash of the key, are learned from.  Without both kinds of marks, every
-    document scores 0.5.
+    marked has the key and quality (1 good, 0 poor; others are left out); all of them are learned
+    from.  Without both kinds of marks, every document scores 0.5.
     """
-    sample = marked.where(F.col("quality").isin(0, 1))
-    size = sample.count()
-    sample = sample.where(share(column(key)) <= min(1.0, MARKED_DOCS / max(size, 1))).select(key, "quality")
-    rows = featured.select(key, "features").join(sample, key).orderBy(key).select("features", "quality").toPandas()
-    if rows["quality"].nunique() < 2:
+    marks = marked.where(F.col("quality").isin(0, 1)).select(key, "quality")
+    known = stored(featured.select(key, "features").join(marks, key)
+                   .select(F.xxhash64(column(key)).alias("mark"), "features", F.col("quality").cast("int").alias("quality")), "marked-features")
+    counts = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
+    if len(counts) < 2:
         return featured.withColumns({"score": F.lit(0.5), "predicted": F.lit(1)})
-    plain, quality = np.array(rows["features"].tolist()), rows["quality"].to_numpy()
-    middle, spread = plain.mean(0), plain.std(0) + 1e-6
-
-    def expanded(x: np.ndarray) -> np.ndarray:
-        scaled = np.clip((x - middle) / spread, -6, 6)
-        return np.hstack([scaled, scaled ** 2])
-
-    known = expanded(plain)
-    weights = rank_pairs(known[quality == 1], known[quality == 0])
-    threshold = float(np.quantile(known @ weights, (quality == 0).mean()))
-    scaled = [F.greatest(F.lit(-6.0), F.least(F.lit(6.0), (F.get("features", F.lit(k)) - float(middle[k])) / float(spread[k])))
-              for k in range(FEATURES)]
-    raw: Column = F.lit(-threshold + float(np.log(ACCEPTED / (1 - ACCEPTED))))
-    for k, x in enumerate(scaled):
-        raw = raw + x * (float(weights[k]) + x * float(weights[FEATURES + k]))
-    score = 1 / (1 + F.exp(-raw))
+    feature = [F.get("features", F.lit(k)) for k in range(FEATURES)]
+    moments = np.array(known.agg(*[F.avg(x) for x in feature], *[F.stddev_pop(x) for x in feature]).first())
+    middle, spread = moments[:FEATURES], moments[FEATURES:] + 1e-6
+
+    weights = rank_pairs(stored(marked_pairs(known, counts, middle, spread), "marked-pairs"))
+    rank: Column = F.lit(0.0)
+    for k, x in enumerate(feature):
+        scaled = F.greatest(F.lit(-6.0), F.least(F.lit(6.0), (x - float(middle[k])) / float(spread[k])))
+        rank = rank + scaled * (float(weights[k]) + scaled * float(weights[FEATURES + k]))
+    threshold = exact_quantile(known.select(rank.alias("value")), counts[0] / sum(counts.values()))
+    score = 1 / (1 + F.exp(threshold - float(np.log(ACCEPTED / (1 - ACCEPTED))) - rank))
     return featured.withColumn("score", score).withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
 
 

@@ -174,6 +174,28 @@ def test_quality_ranks_held_out_texts(spark, odd):
     assert scored.where("score between 0 and 1").count() == 300 + len(ODD)
 
 
+def test_quality_learns_from_every_mark(spark, monkeypatch):
+    """Each document has a feature of its own kind, so a pair shows which documents it is made of."""
+    monkeypatch.setattr(quality, "BLOCK", 100)
+    marks = [(i, [float(i)] + [0.0] * (quality.FEATURES - 1), int(i % 20 > 0)) for i in range(2000)]
+    known = spark.createDataFrame(marks, "mark bigint, features array<double>, quality int").withColumn("mark", F.xxhash64("mark"))
+    plain = np.zeros(quality.FEATURES), np.full(quality.FEATURES, 1000.0)
+    pairs = quality.marked_pairs(known, {0: 100, 1: 1900}, *plain).select(F.col("difference")[0].alias("d"), F.col("difference")[quality.FEATURES].alias("s"))
+    # From a - b and a * a - b * b follow a and b.
+    rows = np.array(pairs.where("d <> 0").collect())
+    total = rows[:, 1] / rows[:, 0]
+    found = np.round(1000 * np.concatenate([total + rows[:, 0], total - rows[:, 0]]) / 2).astype(int)
+    assert set(found) == set(range(2000))
+
+
+def test_exact_quantile_is_that_of_all_values(spark):
+    draw = np.random.default_rng(5)
+    values = np.concatenate([draw.normal(size=30_000), np.zeros(5_000)])
+    table = spark.createDataFrame([(float(x),) for x in values], "value double").repartition(7)
+    for part in (0.0, 0.1437, 0.5, 1.0):
+        assert quality.exact_quantile(table, part) == pytest.approx(np.quantile(values, part), abs=1e-12)
+
+
 def test_pseudonyms_keep_format_and_links(spark, odd):
     # Addresses and numbers made up for the test.
     text = "x.y@mail.example.com 4111 1111 1111 1111 and 4111111111111112, 10.0.0.1 on 1984-02-29 or 2001-02-30; +1 (415) 555-1234"
