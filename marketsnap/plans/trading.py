@@ -54,16 +54,16 @@ def route_decay(raw: RawTables) -> DataFrame:
     routes = keyed_route_history(raw).select("batch_second", "id_moeda", "buy_key", "sell_key",
                                              F.col("vlr_margem_lucro_percentual").alias("margin")).join(following, "batch_second")
     offers = (raw.markets.where(is_dollar_quote("quoteId"))
-              .select(batch_second_utc(STAMP).alias("next_second"), norm_key("baseId").alias("id_moeda"),
-                      norm_key("exchangeId").alias("key"), num("priceQuote").alias("price")).where(F.col("price") > 0)
-              .groupBy("next_second", "id_moeda", "key").agg(F.min("price").alias("low"), F.max("price").alias("high")))
-
-    def later(side: str, price: str) -> DataFrame:
-        return offers.select("next_second", "id_moeda", F.col("key").alias(f"{side}_key"), F.col(price).alias(f"later_{side}"))
+              .select(batch_second_utc(STAMP).alias("offered"), norm_key("baseId").alias("asset"),
+                      norm_key("exchangeId").alias("key"), num("priceQuote").alias("price")).where(F.col("price") > 0))
+    bought, sold = F.col("key") == F.col("buy_key"), F.col("key") == F.col("sell_key")
+    same = (F.col("offered") == F.col("next_second")) & (F.col("asset") == F.col("id_moeda"))
 
     margin: Column = F.col("later_sell") / F.col("later_buy") - 1.0
-    return (routes.join(later("buy", "low"), ["next_second", "id_moeda", "buy_key"], "left")
-            .join(later("sell", "high"), ["next_second", "id_moeda", "sell_key"], "left")
+    # Grouped as they were joined, the offers of both exchanges move once.
+    return (routes.join(offers, same & (bought | sold), "left")
+            .groupBy("next_second", "id_moeda", "batch_second", "buy_key", "sell_key", "margin")
+            .agg(F.min(F.when(bought, F.col("price"))).alias("later_buy"), F.max(F.when(sold, F.col("price"))).alias("later_sell"))
             .select("batch_second", "id_moeda", "next_second", "buy_key", "sell_key", "margin", "later_buy", "later_sell",
                     margin.alias("later_margin")))
 
