@@ -114,15 +114,21 @@ def exchange_shortlist(offers: DataFrame, n: int = 10) -> DataFrame:
     exchange is the one that offers the most assets over all batches.  Ties go to the smaller key.
     """
     chosen, total, rows = [], 0.0, []
+    def state(best: Column, low: Column, high: Column) -> Column:
+        return F.named_struct(F.lit("best"), best, F.lit("low"), low, F.lit("high"), high)
+
+    def best_with(known: Column, offer: Column) -> Column:
+        return F.greatest(known["best"], offer["high"] / known["low"], known["high"] / offer["low"])
+
+    def take(known: Column, offer: Column) -> Column:
+        return state(best_with(known, offer), F.least(known["low"], offer["low"]), F.greatest(known["high"], offer["high"]))
+
+    unknown = F.lit(None).cast("double")
     while len(rows) < n:
-        inside = F.filter("offers", lambda o: o["exchange_key"].isin(chosen))
-        ratios = F.transform(inside, lambda buy: F.array_max(F.transform(
-            F.filter(inside, lambda sell: sell["exchange_key"] != buy["exchange_key"]), lambda sell: sell["high"] / buy["low"])))
-        entries = offers.select(
-            F.greatest(F.lit(1.0), F.array_max(ratios)).alias("best"),
-            F.array_min(F.transform(inside, lambda o: o["low"])).alias("low"), F.array_max(F.transform(inside, lambda o: o["high"])).alias("high"),
-            F.explode(F.filter("offers", lambda o: ~o["exchange_key"].isin(chosen))).alias("new"))
-        added = F.greatest("best", F.col("new.high") / F.col("low"), F.col("high") / F.col("new.low")) - F.col("best")
+        # One pass over the offers of a case, as each exchange has one there.
+        known = F.aggregate(F.filter("offers", lambda o: o["exchange_key"].isin(chosen)), state(F.lit(1.0), unknown, unknown), take)
+        entries = offers.select(known.alias("known"), F.explode("offers").alias("new")).where(~F.col("new.exchange_key").isin(chosen))
+        added = best_with(F.col("known"), F.col("new")) - F.col("known.best")
         gain = F.sum(added) if chosen else F.count(F.lit(1)).cast("double")
         # Sums differ in their last digits with the order of rows, which must not decide a tie.
         top = (entries.groupBy("new.exchange_key").agg(gain.alias("gain"))
