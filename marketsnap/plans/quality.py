@@ -31,9 +31,11 @@ from marketsnap.schemas import (
     FEED_FIELDS,
     NUMERIC_COLUMNS,
     OVERVIEW_TABLE,
+    PARTITION,
     RAW_SCHEMAS,
     STAMP,
 )
+from marketsnap.sinks.tables import task_count
 from marketsnap.sources.tables import RawTables
 
 # Spellings of a missing value seen in the feeds.
@@ -132,7 +134,8 @@ def duplicate_raw_rows(raw: RawTables) -> DataFrame:
     frames = []
     for name, df in raw.by_name().items():
         cols = RAW_SCHEMAS[name].fieldNames()
-        copies = df.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        # Few rows repeat, so they are dealt out first rather than collected before and after the shuffle.
+        copies = df.select(*cols).repartition(task_count(df), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
         per = copies.groupBy(batch_second(STAMP).alias("s")).agg(
             F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
             F.countDistinct(STAMP).alias("loads"))

@@ -42,6 +42,14 @@ def day_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartitionByRange(n, F.col(PARTITION), F.col(STAMP), F.xxhash64(*cols))
 
 
+ROWS_PER_TASK = 500_000
+
+
+def task_count(df: DataFrame) -> int:
+    """Partitions for whole rows of `df` that a task keeps in memory: more for more rows, so no task's part grows."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_TASK))
+
+
 def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "overwrite") -> None:
     """Write a derived table partitioned by one column (dynamic overwrite replaces only the
     partitions present in `df`)."""
