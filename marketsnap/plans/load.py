@@ -80,12 +80,15 @@ def compact_histories(raw: RawTables, root: str, names: TableNames | None = None
 
 
 def replace_histories(tables: dict[str, DataFrame], root: str, names: TableNames | None = None) -> str:
-    """Write the three histories as a new version, then let readers and loads below `root` follow it."""
+    """Write the three histories as a new version, then let readers and loads below `root` follow it.
+
+    Rows that have their day partition are already laid out by it.
+    """
     spark = tables["tb_assets"].sparkSession
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     target = f"{root}/v={version}"
     for name, df in tables.items():
-        rows = day_layout(df.withColumn(PARTITION, F.to_date(STAMP)))
+        rows = df if PARTITION in df.columns else day_layout(df.withColumn(PARTITION, F.to_date(STAMP)))
         rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{target}/{name}")
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{root}/{COMPACTIONS}")
     if names is not None:

@@ -146,8 +146,13 @@ def duplicate_raw_rows(raw: RawTables) -> DataFrame:
 
 
 def compacted(df: DataFrame, table: str) -> DataFrame:
-    """One row of each group of rows equal in every column (stamp included)."""
-    return df.select(*RAW_SCHEMAS[table].fieldNames()).distinct()
+    """One row of each group of rows equal in every column (stamp included), laid out by day.
+
+    Equal rows have the same place in the layout, so one shuffle serves both.
+    """
+    cols = RAW_SCHEMAS[table].fieldNames()
+    rows = df.select(*cols, F.to_date(STAMP).alias(PARTITION), F.xxhash64(*cols).alias("row_hash"))
+    return rows.repartitionByRange(task_count(df), PARTITION, STAMP, "row_hash").distinct().drop("row_hash")
 
 
 # --- gates --------------------------------------------------------------------------------
