@@ -4,16 +4,20 @@ import datetime as dt
 import json
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import raw_tables, rows_of
+from helpers import raw_tables, rows_of, ts
 from marketsnap.functions import norm_key
+from marketsnap.operators.routes import leg_candidates
 from marketsnap.plans import arbitrage, markets
 from marketsnap.plans.ingest import feed_rows
-from marketsnap.plans.quality import source_freshness_check
+from marketsnap.plans.quality import compacted, duplicate_raw_rows, source_freshness_check
 from marketsnap.plans.refresh import scheduled_run
+from marketsnap.plans.trading import route_decay
+from marketsnap.sinks import tables
 from marketsnap.sources.fetch import fetch_run, http_fetcher, replay_fetcher
 from marketsnap.sinks.tables import append_raw
 from marketsnap.sources.tables import RawTables, read_payloads, stored_by_day
@@ -155,3 +159,36 @@ def test_day_partitions_are_pruned_for_the_newest_batch(spark, raw, tmp_path):
     plan = arbitrage.arbitrage_routes(stored)._jdf.queryExecution().sparkPlan().toString()
     assert "PartitionFilters: [isnotnull(ingest_date" in plan and "(ingest_date" in plan
     assert rows_of(arbitrage.arbitrage_routes(stored)) == rows_of(arbitrage.arbitrage_routes(raw))
+
+
+def test_only_possible_legs_stay(spark):
+    """Exchange names settle ties in price, so ties stay; an asset with an unknown or zero price has no route."""
+    rows = [("a", 1.0, "x"), ("a", 1.0, "y"), ("a", 2.0, "z"), ("a", 3.0, "x"), ("b", None, "x"), ("b", 2.0, "y"), ("c", 0.0, "x"), ("c", 1.0, "y")]
+    rows = spark.createDataFrame(rows, "id_moeda string, preco double, exchange_key string").withColumn("nome_moeda", F.col("exchange_key"))
+    kept = leg_candidates(rows, []).select("id_moeda", "preco", "exchange_key", "nome_moeda")
+    assert rows_of(kept) == [("a", 1.0, "x", "x"), ("a", 1.0, "y", "x"), ("a", 3.0, "x", "x")]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_rows_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    raw = raw_tables(spark, assets=[{"id": str(i % 200), "processado_em": ts("2024-01-01 12:00:00")} for i in range(400)])
+    once = compacted(raw.assets, "tb_assets")
+    assert re.findall(r"Exchange .*, (\d+)\)", _plan(once)) == ["40"]
+    assert once.count() == 200
+    copies = duplicate_raw_rows(raw)
+    assert "40" in re.findall(r"Exchange hashpartitioning\(id.*, (\d+)\)", _plan(copies))
+    assert copies.select("table_name", "rows", "distinct_rows").collect() == [("tb_assets", 400, 200)]
+
+
+def test_later_offers_are_read_once(spark):
+    scans = re.findall(r"ExistingRDD\s*\[exchangeId#\d+,\s*baseId", _plan(route_decay(raw_tables(spark))))
+    assert len(scans) == 3  # prices of the routes, exchange names as of their second, later offers
+
+
+def test_prices_of_an_asset_are_written_together(spark):
+    plan = _plan(arbitrage.history_prices(raw_tables(spark)))
+    assert "id_moeda" in re.search(r"Join \[(.*?)\]", plan)[1]
