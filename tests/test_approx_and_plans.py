@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from helpers import raw_tables, rows_of, ts
 from marketsnap.functions import norm_key
-from marketsnap.operators.routes import leg_candidates
+from marketsnap.operators.dimension import exchange_name_spells
+from marketsnap.operators.routes import leg_candidates, with_exchange_names_as_of
 from marketsnap.plans import arbitrage, markets
 from marketsnap.plans.ingest import feed_rows
 from marketsnap.plans.quality import compacted, duplicate_raw_rows, source_freshness_check
@@ -186,9 +187,35 @@ def test_more_rows_go_to_more_tasks(spark, monkeypatch):
 
 def test_later_offers_are_read_once(spark):
     scans = re.findall(r"ExistingRDD\s*\[exchangeId#\d+,\s*baseId", _plan(route_decay(raw_tables(spark))))
-    assert len(scans) == 3  # prices of the routes, exchange names as of their second, later offers
+    assert len(scans) == 2  # prices of the routes, later offers
 
 
 def test_prices_of_an_asset_are_written_together(spark):
     plan = _plan(arbitrage.history_prices(raw_tables(spark)))
     assert "id_moeda" in re.search(r"Join \[(.*?)\]", plan)[1]
+
+
+@pytest.mark.parametrize("query", [
+    arbitrage.route_persistence,
+])
+def test_markets_stay_grouped_while_exchanges_are_named(spark, query):
+    """Exchange names come to the markets, which move by asset and second only."""
+    plan = _plan(query(raw_tables(spark)))
+    moved = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert moved and not [keys for keys in moved if "exchange_key" in keys and "batch_second" in keys]
+    assert "BroadcastHashJoin [exchange_key" in plan
+
+
+def test_exchange_names_as_of_each_second(spark):
+    day = "2024-01-01 12:00:"
+    listed = [("x", "one", "01"), ("X ", "ONE", "02"), ("x", "late", "03.2"), ("x", "two", "03.7"), ("x", None, "05"), ("x", "two", "07"), (None, "no key", "01")]
+    names = raw_tables(spark, exchanges=[{"exchangeId": i, "name": n, "processado_em": ts(day + at)} for i, n, at in listed]).exchanges
+    spells = exchange_name_spells(names)
+    got = spells.select("exchange_key", F.second("since").alias("since"), F.second("until").alias("until"), "exchange_title")
+    assert rows_of(got) == rows_of(spark.createDataFrame(
+        [("x", 1, 3, "One"), ("x", 3, 5, "Two"), ("x", 5, 7, None), ("x", 7, None, "Two")], got.schema))
+    asked = spark.createDataFrame([(k, k, ts(f"{day}{s:02}"), s) for k, s in [("x", 0), ("x", 1), ("x", 2), ("x", 3), ("x", 6), ("x", 9), ("y-z", 3), (None, 3)]],
+                                  "exchangeId string, exchange_key string, batch_second timestamp, s int")
+    named = with_exchange_names_as_of(asked, spells).select("exchange_key", "s", "nome_corretora")
+    assert {(k, s): n for k, s, n in named.collect()} == {
+        ("x", 0): "X", ("x", 1): "One", ("x", 2): "One", ("x", 3): "Two", ("x", 6): "X", ("x", 9): "Two", ("y-z", 3): "Y Z", (None, 3): None}
