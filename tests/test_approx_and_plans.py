@@ -198,6 +198,7 @@ def test_prices_of_an_asset_are_written_together(spark):
 @pytest.mark.parametrize("query", [
     arbitrage.route_persistence,
     arbitrage.daily_spread_stats,
+    arbitrage.arbitrage_history,
 ])
 def test_markets_stay_grouped_while_exchanges_are_named(spark, query):
     """Exchange names come to the markets, which move by asset and second only."""
