@@ -14,6 +14,7 @@ from marketsnap.functions import norm_key
 from marketsnap.operators.dimension import exchange_name_spells
 from marketsnap.operators.routes import leg_candidates, with_exchange_names_as_of
 from marketsnap.plans import arbitrage, markets
+from marketsnap.plans.forecast import margin_forecast
 from marketsnap.plans.ingest import feed_rows
 from marketsnap.plans.quality import compacted, duplicate_raw_rows, source_freshness_check
 from marketsnap.plans.refresh import scheduled_run
@@ -199,6 +200,7 @@ def test_prices_of_an_asset_are_written_together(spark):
     arbitrage.route_persistence,
     arbitrage.daily_spread_stats,
     arbitrage.arbitrage_history,
+    lambda raw: margin_forecast(raw.assets, arbitrage.arbitrage_history(raw)),
 ])
 def test_markets_stay_grouped_while_exchanges_are_named(spark, query):
     """Exchange names come to the markets, which move by asset and second only."""
