@@ -201,6 +201,7 @@ def test_prices_of_an_asset_are_written_together(spark):
     arbitrage.daily_spread_stats,
     arbitrage.arbitrage_history,
     lambda raw: margin_forecast(raw.assets, arbitrage.arbitrage_history(raw)),
+    arbitrage.approx_margin_quantiles,
 ])
 def test_markets_stay_grouped_while_exchanges_are_named(spark, query):
     """Exchange names come to the markets, which move by asset and second only."""
