@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpers import raw_tables, rows_of, ts
 from marketsnap.functions import norm_key
 from marketsnap.operators.dimension import exchange_name_spells
-from marketsnap.operators.routes import leg_candidates, with_exchange_names_as_of
+from marketsnap.operators.routes import asset_legs, leg_candidates, with_exchange_names_as_of
 from marketsnap.plans import arbitrage, markets
 from marketsnap.plans.forecast import margin_forecast
 from marketsnap.plans.ingest import feed_rows
@@ -211,6 +211,26 @@ def test_markets_stay_grouped_while_exchanges_are_named(spark, query):
     assert "BroadcastHashJoin [exchange_key" in plan
 
 
+@pytest.mark.parametrize("query", [
+    arbitrage.daily_spread_stats,
+])
+def test_markets_are_reduced_to_legs_before_they_move(spark, query):
+    """What moves by asset and second is one row per asset from each task, never the markets themselves."""
+    moved = re.findall(r"Exchange hashpartitioning\(batch_second#\w+, id_moeda.*\n\W*(?:\*\(\d+\) )?(\w+)", _plan(query(raw_tables(spark))))
+    assert moved and all(step.endswith("Aggregate") for step in moved)
+
+
+def test_legs_of_markets_without_assets_yet(spark):
+    """Each asset row counts for every market; a nameless one lets the market's own id name the asset."""
+    markets = spark.createDataFrame(
+        [("a", "a", "X", 1.0, 5.0), ("a", "A", "W", 1.0, None), ("a", "a", "Y", 3.0, 2.0), ("b", "b", "X", None, 1.0), ("b", "b", "Y", 2.0, 1.0), ("c", "c", "X", 1.0, 1.0)],
+        "id_moeda string, baseId string, nome_corretora string, preco double, volume double")
+    names = spark.createDataFrame([("a", "Zed", True, 2), ("b", "Bee", False, 1)], "id_moeda string, asset_title string, nameless boolean, asset_rows long")
+    legs = asset_legs(markets, names, []).select("id_moeda", "nome_moeda", "buy", "sell", "markets")
+    assert sorted(map(tuple, legs.collect())) == [
+        ("a", "A", ("W", 1.0, None), ("Y", 3.0, 2.0), 6), ("b", "Bee", ("X", None, 1.0), ("Y", 2.0, 1.0), 2)]
+
+
 def test_exchange_names_as_of_each_second(spark):
     day = "2024-01-01 12:00:"
     listed = [("x", "one", "01"), ("X ", "ONE", "02"), ("x", "late", "03.2"), ("x", "two", "03.7"), ("x", None, "05"), ("x", "two", "07"), (None, "no key", "01")]
